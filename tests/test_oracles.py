@@ -2,7 +2,7 @@
 
 import pytest
 
-from orderlens.plans import orders
+from orderlens.plans import customers, orders, sales
 from tests.oracle import assert_same, run_sql
 
 CASES = {
@@ -15,13 +15,35 @@ CASES = {
     "order_report_hourly": (orders.order_report_hourly_job, orders.ORDER_REPORT_HOURLY_SQL),
     "order_report_four_months": (orders.order_report_four_months_job, orders.ORDER_REPORT_FOUR_MONTHS_SQL),
     "abandoned_carts_daily": (orders.abandoned_carts_daily_job, orders.ABANDONED_CARTS_DAILY_SQL),
+    "item_sales_hourly": (sales.item_sales_hourly_job, sales.ITEM_SALES_HOURLY_SQL),
+    "product_list_sales_hourly": (sales.product_list_sales_hourly_job, sales.PRODUCT_LIST_SALES_HOURLY_SQL),
+    "condition_sales": (sales.condition_sales_job, sales.CONDITION_SALES_SQL),
+    "new_user_order_sequence": (sales.new_user_order_sequence_job, sales.NEW_USER_ORDER_SEQUENCE_SQL),
+    "first_order_items": (sales.first_order_items_job, sales.FIRST_ORDER_ITEMS_SQL),
+    "loyalty_tiers": (customers.loyalty_tiers_job, customers.LOYALTY_TIERS_SQL),
+    "purchasers": (customers.purchasers_job, customers.PURCHASERS_SQL),
+    "churned_customers": (customers.churned_customers_job, customers.CHURNED_CUSTOMERS_SQL),
+    "registered_not_ordered": (customers.registered_not_ordered_job, customers.REGISTERED_NOT_ORDERED_SQL),
+    "acute_chronic_master": (customers.acute_chronic_master_job, customers.ACUTE_CHRONIC_MASTER_SQL),
+    "condition_popularity": (customers.condition_popularity_job, customers.CONDITION_POPULARITY_SQL),
+    "customers_by_condition": (customers.customers_by_condition_job, customers.CUSTOMERS_BY_CONDITION_SQL),
+    "chronic_customers": (customers.chronic_customers_job, customers.CHRONIC_CUSTOMERS_SQL),
+    "user_directory": (customers.user_directory_job, customers.USER_DIRECTORY_SQL),
+    "users_with_role": (customers.users_with_role_job, customers.USERS_WITH_ROLE_SQL),
+    "variant_properties_wide": (customers.variant_properties_wide_job, customers.VARIANT_PROPERTIES_WIDE_SQL),
+    "item_property_lookup": (customers.item_property_lookup_job, customers.ITEM_PROPERTY_LOOKUP_SQL),
+    "pincode_coverage": (customers.pincode_coverage_job, customers.PINCODE_COVERAGE_SQL),
+    "null_aware_not_in": (customers.null_aware_not_in_job, customers.NULL_AWARE_NOT_IN_SQL),
 }
 
+# Queries whose oracle may rightly return no rows.
+MAY_BE_EMPTY = {"null_aware_not_in"}
+
 
 @pytest.mark.parametrize("name", sorted(CASES))
 def test_matches_sql(spark, sf001, name):
     job, sql = CASES[name]
     got = job(spark, sf001)
     expected = run_sql(sf001, sql)
-    assert len(expected) > 0, f"{name}: oracle returned no rows"
+    assert len(expected) > 0 or name in MAY_BE_EMPTY, f"{name}: oracle returned no rows"
     assert_same(got, expected, name)
