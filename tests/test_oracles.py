@@ -2,7 +2,7 @@
 
 import pytest
 
-from orderlens.plans import customers, orders, sales
+from orderlens.plans import customers, orders, promotions, sales
 from tests.oracle import assert_same, run_sql
 
 CASES = {
@@ -34,6 +34,17 @@ CASES = {
     "item_property_lookup": (customers.item_property_lookup_job, customers.ITEM_PROPERTY_LOOKUP_SQL),
     "pincode_coverage": (customers.pincode_coverage_job, customers.PINCODE_COVERAGE_SQL),
     "null_aware_not_in": (customers.null_aware_not_in_job, customers.NULL_AWARE_NOT_IN_SQL),
+    "promotion_catalog": (promotions.promotion_catalog_job, promotions.PROMOTION_CATALOG_SQL),
+    "coupon_usage": (promotions.coupon_usage_job, promotions.COUPON_USAGE_SQL),
+    "promotion_orders": (promotions.promotion_orders_job, promotions.PROMOTION_ORDERS_SQL),
+    "second_order_cashback": (promotions.second_order_cashback_job, promotions.SECOND_ORDER_CASHBACK_SQL),
+    "wallet_statement": (promotions.wallet_statement_job, promotions.WALLET_STATEMENT_SQL),
+    "wallet_campaign_credits": (promotions.wallet_campaign_credits_job, promotions.WALLET_CAMPAIGN_CREDITS_SQL),
+    "promotion_wallets": (promotions.promotion_wallets_job, promotions.PROMOTION_WALLETS_SQL),
+    "wallet_history": (promotions.wallet_history_job, promotions.WALLET_HISTORY_SQL),
+    "wallet_balances": (promotions.wallet_balances_job, promotions.WALLET_BALANCES_SQL),
+    "gift_wallet_debits": (promotions.gift_wallet_debits_job, promotions.GIFT_WALLET_DEBITS_SQL),
+    "wallet_reconciliation": (promotions.wallet_reconciliation_job, promotions.WALLET_RECONCILIATION_SQL),
 }
 
 # Queries whose oracle may rightly return no rows.
