@@ -10,7 +10,7 @@ from __future__ import annotations
 from datetime import datetime, timedelta
 
 from orderlens.functions import codes
-from orderlens.functions.periods import Period, local_month_bounds, month_to_date
+from orderlens.functions.periods import LOCAL_OFFSET, Period, local_month_bounds, month_to_date
 
 REPORT_CLOCK = datetime(2025, 7, 1, 0, 0)
 HOME_CITY = codes.HOME_CITY

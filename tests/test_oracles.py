@@ -2,7 +2,7 @@
 
 import pytest
 
-from orderlens.plans import customers, orders, promotions, sales
+from orderlens.plans import alerts, customers, funnels, inventory, orders, promotions, sales
 from tests.oracle import assert_same, run_sql
 
 CASES = {
@@ -45,10 +45,16 @@ CASES = {
     "wallet_balances": (promotions.wallet_balances_job, promotions.WALLET_BALANCES_SQL),
     "gift_wallet_debits": (promotions.gift_wallet_debits_job, promotions.GIFT_WALLET_DEBITS_SQL),
     "wallet_reconciliation": (promotions.wallet_reconciliation_job, promotions.WALLET_RECONCILIATION_SQL),
+    "bounce_report_daily": (inventory.bounce_report_daily_job, inventory.BOUNCE_REPORT_DAILY_SQL),
+    "recent_bounces": (inventory.recent_bounces_job, inventory.RECENT_BOUNCES_SQL),
+    "variant_bounce_rate": (inventory.variant_bounce_rate_job, inventory.VARIANT_BOUNCE_RATE_SQL),
+    "signup_funnel_monthly": (funnels.signup_funnel_monthly_job, funnels.SIGNUP_FUNNEL_MONTHLY_SQL),
+    "open_funnel": (funnels.open_funnel_job, funnels.OPEN_FUNNEL_SQL),
+    "new_order_alerts": (alerts.new_order_alerts_job, alerts.NEW_ORDER_ALERTS_SQL),
 }
 
 # Queries whose oracle may rightly return no rows.
-MAY_BE_EMPTY = {"null_aware_not_in"}
+MAY_BE_EMPTY = {"null_aware_not_in", "new_order_alerts"}
 
 
 @pytest.mark.parametrize("name", sorted(CASES))
