@@ -154,3 +154,17 @@ def final_alerts(spark: SparkSession, work_dir: str, headers: DataFrame) -> Data
 def new_order_alerts_streamed(spark: SparkSession, source_folder: str, work_dir: str, headers: DataFrame, max_files: int | None = None) -> DataFrame:
     run_to_end(new_order_alert_stream(spark, source_folder, work_dir, max_files=max_files))
     return final_alerts(spark, work_dir, headers)
+
+
+# Oracle: the final alerts over the whole log.
+NEW_ORDER_ALERT_STREAM_SQL = """
+WITH c AS (
+  SELECT order_id, min(state_changed_on) AS confirmed_at FROM order_status_logs
+  WHERE from_state = 2 AND to_state = 3 GROUP BY order_id
+)
+SELECT c.order_id, h.store_id, c.confirmed_at
+FROM c LEFT JOIN order_headers h ON h.id = c.order_id
+WHERE NOT EXISTS (
+  SELECT 1 FROM order_status_logs x WHERE x.order_id = c.order_id AND x.to_state = 7
+    AND x.state_changed_on >= c.confirmed_at AND x.state_changed_on <= c.confirmed_at + INTERVAL 30 MINUTE)
+"""

@@ -62,3 +62,12 @@ def hourly_confirmations(spark: SparkSession, source_folder: str, work_dir: str,
     out = f"{work_dir}/hourly_increments"
     run_to_end(hourly_confirmations_stream(spark, source_folder, out, f"{work_dir}/_checkpoints/hourly", max_files=max_files))
     return hourly_counts(spark, out)
+
+
+# Oracle: distinct confirmed orders per local hour and channel.
+HOURLY_CONFIRMATIONS_STREAM_SQL = """
+SELECT date_trunc('hour', state_changed_on + INTERVAL 330 MINUTE) AS window_start,
+  date_trunc('hour', state_changed_on + INTERVAL 330 MINUTE) + INTERVAL 1 HOUR AS window_end,
+  channel, count(DISTINCT order_id) AS orders
+FROM order_status_logs WHERE to_state = 3 GROUP BY 1, 2, 3
+"""

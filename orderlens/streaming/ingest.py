@@ -51,3 +51,11 @@ def status_log_stream_ingest(spark: SparkSession, source_folder: str, work_dir:
     table = f"{work_dir}/status_log"
     run_to_end(status_log_ingest_stream(spark, source_folder, table, f"{work_dir}/_checkpoints/status_log", max_files=max_files))
     return read_landed_log(spark, table)
+
+
+# Oracle: one row per distinct log id with its local date.
+STATUS_LOG_STREAM_INGEST_SQL = """
+SELECT DISTINCT id, order_id, modified_by_id, from_state, to_state, channel, state_changed_on, reason, remarks,
+  CAST(state_changed_on + INTERVAL 330 MINUTE AS DATE) AS local_date
+FROM order_status_logs
+"""
