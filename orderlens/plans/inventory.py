@@ -191,6 +191,14 @@ def warehouse_stock(t: Tables, warehouse_ids: Iterable[int]) -> DataFrame:
     )
 
 
+def warehouse_stock_of(t: Tables, stores: DataFrame) -> DataFrame:
+    """Available quantity and last sync time per variant for the stores in
+    ``stores`` (a ``warehouse_id`` column), chosen by a query rather than a list."""
+    return t.warehouse_variants.join(stores.select("warehouse_id"), "warehouse_id", "left_semi").select(
+        "warehouse_id", "variant_id", "available_quantity", "last_synced_at"
+    )
+
+
 def inventory_dump(t: Tables, warehouse_labels: Mapping[int, str], sku_prefix: str = "HX") -> DataFrame:
     """Stock of all stores with the prefixed SKU (prefix and variant id), a
     store label from ``warehouse_labels`` (else the store code) and the
@@ -287,3 +295,60 @@ def store_staff(t: Tables) -> DataFrame:
     return t.store_managers.join(stores, "warehouse_id", "left").join(users, "user_id", "left").select(
         "warehouse_id", "store_code", "store_name", "user_id", "name", "email"
     )
+
+# ---------------------------------------------------------------------------
+# Store assignment and invoices. These read the order_assignments, invoices
+# and invoice_items logs passed in the bundle.
+
+
+def assignment_outcome(t: Tables) -> DataFrame:
+    """Per order, the latest time of each store-assignment action and the
+    outcome by priority, not recency: timeout, else rejected, else accepted,
+    else pending (also for orders never assigned)."""
+    a = t.order_assignments
+    per_order = a.groupBy("order_id").agg(
+        F.max(F.when(F.col("action") == "time_out", F.col("created_at"))).alias("timeout_at"),
+        F.max(F.when(F.col("action") == "accept", F.col("created_at"))).alias("accepted_at"),
+        F.max(F.when(F.col("action") == "reject", F.col("created_at"))).alias("rejected_at"),
+    )
+    orders = t.order_headers.select(F.col("id").alias("order_id"))
+    rows = orders.join(per_order, "order_id", "left")
+    outcome = (
+        F.when(F.col("timeout_at").isNotNull(), "timeout")
+        .when(F.col("rejected_at").isNotNull(), "rejected")
+        .when(F.col("accepted_at").isNotNull(), "accepted")
+        .otherwise("pending")
+    )
+    return rows.select("order_id", outcome.alias("outcome"), "timeout_at", "accepted_at", "rejected_at")
+
+
+def shipped_quantities(t: Tables, since_instant: datetime, keyed: bool = False) -> DataFrame:
+    """Invoiced and shipped quantity per order and variant for invoices raised
+    after ``since_instant``, grouped on both ids (never on joined text).
+    ``keyed`` also requires the invoice item itself to be recorded after the
+    instant, and adds a display key ``order-variant``."""
+    after_since = F.col("created_at") > ts_lit(since_instant)
+    invoices = t.invoices.where(after_since).select(F.col("id").alias("invoice_id"))
+    items = t.invoice_items.join(invoices, "invoice_id")
+    if keyed:
+        items = items.where(after_since)
+    out = items.groupBy("order_id", "variant_id").agg(
+        F.sum("quantity").cast("bigint").alias("invoiced_qty"), F.sum("shipped_qty").cast("bigint").alias("shipped_qty")
+    )
+    if keyed:
+        out = out.withColumn("order_item_key", F.concat_ws("-", F.col("order_id").cast("string"), F.col("variant_id").cast("string")))
+    return out
+
+
+def invoice_extract(t: Tables, since_instant: datetime, level: str = "items") -> DataFrame:
+    """Recent invoice items (``level="items"``) or the order-to-invoice keys
+    of recent invoices (``level="keys"``), for finance reconciliation."""
+    if level == "items":
+        return t.invoice_items.where(F.col("created_at") > ts_lit(since_instant))
+    if level == "keys":
+        return t.invoices.where(F.col("created_at") > ts_lit(since_instant)).select(
+            "order_id",
+            F.col("id").alias("invoice_id"),
+            F.concat_ws("-", F.col("order_id").cast("string"), F.col("id").cast("string")).alias("invoice_key"),
+        )
+    raise ValueError(f"unknown level {level!r}")
