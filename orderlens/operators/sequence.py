@@ -51,37 +51,46 @@ def sequence_number(
     NULL ``order_by`` values sort last (or first with ``nulls_last=False``).
     NULL keys form one group, as in SQL window partitions. The result equals
     ``row_number()`` over the same window when the ordering is total.
+
+    Only keys with more than ``split_above`` rows are split, so the extra
+    tables (quantiles and per-range offsets of hot keys) hold at most
+    ``rows / split_above`` keys and stay small enough for Spark to broadcast;
+    the one full shuffle is the window's.
     """
     keys = list(keys)
     fractions = [i / pieces for i in range(1, pieces)]
-    stats = df.groupBy(*keys).agg(
-        F.count(F.lit(1)).alias("_n"),
-        F.percentile_approx(F.col(order_by), fractions, 1000).alias("_cuts"),
+    counts = df.groupBy(*keys).agg(F.count(F.lit(1)).alias("_n"))
+    hot = counts.where(F.col("_n") > split_above).select(*keys)
+    cuts = (
+        df.alias("_d")
+        .join(hot.alias("_h"), _key_match(keys, "_d", "_h"), "left_semi")
+        .groupBy(*keys)
+        .agg(F.percentile_approx(F.col(order_by), fractions, 1000).alias("_cuts"))
     )
     null_range = pieces if nulls_last else -1
     v = F.col(order_by)
     range_id = (
-        F.when(F.col("_n") <= split_above, F.lit(0))
+        F.when(F.col("_cuts").isNull(), F.lit(0))
         .when(v.isNull(), F.lit(null_range))
         .otherwise(F.size(F.filter(F.col("_cuts"), lambda c: c < v)))
     )
     joined = (
         df.alias("_d")
-        .join(stats.alias("_s"), _key_match(keys, "_d", "_s"), "inner")
-        .select("_d.*", range_id.alias("_range"))
+        .join(cuts.alias("_c"), _key_match(keys, "_d", "_c"), "left")
+        .select("_d.*", range_id.alias("_range"), F.col("_cuts").isNotNull().alias("_hot"))
     )
     order_col = v.asc_nulls_last() if nulls_last else v.asc_nulls_first()
     w = Window.partitionBy(*keys, "_range").orderBy(order_col, *[F.col(t).asc_nulls_last() for t in tie_breakers])
     local = joined.withColumn("_local", F.row_number().over(w))
-    counts = local.groupBy(*keys, "_range").agg(F.max("_local").alias("_cnt"))
+    range_sizes = local.where(F.col("_hot")).groupBy(*keys, "_range").agg(F.max("_local").alias("_cnt"))
     before = Window.partitionBy(*keys).orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = counts.withColumn("_offset", F.coalesce(F.sum("_cnt").over(before), F.lit(0)))
+    offsets = range_sizes.withColumn("_offset", F.coalesce(F.sum("_cnt").over(before), F.lit(0))).drop("_cnt")
     result = (
         local.alias("_a")
-        .join(offsets.alias("_o"), _key_match([*keys, "_range"], "_a", "_o"), "inner")
-        .select("_a.*", F.col("_o._offset"))
+        .join(offsets.alias("_o"), _key_match([*keys, "_range"], "_a", "_o"), "left")
+        .select("_a.*", F.coalesce(F.col("_o._offset"), F.lit(0)).alias("_offset"))
     )
-    return result.withColumn(out, (F.col("_local") + F.col("_offset")).cast("int")).drop("_range", "_local", "_offset")
+    return result.withColumn(out, (F.col("_local") + F.col("_offset")).cast("int")).drop("_range", "_local", "_offset", "_hot")
 
 
 def first_per_key(df: DataFrame, keys: Sequence[str], order_by: Sequence[str], cols: Sequence[str]) -> DataFrame:
