@@ -24,16 +24,22 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import BooleanType, StringType
 
 
-def _key_match(keys: Sequence[str], left: str, right: str) -> Column:
-    cond = None
-    for k in keys:
-        c = F.col(f"{left}.{k}").eqNullSafe(F.col(f"{right}.{k}"))
-        cond = c if cond is None else cond & c
-    return cond
+def _plain_keys(df: DataFrame, keys: Sequence[str]) -> tuple[DataFrame, list[str]]:
+    """Replace each key by two never-NULL columns (is-NULL flag, value with a
+    fill), so NULL keys group together under plain equality and joins keep
+    the partitioning of the window that follows."""
+    out, cols = df, []
+    for i, k in enumerate(keys):
+        dtype = df.schema[k].dataType
+        fill = F.lit("") if isinstance(dtype, StringType) else F.lit(False) if isinstance(dtype, BooleanType) else F.lit(0)
+        out = out.withColumn(f"_kn{i}", F.col(k).isNull()).withColumn(f"_kv{i}", F.coalesce(F.col(k), fill.cast(dtype)))
+        cols += [f"_kn{i}", f"_kv{i}"]
+    return out, cols
 
 
 def sequence_number(
@@ -57,14 +63,13 @@ def sequence_number(
     ``rows / split_above`` keys and stay small enough for Spark to broadcast;
     the one full shuffle is the window's.
     """
-    keys = list(keys)
+    df, pk = _plain_keys(df, list(keys))
     fractions = [i / pieces for i in range(1, pieces)]
-    counts = df.groupBy(*keys).agg(F.count(F.lit(1)).alias("_n"))
-    hot = counts.where(F.col("_n") > split_above).select(*keys)
+    counts = df.groupBy(*pk).agg(F.count(F.lit(1)).alias("_n"))
+    hot = counts.where(F.col("_n") > split_above).select(*pk)
     cuts = (
-        df.alias("_d")
-        .join(hot.alias("_h"), _key_match(keys, "_d", "_h"), "left_semi")
-        .groupBy(*keys)
+        df.join(hot, pk, "left_semi")
+        .groupBy(*pk)
         .agg(F.percentile_approx(F.col(order_by), fractions, 1000).alias("_cuts"))
     )
     null_range = pieces if nulls_last else -1
@@ -75,22 +80,22 @@ def sequence_number(
         .otherwise(F.size(F.filter(F.col("_cuts"), lambda c: c < v)))
     )
     joined = (
-        df.alias("_d")
-        .join(cuts.alias("_c"), _key_match(keys, "_d", "_c"), "left")
-        .select("_d.*", range_id.alias("_range"), F.col("_cuts").isNotNull().alias("_hot"))
+        df.join(cuts, pk, "left")
+        .withColumn("_range", range_id)
+        .withColumn("_hot", F.col("_cuts").isNotNull())
+        .drop("_cuts")
     )
     order_col = v.asc_nulls_last() if nulls_last else v.asc_nulls_first()
-    w = Window.partitionBy(*keys, "_range").orderBy(order_col, *[F.col(t).asc_nulls_last() for t in tie_breakers])
-    local = joined.withColumn("_local", F.row_number().over(w))
-    range_sizes = local.where(F.col("_hot")).groupBy(*keys, "_range").agg(F.max("_local").alias("_cnt"))
-    before = Window.partitionBy(*keys).orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)
+    w = Window.partitionBy(*pk, "_range").orderBy(order_col, *[F.col(t).asc_nulls_last() for t in tie_breakers])
+    # Shuffle on (key, range) explicitly: a partitioning on the key alone
+    # would also satisfy the window and keep a hot key in one task.
+    local = joined.repartition(*pk, "_range").withColumn("_local", F.row_number().over(w))
+    range_sizes = local.where(F.col("_hot")).groupBy(*pk, "_range").agg(F.max("_local").alias("_cnt"))
+    before = Window.partitionBy(*pk).orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)
     offsets = range_sizes.withColumn("_offset", F.coalesce(F.sum("_cnt").over(before), F.lit(0))).drop("_cnt")
-    result = (
-        local.alias("_a")
-        .join(offsets.alias("_o"), _key_match([*keys, "_range"], "_a", "_o"), "left")
-        .select("_a.*", F.coalesce(F.col("_o._offset"), F.lit(0)).alias("_offset"))
-    )
-    return result.withColumn(out, (F.col("_local") + F.col("_offset")).cast("int")).drop("_range", "_local", "_offset", "_hot")
+    result = local.join(offsets, [*pk, "_range"], "left")
+    seq = (F.col("_local") + F.coalesce(F.col("_offset"), F.lit(0))).cast("int")
+    return result.withColumn(out, seq).drop("_range", "_local", "_offset", "_hot", *pk)
 
 
 def first_per_key(df: DataFrame, keys: Sequence[str], order_by: Sequence[str], cols: Sequence[str]) -> DataFrame:
