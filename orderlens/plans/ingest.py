@@ -33,7 +33,7 @@ def land_extract(spark: SparkSession, root: str, name: str, lake_dir: str) -> Da
         reason = r if reason is None else F.coalesce(reason, r)
     flagged = grouped.withColumn("_reason", reason).persist()
     good = flagged.where(F.col("_reason").isNull()).select(*cols)
-    bad = flagged.where(F.col("_reason").isNotNull()).select(*cols, F.col("_reason").alias("reason"))
+    bad = flagged.where(F.col("_reason").isNotNull()).select(*cols, F.col("_reason").alias("quarantine_reason"))
     event = EVENT_TIME[name]
     writer = (good.withColumn("day", local_date(event)) if event else good).write.mode("overwrite")
     if event:
