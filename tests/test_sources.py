@@ -22,7 +22,7 @@ def test_ingest_matches_sql_and_reruns_unchanged(spark, sf001, scratch):
     assert_same(first, run_sql(sf001, ingest.RAW_EXTRACT_INGEST_SQL), "ingest")
     def fingerprint():
         landed = spark.read.parquet(f"{lake}/order_status_logs")
-        row = landed.agg(F.count(F.lit(1)).alias("n"), F.count_distinct("id").alias("ids"), F.sum(F.xxhash64(*landed.columns)).alias("h")).first()
+        row = landed.agg(F.count(F.lit(1)).alias("n"), F.count_distinct("id").alias("ids"), F.bit_xor(F.xxhash64(*landed.columns)).alias("h")).first()
         return row.n, row.ids, row.h, "day" in landed.columns
 
     before = fingerprint()
