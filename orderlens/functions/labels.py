@@ -42,10 +42,27 @@ def summary_outcome(state: Column | str) -> Column:
     return decode(state, codes.SUMMARY_OUTCOME, codes.SUMMARY_IN_PROGRESS)
 
 
-def channel_label(channel: Column | str) -> Column:
-    """0 Call Center, 1 Mobile, anything else (NULL too) Website."""
+def channel_label(channel: Column | str, strict: bool = False) -> Column:
+    """0 Call Center, 1 Mobile, anything else (NULL too) Website. With
+    ``strict`` only 4 is Website and every other code is Others."""
     c = _col(channel)
-    return F.when(c == 0, "Call Center").when(c == 1, "Mobile").otherwise("Website")
+    label = F.when(c == 0, "Call Center").when(c == 1, "Mobile")
+    if strict:
+        return label.when(c == 4, "Website").otherwise("Others")
+    return label.otherwise("Website")
+
+
+def matches(col: Column | str, patterns, how: str = "any", ignore_case: bool = False) -> Column:
+    """Whether text contains any (or all) of ``patterns`` as substrings;
+    NULL text never matches."""
+    c = _col(col)
+    if ignore_case:
+        c = F.lower(c)
+    conds = [c.contains(p.lower() if ignore_case else p) for p in patterns]
+    out = conds[0]
+    for x in conds[1:]:
+        out = (out | x) if how == "any" else (out & x)
+    return F.coalesce(out, F.lit(False))
 
 
 def order_scheme(

@@ -130,3 +130,12 @@ def months_back(as_of: datetime | str, months: int) -> datetime:
 
     day = min(as_of.day, calendar.monthrange(y, m)[1])
     return as_of.replace(year=y, month=m, day=day)
+
+
+def local_day(as_of: datetime | str, days_back: int = 0, closed: str = "left") -> Period:
+    """The local calendar day of ``as_of`` (``days_back=0``: today,
+    1: yesterday) as a UTC range."""
+    as_of = parse_ts(as_of)
+    local = as_of + LOCAL_OFFSET - timedelta(days=days_back)
+    start = local_midnight_utc(local.date())
+    return Period(start, start + timedelta(days=1), closed)

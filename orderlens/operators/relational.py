@@ -61,3 +61,30 @@ def string_agg(value: Column | str, sep: str, *order: Column | str) -> Column:
     items = F.collect_list(F.when(v.isNotNull(), F.struct(*[k.alias(f"_k{i}") for i, k in enumerate(keys)], v.alias("_v"))))
     joined = F.array_join(F.transform(F.array_sort(items), lambda x: x.getField("_v")), sep)
     return F.when(F.size(items) > 0, joined)
+
+
+def inline_values(spark, values, name: str = "value", dtype: str = "bigint") -> DataFrame:
+    """A literal list as a one-column relation (``explode`` of an array literal)."""
+    arr = F.array(*[F.lit(v) for v in values]).cast(f"array<{dtype}>")
+    return spark.range(1).select(F.explode(arr).alias(name))
+
+
+def in_list(df: DataFrame, col: str, values: DataFrame | Sequence, values_col: str | None = None) -> DataFrame:
+    """Rows whose ``col`` is in a literal list (an ``IN`` predicate, hashed by
+    Spark for long lists) or in a relation's column (a left semi join)."""
+    if isinstance(values, DataFrame):
+        right = values.select(F.col(values_col or values.columns[0]).alias(col))
+        return df.join(right, col, "left_semi")
+    return df.where(F.col(col).isin(list(values)))
+
+
+def with_group_total(df: DataFrame, keys: Sequence[str], col: str, how: str = "sum", out: str | None = None) -> DataFrame:
+    """Add each group's sum (or max) of ``col`` to every row of the group.
+
+    Computed as a partial aggregate joined back on the keys rather than as an
+    unbounded window, so a hot group is combined map-side and its rows are
+    split across tasks by the skew-aware join.
+    """
+    fn = {"sum": F.sum, "max": F.max, "min": F.min, "count": F.count}[how]
+    totals = df.groupBy(*keys).agg(fn(col).alias(out or f"{how}_{col}"))
+    return df.join(totals, list(keys), "left")

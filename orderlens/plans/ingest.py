@@ -74,6 +74,13 @@ def table_column_catalog(spark: SparkSession, root: str, tables=tuple(SCHEMAS))
     return spark.createDataFrame(rows, "table_name string, ordinal int, column_name string, data_type string")
 
 
+def table_columns_grouped(spark: SparkSession, root: str, tables=tuple(SCHEMAS)) -> DataFrame:
+    """One row per table with its column names in declared order."""
+    flat = table_column_catalog(spark, root, tables)
+    ordered = F.array_sort(F.collect_list(F.struct("ordinal", "column_name")))
+    return flat.groupBy("table_name").agg(F.transform(ordered, lambda x: x["column_name"]).alias("columns"))
+
+
 def table_column_catalog_job(spark: SparkSession, root: str) -> DataFrame:
     return table_column_catalog(spark, root)
 
