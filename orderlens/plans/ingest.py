@@ -35,10 +35,13 @@ def land_extract(spark: SparkSession, root: str, name: str, lake_dir: str) -> Da
     good = flagged.where(F.col("_reason").isNull()).select(*cols)
     bad = flagged.where(F.col("_reason").isNotNull()).select(*cols, F.col("_reason").alias("quarantine_reason"))
     event = EVENT_TIME[name]
-    writer = (good.withColumn("day", local_date(event)) if event else good).write.mode("overwrite")
     if event:
-        writer = writer.partitionBy("day")
-    writer.parquet(f"{lake_dir}/{name}")
+        # Rebalance on the day so each day is written by few tasks; AQE still
+        # splits a day that is too large for one task.
+        dated = good.withColumn("day", local_date(event)).hint("rebalance", "day")
+        dated.write.mode("overwrite").partitionBy("day").parquet(f"{lake_dir}/{name}")
+    else:
+        good.write.mode("overwrite").parquet(f"{lake_dir}/{name}")
     bad.write.mode("overwrite").parquet(f"{lake_dir}/_quarantine/{name}")
     return flagged.agg(
         F.lit(name).alias("table_name"),
