@@ -16,18 +16,16 @@ def not_in(df: DataFrame, col: str, excluded: DataFrame, excluded_col: str) -> D
 
     Spark plans a ``NOT IN`` subquery as a nested-loop join unless it can
     broadcast the whole subquery, so it is written here as a hash anti join on
-    the non-NULL values plus two guards of at most one row each ("the set has
-    a NULL", "the set is not empty"), which are safe to broadcast.
+    the non-NULL values plus two uncorrelated ``EXISTS`` guards ("the set has a
+    NULL", "the set is not empty"), each evaluated once.
     """
     vals = excluded.select(F.col(excluded_col).alias("_v"))
-    one = F.lit(1).alias("_one")
-    has_null = F.broadcast(vals.where(F.col("_v").isNull()).select(one).limit(1))
-    has_any = F.broadcast(vals.select(one).limit(1))
-    tagged = df.withColumn("_one", F.lit(1))
+    has_null = vals.where(F.col("_v").isNull()).exists()
+    has_any = vals.exists()
     values = vals.where(F.col("_v").isNotNull())
-    non_null = tagged.where(F.col(col).isNotNull()).join(values, F.col(col) == F.col("_v"), "left_anti")
-    null_rows = tagged.where(F.col(col).isNull()).join(has_any, "_one", "left_anti")
-    return non_null.unionByName(null_rows).join(has_null, "_one", "left_anti").drop("_one")
+    non_null = df.where(F.col(col).isNotNull()).join(values, F.col(col) == F.col("_v"), "left_anti")
+    null_rows = df.where(F.col(col).isNull() & ~has_any)
+    return non_null.unionByName(null_rows).where(~has_null)
 
 
 def set_except(a: DataFrame, b: DataFrame) -> DataFrame:
