@@ -78,20 +78,25 @@ def milestones(logs: DataFrame, period: Period) -> DataFrame:
 
 def confirmed_with_outcomes(logs: DataFrame, period: Period) -> DataFrame:
     """Per order confirmed in ``period``: latest confirmation, largest channel,
-    and the latest delivery and cancellation at any time."""
+    and the latest delivery and cancellation at any time.
+
+    The period's orders come from a date-pruned scan; delivery and
+    cancellation rows are then semi-joined to them before aggregating, so the
+    log's history is filtered (broadcast or bloom-filtered by Spark) rather
+    than aggregated in full.
+    """
     s = F.col("to_state")
-    in_period = (s == codes.CONFIRMED) & period.contains("state_changed_on")
-    agg = (
-        logs.where(s.isin(codes.CONFIRMED, codes.DELIVERED, codes.CANCELLED))
+    conf = confirmations(logs, period).select("order_id", "confirmed_at", "channel")
+    outcomes = (
+        logs.where(s.isin(codes.DELIVERED, codes.CANCELLED))
+        .join(conf.select("order_id"), "order_id", "left_semi")
         .groupBy("order_id")
         .agg(
-            F.max(F.when(in_period, F.col("state_changed_on"))).alias("confirmed_at"),
-            F.max(F.when(in_period, F.col("channel"))).alias("channel"),
             F.max(F.when(s == codes.DELIVERED, F.col("state_changed_on"))).alias("delivered_at"),
             F.max(F.when(s == codes.CANCELLED, F.col("state_changed_on"))).alias("cancelled_at"),
         )
     )
-    return agg.where(F.col("confirmed_at").isNotNull())
+    return conf.join(outcomes, "order_id", "left")
 
 
 def latest_state_time(logs: DataFrame, state: int, name: str) -> DataFrame:

@@ -1,9 +1,10 @@
 """Keeping the published order report current as status-log rows stream in.
 
-The published report is partitioned into buyer buckets. Each micro-batch
-lands its log rows, finds the buckets of the buyers whose orders it touches,
-recomputes the report for exactly the buyers of those buckets from the whole
-landed log, and overwrites only those bucket partitions. Every figure of the
+The published report and the landed log are both partitioned into buyer
+buckets. Each micro-batch lands its log rows under their buyers' buckets,
+reads back only the touched buckets of the landed log (partition pruning),
+recomputes the report for the buyers of those buckets, and overwrites only
+those bucket partitions of the report. Every figure of the
 report (ranks, first-order flag, phone) depends only on one buyer's orders,
 so a bucket recomputed from the full log equals the batch report's rows for
 those buyers, whatever the arrival order.
@@ -45,21 +46,20 @@ def order_report_refresh_stream(
     headers = t.order_headers.select(F.col("id").alias("order_id"), "user_id")
 
     def refresh(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(f"{log_path}/batch_id={batch_id}")
-        touched = (
-            batch.select("order_id")
-            .distinct()
-            .join(headers, "order_id", "left")
-            .select(buyer_bucket(F.col("user_id"), buckets).alias("bucket"))
-            .distinct()
-        )
-        landed = spark.read.parquet(log_path).drop("batch_id")
-        logs = (
-            landed.join(headers, "order_id", "left")
-            .withColumn("bucket", buyer_bucket(F.col("user_id"), buckets))
-            .join(F.broadcast(touched), "bucket", "left_semi")
-            .drop("bucket", "user_id")
+        # Land the batch under its buyer buckets; a replayed batch replaces
+        # only its own (bucket, batch_id) partitions.
+        landed_batch = batch.join(headers, "order_id", "left").withColumn("bucket", buyer_bucket(F.col("user_id"), buckets))
+        (
+            landed_batch.drop("user_id")
+            .withColumn("batch_id", F.lit(batch_id))
+            .write.mode("overwrite")
+            .option("partitionOverwriteMode", "dynamic")
+            .partitionBy("bucket", "batch_id")
+            .parquet(log_path)
         )
+        touched = landed_batch.select("bucket").distinct()
+        # Only the touched buckets' partitions of the landed log are read.
+        logs = spark.read.parquet(log_path).join(F.broadcast(touched), "bucket", "left_semi").drop("bucket", "batch_id")
         part = order_report(t.with_tables(order_status_logs=logs), period, history_start, as_of)
         (
             part.withColumn("bucket", buyer_bucket(F.col("user_id"), buckets))
