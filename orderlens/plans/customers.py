@@ -479,3 +479,15 @@ def customer_segment_profile(
 
 def customer_segment_profile_job(spark: SparkSession, root: str) -> DataFrame:
     return customer_segment_profile(Tables.at(spark, root), D.TIERS_AFTER, D.CARE_SINCE, D.CHURN_CUTOFF)
+
+
+CUSTOMER_SEGMENT_PROFILE_SQL = (
+    "WITH tiers AS (" + LOYALTY_TIERS_SQL + "), care AS (" + ACUTE_CHRONIC_MASTER_SQL + "), churn AS ("
+    + CHURNED_CUSTOMERS_SQL
+    + """), pts AS (SELECT user_id, sum(available_points) AS available_points FROM health_wallets GROUP BY user_id)
+SELECT t.user_id, t.user_category, t.total_orders, c.label AS care_label, ch.user_id IS NOT NULL AS churned,
+  CAST(p.available_points AS BIGINT) AS available_points
+FROM tiers t LEFT JOIN care c ON c.user_id = t.user_id LEFT JOIN churn ch ON ch.user_id = t.user_id
+LEFT JOIN pts p ON p.user_id = t.user_id
+"""
+)

@@ -695,6 +695,46 @@ def store_daily_scorecard_job(spark: SparkSession, root: str) -> DataFrame:
     return store_daily_scorecard(Tables.at(spark, root), SCORECARD_PERIOD)
 
 
+STORE_DAILY_SCORECARD_SQL = """
+WITH conf AS (
+  SELECT order_id, max(state_changed_on) AS confirmed_at FROM order_status_logs
+  WHERE to_state = 3 AND state_changed_on >= TIMESTAMP '2025-05-31 18:30:00'
+    AND state_changed_on < TIMESTAMP '2025-06-30 18:30:00' GROUP BY order_id
+), dlv AS (
+  SELECT order_id, max(state_changed_on) + INTERVAL 330 MINUTE AS delivered_local
+  FROM order_status_logs WHERE to_state = 6 GROUP BY order_id
+), parts AS (
+  SELECT c.order_id, c.confirmed_at, h.store_id, h.state, h.slot_date,
+    CASE WHEN strpos(h.slot_description, '-') > 0 THEN trim(split_part(h.slot_description, '-', 1)) END AS a,
+    CASE WHEN strpos(h.slot_description, '-') > 0
+         THEN trim(substr(h.slot_description, strpos(h.slot_description, '-') + 1)) END AS b
+  FROM conf c LEFT JOIN order_headers h ON h.id = c.order_id
+), mins AS (
+  SELECT *,
+    CASE WHEN regexp_matches(a, '^[0-9]{1,2}(:[0-9]{2})?$') AND CAST(split_part(a, ':', 1) AS INT) <= 24
+         AND coalesce(CAST(nullif(split_part(a, ':', 2), '') AS INT), 0) <= 59
+      THEN CAST(split_part(a, ':', 1) AS INT) * 60 + coalesce(CAST(nullif(split_part(a, ':', 2), '') AS INT), 0) END AS am,
+    CASE WHEN regexp_matches(b, '^[0-9]{1,2}(:[0-9]{2})?$') AND CAST(split_part(b, ':', 1) AS INT) <= 24
+         AND coalesce(CAST(nullif(split_part(b, ':', 2), '') AS INT), 0) <= 59
+      THEN CAST(split_part(b, ':', 1) AS INT) * 60 + coalesce(CAST(nullif(split_part(b, ':', 2), '') AS INT), 0) END AS bm
+  FROM parts
+), o AS (
+  SELECT m.*, d.delivered_local,
+    CAST(slot_date AS TIMESTAMP) + to_minutes(am) AS s0, CAST(slot_date AS TIMESTAMP) + to_minutes(bm) AS s1,
+    EXISTS (SELECT 1 FROM deficit_logs x WHERE x.order_id = m.order_id) AS bounced
+  FROM mins m LEFT JOIN dlv d ON d.order_id = m.order_id
+)
+SELECT store_id, CAST(confirmed_at + INTERVAL 330 MINUTE AS DATE) AS day,
+  count(*) AS confirmed_orders,
+  count(*) FILTER (WHERE state = 6) AS delivered_orders,
+  count(*) FILTER (WHERE state = 7) AS cancelled_orders,
+  count(*) FILTER (WHERE bounced) AS bounced_orders,
+  count(*) FILTER (WHERE am IS NOT NULL AND bm IS NOT NULL AND s0 IS NOT NULL AND delivered_local IS NOT NULL
+                   AND delivered_local >= s0 AND delivered_local <= s1) AS on_time_orders
+FROM o GROUP BY 1, 2
+"""
+
+
 def order_status_snapshot(t: Tables, period: Period) -> DataFrame:
     """Orders confirmed in ``period`` with a short status: Delivered,
     Cancelled or Open. The snapshot agents annotate."""

@@ -51,6 +51,8 @@ CASES = {
     "signup_funnel_monthly": (funnels.signup_funnel_monthly_job, funnels.SIGNUP_FUNNEL_MONTHLY_SQL),
     "open_funnel": (funnels.open_funnel_job, funnels.OPEN_FUNNEL_SQL),
     "new_order_alerts": (alerts.new_order_alerts_job, alerts.NEW_ORDER_ALERTS_SQL),
+    "store_daily_scorecard": (orders.store_daily_scorecard_job, orders.STORE_DAILY_SCORECARD_SQL),
+    "customer_segment_profile": (customers.customer_segment_profile_job, customers.CUSTOMER_SEGMENT_PROFILE_SQL),
 }
 
 # Queries whose oracle may rightly return no rows.
