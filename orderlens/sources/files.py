@@ -69,7 +69,7 @@ def refresh_keep_notes(fresh: DataFrame, previous: DataFrame, key: str | Sequenc
     return fresh.join(notes, keys, "left")
 
 
-def _fs(spark: SparkSession, path: str):
+def hadoop_fs(spark: SparkSession, path: str):
     jvm = spark.sparkContext._jvm
     p = jvm.org.apache.hadoop.fs.Path(path)
     return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), p
@@ -77,7 +77,7 @@ def _fs(spark: SparkSession, path: str):
 
 def list_versions(spark: SparkSession, base: str) -> list[int]:
     """Complete versions under ``base`` (folders ``v=<n>`` holding ``_SUCCESS``)."""
-    fs, root = _fs(spark, base)
+    fs, root = hadoop_fs(spark, base)
     if not fs.exists(root):
         return []
     out = []
