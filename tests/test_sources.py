@@ -93,3 +93,15 @@ def test_tables_bundle_prunes_columns(spark, sf001):
     plan = t.order_status_logs.where(F.col("to_state") == 3).select("order_id")._jdf.queryExecution().executedPlan().toString()
     assert "PushedFilters: [IsNotNull(to_state), EqualTo(to_state,3)]" in plan
     assert "ReadSchema: struct<order_id:bigint,to_state:int>" in plan
+
+
+def test_recommended_conf_scales_with_input():
+    from orderlens.session import MAX_SHUFFLE_PARTITIONS, recommended_conf
+
+    small = recommended_conf(50 * 1024**2, 8)
+    mid = recommended_conf(10 * 1024**4, 8000)
+    big = recommended_conf(100 * 1024**4, 8000)
+    assert small["spark.sql.shuffle.partitions"] == "8"
+    assert int(mid["spark.sql.shuffle.partitions"]) % 8000 == 0
+    assert int(mid["spark.sql.shuffle.partitions"]) >= 10 * 1024**4 / (192 * 1024**2)
+    assert int(big["spark.sql.shuffle.partitions"]) == MAX_SHUFFLE_PARTITIONS
