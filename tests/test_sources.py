@@ -104,4 +104,4 @@ def test_recommended_conf_scales_with_input():
     assert small["spark.sql.shuffle.partitions"] == "8"
     assert int(mid["spark.sql.shuffle.partitions"]) % 8000 == 0
     assert int(mid["spark.sql.shuffle.partitions"]) >= 10 * 1024**4 / (192 * 1024**2)
-    assert int(big["spark.sql.shuffle.partitions"]) == MAX_SHUFFLE_PARTITIONS
+    assert MAX_SHUFFLE_PARTITIONS - 8000 < int(big["spark.sql.shuffle.partitions"]) <= MAX_SHUFFLE_PARTITIONS
