@@ -457,9 +457,10 @@ def order_report(
         .join(_recent_buyers(t, as_of, months), "user_id")
         .select("order_id", F.lit("1st Order").alias("_first"))
     )
-    rows = co.join(hdr, "order_id", "left").join(phones, "user_id", "left").join(firsts, "order_id", "left")
-    ranked = sequence_number(rows, ["user_id"], "confirmed_at", ["order_id"], out="nth_order")
-    return ranked.select(
+    # Number the buyer's rows on the narrow order frame, then attach the rest.
+    ranked = sequence_number(co.join(hdr, "order_id", "left"), ["user_id"], "confirmed_at", ["order_id"], out="nth_order")
+    rows = ranked.join(phones, "user_id", "left").join(firsts, "order_id", "left")
+    return rows.select(
         "order_id",
         "user_id",
         status_label("state", "coarse").alias("status"),

@@ -259,7 +259,10 @@ def new_user_order_sequence(
     conf = confirmations(t.order_status_logs, Period(since, as_of, "right")).select("order_id", "confirmed_at", "channel")
     rows = hdr.join(conf, "order_id", "left")
     ranked = sequence_number(rows, ["user_id"], "confirmed_at", ["order_id"], out="seq")
-    per_buyer = ranked.groupBy("user_id").agg(F.sum("seq").alias("sequence_sum"))
+    # seq runs 1..n over a buyer's n orders, so its sum is n(n+1)/2; counting
+    # the buyer's rows gives it without reading the numbered rows again.
+    n = F.count(F.lit(1))
+    per_buyer = rows.groupBy("user_id").agg((n * (n + 1) / 2).cast("bigint").alias("sequence_sum"))
     per_creator = ranked.groupBy("created_by_id").agg(F.max("seq").alias("order_count"))
     phone = greatest_phone(t.phones, live_only=False)
     out = ranked.join(per_buyer, "user_id").join(per_creator, "created_by_id").join(phone, "user_id", "left")
