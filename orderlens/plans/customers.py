@@ -5,6 +5,7 @@ from __future__ import annotations
 from collections.abc import Iterable
 from datetime import datetime
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DecimalType
@@ -41,7 +42,13 @@ def loyalty_tiers(t: Tables, after_instant: datetime) -> DataFrame:
     unrounded figures.
     """
     conf = confirmations(t.order_status_logs, after(after_instant)).select("order_id", "confirmed_at")
-    orders = _buyer_orders(t, conf).select(
+    return tiers_from_orders(_buyer_orders(t, conf))
+
+
+def tiers_from_orders(orders: DataFrame) -> DataFrame:
+    """Loyalty tiers from one row per order: ``user_id``, ``confirmed_at``
+    (the counted confirmation) and ``order_total_paise``."""
+    orders = orders.select(
         "user_id", F.trunc(F.to_date("confirmed_at"), "month").alias("month"), to_major_units("order_total_paise").alias("value")
     )
     monthly = orders.groupBy("user_id", "month").agg(
@@ -248,7 +255,12 @@ def acute_chronic_master(t: Tables, since_instant: datetime, city: int = D.HOME_
     is chronic, else Acute if any is acute; buyers with neither have no row."""
     conf = confirmations(t.order_status_logs, after(since_instant)).select("order_id")
     hdr = t.order_headers.where(F.col("city_id") == city).select(F.col("id").alias("order_id"), "user_id")
-    orders = conf.join(hdr, "order_id")
+    return care_labels(t, conf.join(hdr, "order_id"))
+
+
+def care_labels(t: Tables, orders: DataFrame) -> DataFrame:
+    """Acute/chronic label per buyer from one row per order (``order_id``,
+    ``user_id``)."""
     lines = t.line_items.select("order_id", "variant_id").join(_care_flags(t), "variant_id")
     # Reduce lines to one row per order before meeting the buyer.
     per_order = lines.groupBy("order_id").agg(F.max("chronic").alias("chronic"), F.max("acute").alias("acute"))
@@ -457,14 +469,44 @@ SELECT id AS store_id, pincode, code, area_name, fulfillment_center_level, deliv
 
 
 def customer_segment_profile(
-    t: Tables, tiers_after: datetime, care_since: datetime, churn_cutoff: datetime, city: int = D.HOME_CITY
+    t: Tables, tiers_after: datetime, care_since: datetime, churn_cutoff: datetime, city: int = D.HOME_CITY,
+    churn_channels: Iterable[int] = (codes.CALL_CENTRE, codes.MOBILE, codes.WEBSITE),
 ) -> DataFrame:
     """One profile per buyer of the loyalty tiers: tier and orders, the
     acute/chronic label, whether they churned, and their summed available
-    wallet points (NULL without a wallet or with only NULL balances)."""
-    tiers = loyalty_tiers(t, tiers_after).select("user_id", "user_category", "total_orders")
-    care = acute_chronic_master(t, care_since, city).select("user_id", F.col("label").alias("care_label"))
-    churn = churned_customers(t, churn_cutoff).select("user_id", F.lit(True).alias("_churned"))
+    wallet points (NULL without a wallet or with only NULL balances).
+
+    The three segments read one aggregate of the confirmations per order
+    (latest after ``tiers_after``, any after ``care_since``, any on
+    ``churn_channels`` before and after ``churn_cutoff``), joined to the
+    headers once, instead of reducing the log three times.
+    """
+    ts, cut = F.col("state_changed_on"), ts_lit(churn_cutoff)
+    on_channel = F.col("channel").isin(list(churn_channels))
+    per_order = (
+        t.order_status_logs.where(F.col("to_state") == codes.CONFIRMED)
+        .groupBy("order_id")
+        .agg(
+            F.max(F.when(ts > ts_lit(tiers_after), ts)).alias("confirmed_at"),
+            F.max(ts > ts_lit(care_since)).alias("care_hit"),
+            F.max(F.when(on_channel, ts < cut)).alias("before"),
+            F.max(F.when(on_channel, ts > cut)).alias("later"),
+        )
+    )
+    hdr = t.order_headers.select(F.col("id").alias("order_id"), "user_id", "city_id", "order_total_paise")
+    # Each segment prunes different columns, which would stop Spark from
+    # reusing the shuffle; keeping the frame makes the log reduction run once.
+    orders = per_order.join(hdr, "order_id").persist(StorageLevel.MEMORY_AND_DISK)
+    tiers = tiers_from_orders(orders.where(F.col("confirmed_at").isNotNull())).select("user_id", "user_category", "total_orders")
+    care = care_labels(t, orders.where(F.col("care_hit") & (F.col("city_id") == city)).select("order_id", "user_id")).select(
+        "user_id", F.col("label").alias("care_label")
+    )
+    churn = (
+        orders.groupBy("user_id")
+        .agg(F.max("before").alias("before"), F.max("later").alias("later"))
+        .where(F.col("before") & ~F.coalesce(F.col("later"), F.lit(False)))
+        .select("user_id", F.lit(True).alias("_churned"))
+    )
     points = t.health_wallets.groupBy("user_id").agg(F.sum("available_points").alias("available_points"))
     out = tiers.join(care, "user_id", "left").join(churn, "user_id", "left").join(points, "user_id", "left")
     return out.select(
