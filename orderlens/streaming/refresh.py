@@ -3,8 +3,10 @@
 The published report and the landed log are both partitioned into buyer
 buckets. Each micro-batch lands its log rows under their buyers' buckets,
 reads back only the touched buckets of the landed log (partition pruning),
-recomputes the report for the buyers of those buckets, and overwrites only
-those bucket partitions of the report. Every figure of the
+recomputes the report for the buyers of those buckets, writes those rows
+under its own batch folder, and then commits a new version of a small
+manifest that points each touched bucket at that batch. Readers follow the
+newest complete manifest, so they always see one consistent snapshot. Every figure of the
 report (ranks, first-order flag, phone) depends only on one buyer's orders,
 so a bucket recomputed from the full log equals the batch report's rows for
 those buyers, whatever the arrival order.
@@ -19,6 +21,7 @@ from pyspark.sql import functions as F
 
 from orderlens.functions.periods import Period
 from orderlens.plans.orders import order_report
+from orderlens.sources.files import latest_version, write_version
 from orderlens.sources.tables import Tables
 from orderlens.streaming.sources import run_to_end, status_log_stream
 
@@ -43,6 +46,7 @@ def order_report_refresh_stream(
     users, phones); the status log comes from the stream."""
     log_path = f"{work_dir}/log"
     report_path = f"{work_dir}/report"
+    manifest_path = f"{work_dir}/manifest"
     headers = t.order_headers.select(F.col("id").alias("order_id"), "user_id")
 
     def refresh(batch: DataFrame, batch_id: int) -> None:
@@ -63,11 +67,20 @@ def order_report_refresh_stream(
         part = order_report(t.with_tables(order_status_logs=logs), period, history_start, as_of)
         (
             part.withColumn("bucket", buyer_bucket(F.col("user_id"), buckets))
+            .withColumn("batch_id", F.lit(batch_id))
             .write.mode("overwrite")
             .option("partitionOverwriteMode", "dynamic")
-            .partitionBy("bucket")
+            .partitionBy("batch_id", "bucket")
             .parquet(report_path)
         )
+        # Commit: a new manifest version points the touched buckets at this
+        # batch's rows; readers only follow complete manifests.
+        previous = latest_version(spark, manifest_path)
+        current = touched.withColumn("version", F.lit(batch_id))
+        if previous is not None:
+            kept = spark.read.parquet(previous).join(touched, "bucket", "left_anti")
+            current = kept.unionByName(current)
+        write_version(current, manifest_path)
 
     stream = status_log_stream(spark, source_folder, max_files=max_files)
     return (
@@ -79,7 +92,14 @@ def order_report_refresh_stream(
 
 
 def published_report(spark: SparkSession, work_dir: str) -> DataFrame:
-    return spark.read.parquet(f"{work_dir}/report").drop("bucket").orderBy(F.col("confirmed_on").desc(), "order_id")
+    """The latest consistent snapshot: each bucket's rows from the batch the
+    newest complete manifest names."""
+    manifest = latest_version(spark, f"{work_dir}/manifest")
+    if manifest is None:
+        raise FileNotFoundError(f"no published report under {work_dir}")
+    current = spark.read.parquet(manifest).select(F.col("version").alias("batch_id"), "bucket")
+    rows = spark.read.parquet(f"{work_dir}/report").join(F.broadcast(current), ["batch_id", "bucket"], "left_semi")
+    return rows.drop("batch_id", "bucket").orderBy(F.col("confirmed_on").desc(), "order_id")
 
 
 def order_report_refreshed(
