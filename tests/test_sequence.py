@@ -43,3 +43,19 @@ def test_first_per_key(spark):
     w = Window.partitionBy("k").orderBy(F.col("t").asc_nulls_last(), "id")
     expected = df.withColumn("rn", F.row_number().over(w)).where("rn = 1").select("k", "id")
     assert got.exceptAll(expected).count() == 0 and got.count() == expected.count()
+
+
+def test_hot_key_spreads_over_tasks(spark):
+    """A key holding half the rows is numbered by several tasks, not one."""
+    df = spark.createDataFrame(_rows(11), "id long, k long, t long")
+    saved = spark.conf.get("spark.sql.adaptive.coalescePartitions.enabled")
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    try:
+        got = sequence_number(df, ["k"], "t", ["id"], out="seq", split_above=100, pieces=8)
+        tasks = len({r.p for r in got.where("k = 1").select("seq", F.spark_partition_id().alias("p")).collect()})
+        plain = df.withColumn("seq", F.row_number().over(Window.partitionBy("k").orderBy("t", "id")))
+        plain_tasks = len({r.p for r in plain.where("k = 1").select("seq", F.spark_partition_id().alias("p")).collect()})
+    finally:
+        spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", saved)
+    assert plain_tasks == 1
+    assert tasks > 1
