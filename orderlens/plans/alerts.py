@@ -44,6 +44,7 @@ def alert_outbox(
     prefix: str,
     batch_size: int = 1,
     signature: str = "",
+    with_orders: bool = False,
 ) -> DataFrame:
     """Batch each store's alerted orders into messages, one row per message
     and recipient.
@@ -52,7 +53,8 @@ def alert_outbox(
     ``batch_size``. The text is ``prefix``, a space, the batch's items
     ("order_id store_name") joined by ', ', then ``signature``. Recipients are
     every admin plus the store's contact when it has one that is not already
-    an admin. No alerts, no rows.
+    an admin. No alerts, no rows. With ``with_orders`` each row also carries
+    the ``order_ids`` its message covers (at most ``batch_size``).
     """
     names = stores.select(F.col("id").alias("store_id"), "store_name")
     numbered = sequence_number(alerts.select("order_id", "store_id"), ["store_id"], "order_id", out="_rank")
@@ -62,17 +64,24 @@ def alert_outbox(
         "order_id",
         F.concat_ws(" ", F.col("order_id").cast("string"), F.coalesce(F.col("store_name"), F.lit(""))).alias("item"),
     )
-    messages = items.groupBy("store_id", "_b").agg(string_agg("item", ", ", "order_id").alias("_items")).select(
+    messages = items.groupBy("store_id", "_b").agg(
+        string_agg("item", ", ", "order_id").alias("_items"),
+        F.array_sort(F.collect_list("order_id")).alias("order_ids"),
+    ).select(
         "store_id",
         (F.col("_b") + 1).cast("int").alias("batch_no"),
         F.concat(F.lit(prefix + " "), F.col("_items"), F.lit(signature)).alias("message"),
+        "order_ids",
     )
-    admin_rows = messages.select("store_id", "batch_no", F.explode(F.array(*[F.lit(a) for a in admins])).alias("recipient"), "message")
+    cols = ["store_id", "batch_no", "recipient", "message"] + (["order_ids"] if with_orders else [])
+    admin_rows = messages.select(
+        "store_id", "batch_no", F.explode(F.array(*[F.lit(a) for a in admins])).alias("recipient"), "message", "order_ids"
+    ).select(*cols)
     contact_rows = [(int(k), v) for k, v in contacts.items() if v not in set(admins)]
     if not contact_rows:
         return admin_rows
     store_contacts = F.broadcast(spark.createDataFrame(contact_rows, "store_id bigint, recipient string"))
-    own = messages.join(store_contacts, "store_id").select("store_id", "batch_no", "recipient", "message")
+    own = messages.join(store_contacts, "store_id").select(*cols)
     return admin_rows.unionByName(own)
 
 

@@ -89,23 +89,31 @@ def export_acute_chronic_master(spark: SparkSession, root: str, path: str) -> st
     return write_csv(customers.acute_chronic_master_job(spark, root), path, single_file=True)
 
 
-def append_new_order_alerts(spark: SparkSession, root: str, outbox: str, as_of=D.ALERT_CLOCK, minutes: int = 15) -> DataFrame:
-    """Append this run's alert messages to the outbox and record the orders
-    sent, so no order is alerted twice across runs, however runs overlap.
+OUTBOX_SCHEMA = "store_id bigint, batch_no int, recipient string, message string, order_ids array<bigint>"
+
 
-    Each run writes under its own ``run=<id>`` folder of the outbox and of
-    the sent-orders ledger; orders already in the ledger are left out.
+def append_new_order_alerts(spark: SparkSession, root: str, outbox: str, as_of=D.ALERT_CLOCK, minutes: int = 15) -> DataFrame:
+    """Append this run's alert messages to the outbox, so no order is alerted
+    twice across runs, however runs overlap or fail.
+
+    Each outbox row carries the order ids its message covers, and a run's
+    rows are one write under their own ``run=<id>`` folder, committed as a
+    whole. The orders already sent are read back from the committed outbox,
+    so a run that failed before its commit leaves nothing behind and its
+    orders are picked up by the next run.
     """
     t = Tables.at(spark, root)
-    sent_path = f"{outbox}/_sent"
-    fs, p = hadoop_fs(spark, sent_path)
-    already = spark.read.parquet(sent_path) if fs.exists(p) else None
-    found = alerts.new_orders(t, as_of, minutes, already_sent=already).persist()
-    run = uuid.uuid4().hex
+    fs, p = hadoop_fs(spark, outbox)
+    already = (
+        spark.read.schema(OUTBOX_SCHEMA).parquet(outbox).select(F.explode("order_ids").alias("order_id"))
+        if fs.exists(p)
+        else None
+    )
+    found = alerts.new_orders(t, as_of, minutes, already_sent=already)
     messages = alerts.alert_outbox(
-        spark, found, t.stores, alerts.ALERT_ADMINS, alerts.ALERT_CONTACTS, alerts.ALERT_PREFIX, 2, alerts.ALERT_SIGNATURE
+        spark, found, t.stores, alerts.ALERT_ADMINS, alerts.ALERT_CONTACTS, alerts.ALERT_PREFIX, 2, alerts.ALERT_SIGNATURE,
+        with_orders=True,
     )
-    messages.write.mode("overwrite").parquet(f"{outbox}/messages/run={run}")
-    found.select("order_id").write.mode("overwrite").parquet(f"{sent_path}/run={run}")
-    found.unpersist()
-    return spark.read.parquet(f"{outbox}/messages/run={run}")
+    run = uuid.uuid4().hex
+    messages.write.mode("errorifexists").parquet(f"{outbox}/run={run}")
+    return spark.read.parquet(f"{outbox}/run={run}").select("store_id", "batch_no", "recipient", "message")
