@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from orderlens.functions import codes
 from orderlens.functions.timefn import to_local_time
+from orderlens.sources.files import latest_version, list_versions
 from orderlens.streaming.sources import run_to_end, status_log_stream
 
 
@@ -23,10 +24,12 @@ def hourly_confirmations_stream(
     A confirmation becomes a (window, channel, order) triple. Triples are
     deduplicated in state keyed on the window, so state is dropped once the
     watermark passes a window by the allowed ``lateness``; a first-seen
-    triple is emitted at once. Each micro-batch appends its per-window
-    increments under its own batch folder, overwritten if the batch is
-    replayed after a failure, so every increment is counted exactly once.
-    The table of counts is the sum of increments (``hourly_counts``).
+    triple is emitted at once. The result table is small (one row per hour
+    and channel), so each micro-batch writes a new complete version of it,
+    ``v=<batch id>``: the previous version plus the batch's increments. A
+    batch replayed after a failure finds its version committed and skips it,
+    so every confirmation is counted exactly once and readers always see a
+    complete table (``hourly_counts``).
     """
     rows = status_log_stream(spark, source_folder, max_files=max_files).where(F.col("to_state") == codes.CONFIRMED)
     triples = rows.select(
@@ -34,12 +37,19 @@ def hourly_confirmations_stream(
     ).withColumn("_window", F.col("window_start").cast("timestamp"))
     fresh = triples.withWatermark("_window", lateness).dropDuplicates(["_window", "channel", "order_id"])
 
-    def write_increments(batch: DataFrame, batch_id: int) -> None:
+    def write_totals(batch: DataFrame, batch_id: int) -> None:
+        versions = list_versions(spark, out_path)
+        if batch_id in versions:
+            return
         inc = batch.groupBy("window_start", "channel").agg(F.count(F.lit(1)).alias("orders"))
-        inc.write.mode("overwrite").parquet(f"{out_path}/batch_id={batch_id}")
+        earlier = [v for v in versions if v < batch_id]
+        if earlier:
+            prev = spark.read.parquet(f"{out_path}/v={earlier[-1]}")
+            inc = prev.unionByName(inc).groupBy("window_start", "channel").agg(F.sum("orders").alias("orders"))
+        inc.write.mode("overwrite").parquet(f"{out_path}/v={batch_id}")
 
     return (
-        fresh.writeStream.foreachBatch(write_increments)
+        fresh.writeStream.foreachBatch(write_totals)
         .option("checkpointLocation", checkpoint)
         .outputMode("append")
         .trigger(availableNow=True)
@@ -48,18 +58,21 @@ def hourly_confirmations_stream(
 
 
 def hourly_counts(spark: SparkSession, out_path: str) -> DataFrame:
-    """Current counts: the sum of all increments per window and channel."""
-    inc = spark.read.parquet(out_path)
-    return inc.groupBy("window_start", "channel").agg(F.sum("orders").cast("bigint").alias("orders")).select(
+    """The latest complete table of counts per window and channel."""
+    latest = latest_version(spark, out_path)
+    if latest is None:
+        raise FileNotFoundError(f"no hourly counts under {out_path}")
+    counts = spark.read.parquet(latest)
+    return counts.select(
         F.col("window_start").cast("timestamp_ntz").alias("window_start"),
         (F.col("window_start").cast("timestamp_ntz") + F.expr("INTERVAL 1 HOUR")).alias("window_end"),
         "channel",
-        "orders",
+        F.col("orders").cast("bigint").alias("orders"),
     )
 
 
 def hourly_confirmations(spark: SparkSession, source_folder: str, work_dir: str, max_files: int | None = None) -> DataFrame:
-    out = f"{work_dir}/hourly_increments"
+    out = f"{work_dir}/hourly_counts"
     run_to_end(hourly_confirmations_stream(spark, source_folder, out, f"{work_dir}/_checkpoints/hourly", max_files=max_files))
     return hourly_counts(spark, out)
 
