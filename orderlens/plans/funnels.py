@@ -71,11 +71,10 @@ def _funnel_members(t: Tables, first: date, last: date, sources: Iterable[int])
         F.when(F.col("to_state") == codes.CONFIRMED, STEPS[3]).otherwise(STEPS[2]).alias("step"),
         F.col("modified_by_id").alias("member"),
     )
-    # Reduce the log to distinct (order, channel, step, actor) before meeting
-    # the buyers, so repeated log rows never travel further.
+    # Repeated log rows need no separate de-duplication shuffle: the distinct
+    # count below ignores them.
     acts = (
-        logs.distinct()
-        .join(t.order_headers.select(F.col("id").alias("order_id"), "user_id"), "order_id")
+        logs.join(t.order_headers.select(F.col("id").alias("order_id"), "user_id"), "order_id")
         .join(cohort, "user_id")
         .where(F.col("channel") == F.col("source"))
         .select("month", "source", "step", "member")
