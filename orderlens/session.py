@@ -38,7 +38,6 @@ def recommended_conf(input_bytes: int, total_cores: int, target_partition_mb: in
         "spark.sql.files.maxPartitionBytes": "128m",
         "spark.sql.optimizer.runtime.bloomFilter.enabled": "true",
         "spark.sql.session.timeZone": "UTC",
-        "spark.sql.sources.partitionOverwriteMode": "dynamic",
     }
 
 

@@ -44,3 +44,11 @@ def test_alert_outbox_never_resends(spark, data_dir, scratch):
     assert first.count() == new_order_alerts_job(spark, root).count() > 0
     second = publishing.append_new_order_alerts(spark, root, f"{scratch}/outbox")
     assert second.count() == 0
+
+
+def test_command_line_runs_a_report(spark, sf001, scratch):
+    from orderlens.__main__ import main, reports
+
+    assert {"channel_summary", "order_report_hourly", "bounce_report_daily"} <= set(reports())
+    main(["run", "channel_summary", "--root", sf001, "--out", f"{scratch}/cs", "--cores", "8"])
+    assert spark.read.parquet(f"{scratch}/cs").count() == 6
