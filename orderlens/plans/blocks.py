@@ -7,19 +7,19 @@ are a single Spark call are shown as that call.
 
 from __future__ import annotations
 
-from datetime import datetime, timedelta
+from datetime import timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from orderlens.functions import codes
-from orderlens.functions.labels import channel_label, decode, matches, new_user_scheme, order_scheme, status_label, summary_scheme
+from orderlens.functions.labels import channel_label, decode, matches, status_label
 from orderlens.functions.money import to_major_units
 from orderlens.functions.periods import Period, local_day, months_back, trailing, ts_lit
 from orderlens.functions.timefn import date_parts, month_start, slot_bounds, to_local_time
-from orderlens.operators.keyed import pick_greatest, property_columns
+from orderlens.operators.keyed import property_columns
 from orderlens.operators.logs import confirmations
-from orderlens.operators.relational import in_list, inline_values, not_in, set_except, stack_metrics, string_agg, union_all, with_group_total
+from orderlens.operators.relational import in_list, inline_values, set_except, stack_metrics, string_agg, union_all, with_group_total
 from orderlens.operators.sequence import first_per_key, sequence_number
 from orderlens.plans import defaults as D
 from orderlens.plans.ingest import table_columns_grouped

@@ -8,7 +8,6 @@ from datetime import datetime
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import DecimalType
 
 from orderlens.functions import codes
 from orderlens.functions.money import MONEY, to_major_units

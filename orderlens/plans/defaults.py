@@ -10,6 +10,7 @@ from __future__ import annotations
 from datetime import datetime, timedelta
 
 from orderlens.functions import codes
+# LOCAL_OFFSET is offered here too, for the day bounds of the stock reports.
 from orderlens.functions.periods import LOCAL_OFFSET, Period, local_month_bounds, month_to_date
 
 REPORT_CLOCK = datetime(2025, 7, 1, 0, 0)

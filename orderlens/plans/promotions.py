@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from orderlens.functions import codes
 from orderlens.functions.labels import channel_label, status_label
 from orderlens.functions.money import to_major_units
-from orderlens.functions.periods import Period, after, ts_lit
+from orderlens.functions.periods import Period, after
 from orderlens.functions.timefn import to_local_time
 from orderlens.operators.logs import confirmations
 from orderlens.operators.relational import string_agg

@@ -5,7 +5,6 @@ from datetime import date, datetime, timedelta
 
 from hypothesis import HealthCheck, given, settings
 from hypothesis import strategies as st
-from pyspark.sql import functions as F
 
 from orderlens.functions.timefn import slot_bounds
 

@@ -7,7 +7,7 @@ import pyarrow.parquet as pq
 import pytest
 
 from orderlens.plans import defaults as D
-from orderlens.plans.orders import ORDER_REPORT_HOURLY_SQL, order_report
+from orderlens.plans.orders import ORDER_REPORT_HOURLY_SQL
 from orderlens.sources.tables import Tables
 from orderlens.streaming import alerts, hourly, ingest, refresh
 from orderlens.streaming.sources import run_to_end

@@ -5,8 +5,6 @@ All names, numbers and ids below are made up for the tests.
 
 from datetime import date, datetime
 
-from pyspark.sql import functions as F
-
 from orderlens.functions.money import to_major_units
 from orderlens.functions.periods import Period
 from orderlens.functions.timefn import to_local_time
