@@ -25,6 +25,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from orderlens.functions import codes
+from orderlens.sources.files import latest_version, write_version
 from orderlens.streaming.sources import run_to_end, status_log_stream
 
 DECISION_SCHEMA = (
@@ -138,15 +139,37 @@ def new_order_alert_stream(
     )
 
 
+_STATE_COLS = ("decided", "batch_id", "confirmed_us", "confirmed_at", "cancelled_in_grace")
+
+
+def _latest_decisions(spark: SparkSession, work_dir: str) -> DataFrame:
+    """Each order's latest recorded state: the newest compacted version plus
+    the decision batches written after it (partition-pruned on batch_id)."""
+    decisions = spark.read.parquet(f"{work_dir}/decisions")
+    compacted = latest_version(spark, f"{work_dir}/decisions_compacted")
+    if compacted is not None:
+        base = spark.read.parquet(compacted)
+        upto = base.agg(F.max("batch_id")).first()[0]
+        if upto is not None:
+            decisions = base.unionByName(decisions.where(F.col("batch_id") > F.lit(upto)).select(*base.columns))
+    return decisions.groupBy("order_id").agg(F.max(F.struct(*_STATE_COLS)).alias("s")).select(
+        "order_id", *[F.col(f"s.{c}").alias(c) for c in _STATE_COLS]
+    )
+
+
+def compact_decisions(spark: SparkSession, work_dir: str) -> str:
+    """Write each order's latest decision as a new compacted version, so later
+    reads skip the decision batches it covers. Earlier folders are left in
+    place for a retention job."""
+    return write_version(_latest_decisions(spark, work_dir), f"{work_dir}/decisions_compacted")
+
+
 def final_alerts(spark: SparkSession, work_dir: str, headers: DataFrame) -> DataFrame:
     """Every order's alert as of the end of the input: the latest recorded
     state of each order, alerted unless cancelled within the grace span,
     with the store from the order header."""
-    decisions = spark.read.parquet(f"{work_dir}/decisions")
-    latest = decisions.groupBy("order_id").agg(
-        F.max(F.struct("decided", "batch_id", "confirmed_us", "confirmed_at", "cancelled_in_grace")).alias("s")
-    )
-    alerted = latest.where(~F.col("s.cancelled_in_grace")).select("order_id", F.col("s.confirmed_at").alias("confirmed_at"))
+    latest = _latest_decisions(spark, work_dir)
+    alerted = latest.where(~F.col("cancelled_in_grace")).select("order_id", "confirmed_at")
     stores = headers.select(F.col("id").alias("order_id"), "store_id")
     return alerted.join(stores, "order_id", "left").select("order_id", "store_id", "confirmed_at")
 

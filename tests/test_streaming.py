@@ -75,6 +75,8 @@ def test_alert_stream_restart(spark, sf001, log_parts, scratch):
     headers = Tables.at(spark, sf001).order_headers
     _feed(log_parts, src, 2)
     run_to_end(alerts.new_order_alert_stream(spark, src, work, max_files=2))
+    # Compact the decisions written so far; later reads skip those batches.
+    alerts.compact_decisions(spark, work)
     _feed(log_parts, src, 4)
     run_to_end(alerts.new_order_alert_stream(spark, src, work, max_files=2))
     got = alerts.final_alerts(spark, work, headers)
