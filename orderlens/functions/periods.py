@@ -67,17 +67,6 @@ class Period:
             out = out & p
         return out
 
-    def sql(self, col: str) -> str:
-        """The same predicate as SQL text, for oracle queries."""
-        parts = []
-        if self.start is not None:
-            op = ">=" if self.closed in ("both", "left") else ">"
-            parts.append(f"{col} {op} TIMESTAMP '{self.start:%Y-%m-%d %H:%M:%S}'")
-        if self.end is not None:
-            op = "<=" if self.closed in ("both", "right") else "<"
-            parts.append(f"{col} {op} TIMESTAMP '{self.end:%Y-%m-%d %H:%M:%S}'")
-        return " AND ".join(parts) or f"{col} IS NOT NULL"
-
 
 def after(instant: datetime | str) -> Period:
     """Strictly after ``instant``."""
