@@ -241,7 +241,9 @@ def new_user_order_sequence(
     confirmation (unconfirmed last, ties to the lower order id);
     ``sequence_sum`` is the sum of ``seq`` over the buyer's orders;
     ``order_count`` the largest ``seq`` among the orders of the same creator;
-    ``number`` the buyer's greatest phone, deleted ones included.
+    ``number`` the buyer's greatest phone, deleted ones included;
+    ``channel`` the largest channel of the confirmations counted (the
+    first-order items report labels it; the scheduled run leaves it out).
     """
     since_day = datetime(since.year, since.month, since.day)
     creators = t.users.where(
