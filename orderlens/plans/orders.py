@@ -381,13 +381,23 @@ FROM b
 # First orders and the flagship order report
 
 
-def first_confirmations(t: Tables, history_start: datetime) -> DataFrame:
+def first_confirmations(t: Tables, history_start: datetime, buyers: DataFrame | None = None) -> DataFrame:
     """Each buyer's first order since ``history_start``: the order whose latest
     confirmation after that instant is earliest, ties to the lower order id.
-    Orders without a header have no buyer and never count."""
+    Orders without a header have no buyer and never count.
+
+    With ``buyers`` (a ``user_id`` column plus attributes to carry) only those
+    buyers are ranked. Restricting by buyer never changes a buyer's first
+    order, and it shrinks the per-buyer aggregation to the buyers wanted.
+    """
     conf = confirmations(t.order_status_logs, after(history_start)).select("order_id", "confirmed_at")
     hdr = t.order_headers.select(F.col("id").alias("order_id"), "user_id")
-    return first_per_key(conf.join(hdr, "order_id"), ["user_id"], ["confirmed_at", "order_id"], ["order_id", "confirmed_at"])
+    rows = conf.join(hdr, "order_id")
+    extra: list[str] = []
+    if buyers is not None:
+        rows = rows.join(buyers, "user_id")
+        extra = [c for c in buyers.columns if c != "user_id"]
+    return first_per_key(rows, ["user_id"], ["confirmed_at", "order_id"], ["order_id", "confirmed_at", *extra])
 
 
 def _recent_buyers(t: Tables, as_of: datetime, months: int) -> DataFrame:
@@ -406,12 +416,10 @@ def first_orders(
     buyer registered within ``months`` of ``as_of`` (a missing registration
     fails) and it was confirmed at or after ``confirmed_from``.
     """
-    firsts = first_confirmations(t, history_start)
+    firsts = first_confirmations(t, history_start, _recent_buyers(t, as_of, months))
     if confirmed_from is not None:
         firsts = firsts.where(F.col("confirmed_at") >= ts_lit(confirmed_from))
-    return firsts.join(_recent_buyers(t, as_of, months), "user_id").select(
-        "user_id", "order_id", "confirmed_at", "registered_at"
-    )
+    return firsts.select("user_id", "order_id", "confirmed_at", "registered_at")
 
 
 def first_orders_job(spark: SparkSession, root: str) -> DataFrame:
@@ -452,9 +460,8 @@ def order_report(
     hdr = t.order_headers.select(F.col("id").alias("order_id"), "user_id", "state", "order_total_paise")
     phones = greatest_phone(t.phones, live_only=True)
     firsts = (
-        first_confirmations(t, history_start)
+        first_confirmations(t, history_start, _recent_buyers(t, as_of, months).select("user_id"))
         .where(period.contains("confirmed_at"))
-        .join(_recent_buyers(t, as_of, months), "user_id")
         .select("order_id", F.lit("1st Order").alias("_first"))
     )
     # Number the buyer's rows on the narrow order frame, then attach the rest.
