@@ -2,6 +2,8 @@
 
 import random
 
+from hypothesis import HealthCheck, given, settings
+from hypothesis import strategies as st
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
@@ -59,3 +61,24 @@ def test_hot_key_spreads_over_tasks(spark):
         spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", saved)
     assert plain_tasks == 1
     assert tasks > 1
+
+
+
+@settings(max_examples=6, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture])
+@given(
+    rows=st.lists(
+        st.tuples(st.one_of(st.none(), st.integers(1, 3)), st.one_of(st.none(), st.integers(0, 5))),
+        min_size=1,
+        max_size=300,
+    ),
+    split=st.integers(1, 50),
+    pieces=st.integers(2, 9),
+)
+def test_generated_ties_match_plain_window(spark, rows, split, pieces):
+    df = spark.createDataFrame([(i, k, t) for i, (k, t) in enumerate(rows)], "id long, k long, t long")
+    got = sequence_number(df, ["k"], "t", ["id"], out="seq", split_above=split, pieces=pieces)
+    w = Window.partitionBy("k").orderBy(F.col("t").asc_nulls_last(), "id")
+    expected = df.withColumn("seq", F.row_number().over(w))
+    assert sorted((r.id, r.seq) for r in got.select("id", "seq").collect()) == sorted(
+        (r.id, r.seq) for r in expected.select("id", "seq").collect()
+    )
