@@ -22,7 +22,8 @@ def land_extract(spark: SparkSession, root: str, name: str, lake_dir: str) -> Da
     rerun replaces its output instead of appending it twice.
 
     Duplicates are found with one aggregation over all columns, which also
-    yields each distinct row's copy count for the summary.
+    yields each distinct row's copy count for the summary; that result is kept
+    as ``<lake>/_staging/<name>``.
     """
     df = read_table(spark, root, name)
     cols = df.columns
@@ -31,7 +32,12 @@ def land_extract(spark: SparkSession, root: str, name: str, lake_dir: str) -> Da
     for c in REQUIRED[name]:
         r = F.when(F.col(c).isNull(), F.lit(f"missing {c}"))
         reason = r if reason is None else F.coalesce(reason, r)
-    flagged = grouped.withColumn("_reason", reason).persist()
+    # Write the distinct rows with their copy counts once, to a staging table
+    # in the lake: the outputs and the summary read it back, so the extract
+    # is grouped once and a lost executor never forces a recomputation.
+    staging = f"{lake_dir}/_staging/{name}"
+    grouped.withColumn("_reason", reason).write.mode("overwrite").parquet(staging)
+    flagged = spark.read.parquet(staging)
     good = flagged.where(F.col("_reason").isNull()).select(*cols)
     bad = flagged.where(F.col("_reason").isNotNull()).select(*cols, F.col("_reason").alias("quarantine_reason"))
     event = EVENT_TIME[name]
