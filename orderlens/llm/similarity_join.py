@@ -30,46 +30,28 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from orderlens.llm.components import components
+from orderlens.llm.words import ODD, hashed_words, mix
 from orderlens.llm.workspace import table, written
 
 #: N-grams that come last in the order: a bound of what every task is sent, 8 bytes each.
 MOST_COMMON = 100_000
 BUCKETS = 64
-_BLANK = np.zeros(256, bool)
-_BLANK[[32, *range(9, 14)]] = True
-_LOWER = np.arange(256, dtype=np.uint8)
-_LOWER[65:91] += 32
-_A, _B = np.uint64(0x9E3779B97F4A7C15), np.uint64(0xFF51AFD7ED558CCD)
-
-
-def _mix(x: np.ndarray) -> np.ndarray:
-    x = (x ^ (x >> np.uint64(32))) * _B
-    return x ^ (x >> np.uint64(29))
 
 
 def shingles(text: bytes, n: int = 5) -> np.ndarray:
     """Hashes of the distinct n-grams of words, ascending; of all words if they are fewer."""
-    data = _LOWER[np.frombuffer(text, np.uint8)]
-    inside = np.concatenate([[False], ~_BLANK[data], [False]])
-    edges = np.flatnonzero(inside[1:] != inside[:-1])
-    starts, ends = edges[::2], edges[1::2]
-    if not len(starts):
-        return np.empty(0, np.uint64)
-    letters = data[inside[1:-1]].astype(np.uint64) + np.uint64(1)
-    sizes = ends - starts
-    offsets = np.cumsum(sizes) - sizes
-    powers = np.multiply.accumulate(np.full(int(sizes.max()), _A))
-    place = np.arange(len(letters)) - np.repeat(offsets, sizes)
-    words = _mix(np.add.reduceat(_mix(letters * _B) * powers[place], offsets) + sizes.astype(np.uint64))
+    words = hashed_words(text)[0]
+    if not len(words):
+        return words
     n = min(n, len(words))
     out = np.zeros(len(words) - n + 1, np.uint64)
     for k in range(n):
-        out = _mix(out * _A + words[k : k + len(out)])
+        out = mix(out * ODD + words[k : k + len(out)])
     return np.unique(out)
 
 
 def _set_id(found: np.ndarray) -> int:
-    return int(_mix(np.array([_mix(found).sum() + np.uint64(len(found))]))[0].view(np.int64))
+    return int(mix(np.array([mix(found).sum() + np.uint64(len(found))]))[0].view(np.int64))
 
 
 def first_count(size: int, percent: int, shared: int) -> int:
@@ -87,7 +69,7 @@ def _keys(found: np.ndarray, common: np.ndarray, percent: int, boundary: int) ->
     if size <= boundary:
         first = found[: first_count(size, percent, 2)]
         a, b = np.triu_indices(len(first), 1)
-        out.append(_mix(np.minimum(first[a], first[b]) * _A + np.maximum(first[a], first[b])))
+        out.append(mix(np.minimum(first[a], first[b]) * ODD + np.maximum(first[a], first[b])))
     if 100 * size > percent * boundary:  # may be similar to a set beyond the boundary
         out.append(found[: first_count(size, percent, 1)])
     return np.concatenate(out)
