@@ -20,10 +20,13 @@ windows are compared one by one instead, dealt out by their own content.
 
 from __future__ import annotations
 
+import hashlib
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from orderlens.llm.suffixes import common_prefixes, suffix_array
 from orderlens.llm.workspace import table
@@ -204,9 +207,7 @@ def _removed(candidates, firsts, n: int, length: int) -> np.ndarray:
     return np.cumsum(change[:-1]) > 0
 
 
-def _apply(length: int, digests: bool):
-    import hashlib
-
+def _apply(length: int, digests: bool, carry: list[str]):
     def run(batches):
         for batch in batches:
             rest, counts = [], []
@@ -220,25 +221,28 @@ def _apply(length: int, digests: bool):
             else:
                 # A cut inside a character leaves bytes that are no text; they go too.
                 last = pa.array([None if t is None else x.decode("utf-8", "ignore") for x, t in zip(rest, batch["text"].to_pylist())], pa.string())
-            yield pa.RecordBatch.from_arrays([batch["doc_id"], *sizes, last], ["doc_id", "n_bytes", "n_removed", "n_spans", "rest"])
+            names = ["doc_id", "n_bytes", "n_removed", "n_spans", "rest"]
+            yield pa.RecordBatch.from_arrays([batch["doc_id"], *sizes, last, *(batch[f"_{c}"] for c in carry)], names + carry)
 
     return run
 
 
-def remove_passages(documents: DataFrame, length: int = 100, widest_anchor: int = 100_000, digests: bool = False) -> DataFrame:
+def remove_passages(documents: DataFrame, length: int = 100, widest_anchor: int = 100_000, digests: bool = False, carry: tuple[str, ...] = ()) -> DataFrame:
     """Texts without the bytes of repeated passages.
 
-    ``documents`` needs ``doc_id`` and ``text``; other columns are ignored.
-    Returns doc_id, n_bytes, n_removed, n_spans and ``rest``: the remaining text,
-    or with ``digests`` the SHA-256 of its bytes. A null text has no bytes.
+    ``documents`` needs ``doc_id`` and ``text``; of other columns those named in
+    ``carry`` come out too. Returns doc_id, n_bytes, n_removed, n_spans and
+    ``rest``: the remaining text, or with ``digests`` the SHA-256 of its bytes. A
+    null text has no bytes.
     ``doc_id`` names a document: rows that repeat one with its text are the same
     document and don't count as copies of each other. Rows without an id keep
     their text.
     """
-    docs = documents.select(F.col("doc_id").cast("long").alias("doc_id"), "text")
-    known = docs.where(F.col("doc_id").isNotNull())
+    others = [F.col(f"`{c}`").alias(f"_{c}") for c in carry]
+    docs = documents.select(F.col("doc_id").cast("long").alias("doc_id"), "text", *others)
+    known = docs.where(F.col("doc_id").isNotNull()).select("doc_id", "text")
     repeated = (
-        known.select("text", "doc_id").mapInArrow(_list_anchors(length, True), "anchor long").groupBy("anchor").agg(F.count("*").alias("places")).where("places > 1")
+        known.mapInArrow(_list_anchors(length, True), "anchor long").groupBy("anchor").agg(F.count("*").alias("places")).where("places > 1")
     )
     candidates = (
         known.mapInArrow(_list_anchors(length, False), "anchor long, doc_id long, start int, end int")
@@ -248,7 +252,7 @@ def remove_passages(documents: DataFrame, length: int = 100, widest_anchor: int
     )
     marked = docs.join(candidates, "doc_id", "left")
     pieces = (
-        marked.mapInArrow(_cut_pieces(length), "piece binary, doc_id long, start int, anchor long")
+        marked.select("doc_id", "text", "candidates").mapInArrow(_cut_pieces(length), "piece binary, doc_id long, start int, anchor long")
         .groupBy("piece")
         .agg(F.min(F.struct("doc_id", "start", "anchor")).alias("first"))
         .select("piece", "first.*")
@@ -261,9 +265,10 @@ def remove_passages(documents: DataFrame, length: int = 100, widest_anchor: int
     )
     alone = pieces.where("anchor is null").select("doc_id", "start", F.array().cast("array<int>").alias("runs"))
     firsts = compared.unionByName(alone).groupBy("doc_id").agg(F.collect_list(F.struct("start", "runs")).alias("firsts"))
-    return marked.join(firsts, "doc_id", "left").mapInArrow(
-        _apply(length, digests), "doc_id long, n_bytes long, n_removed long, n_spans long, rest string"
-    )
+    schema = StructType.fromDDL("doc_id long, n_bytes long, n_removed long, n_spans long, rest string")
+    for column in carry:
+        schema = schema.add(column, documents.schema[column].dataType)
+    return marked.join(firsts, "doc_id", "left").mapInArrow(_apply(length, digests, list(carry)), schema)
 
 
 def passage_report(spark: SparkSession, root: str) -> DataFrame:
