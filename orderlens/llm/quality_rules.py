@@ -168,7 +168,8 @@ def learn_rules(documents: DataFrame, labels: DataFrame, most_labelled: int = 10
     some = some.orderBy(F.xxhash64("doc_id"), "bad").limit(most_labelled)
     # Its size is bounded by most_labelled, so it can go to every executor.
     of = documents.select("doc_id", "text").join(F.broadcast(some), "doc_id").select("doc_id", "bad", statistics(F.col("text")).alias("s"))
-    rows = of.where(~base_failed(F.col("s"))).select("doc_id", "bad", "s.*").collect()
+    # Filtered here: Spark would move the filter, and all statistics with it, before the join.
+    rows = [r for r in of.select("doc_id", "bad", base_failed(F.col("s")).alias("failed"), "s.*").collect() if not r.failed]
     return learn([r.asDict() for r in sorted(rows, key=lambda r: (r.doc_id * 0x9E3779B1) % 2**32)])
 
 
