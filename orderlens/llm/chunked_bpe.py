@@ -21,20 +21,20 @@ import regex
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from orderlens.llm.subwords import BYTE_LEVEL_PATTERN, LONGEST_REMEMBERED, REMEMBERED_WORDS, split_words, tokenizer_file
+from orderlens.llm.subwords import BYTE_LEVEL_PATTERN, WordMemory, tokenizer_file
 from orderlens.llm.workspace import table
 
 
-class RankCodec:
+class RankCodec(WordMemory):
     """Encodes and decodes by a file of byte strings and their ranks, remembering words."""
 
     def __init__(self, path: str):
         import tiktoken
 
+        super().__init__()
         with open(path, "rb") as lines:
             ranks = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, lines)}
         self._encoding = tiktoken.Encoding("ranks", pat_str=BYTE_LEVEL_PATTERN, mergeable_ranks=ranks, special_tokens={})
-        self._words: dict[str, bytes] = {}
         tokens = sorted(ranks.items(), key=lambda item: item[1])
         self._size = np.zeros(tokens[-1][1] + 1, np.int64)
         self._size[[rank for _, rank in tokens]] = [len(token) for token, _ in tokens]
@@ -44,24 +44,6 @@ class RankCodec:
     def _fresh(self, text: str) -> bytes:
         return np.array(self._encoding.encode_ordinary(text), "<u4").tobytes()
 
-    def _word(self, word: str) -> bytes:
-        ids = self._words.get(word)
-        if ids is None:
-            ids = self._fresh(" " + word)
-            if len(self._words) < REMEMBERED_WORDS and len(word) <= LONGEST_REMEMBERED:
-                self._words[word] = ids
-        return ids
-
-    def encode(self, text: str | None) -> bytes:
-        """Ids as little-endian unsigned 32-bit integers."""
-        if not text:
-            return b""
-        first, *rest = split_words(text)
-        try:
-            return self._fresh(first) + b"".join(map(self._words.__getitem__, rest))
-        except KeyError:
-            return self._fresh(first) + b"".join(map(self._word, rest))
-
     def decode(self, ids: bytes) -> bytes:
         """The joined bytes of the tokens; they need not be valid text."""
         rank = np.frombuffer(ids, "<u4")

@@ -22,9 +22,9 @@ import regex
 BYTE_LEVEL_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 WORD_END_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d|[\p{L}]+|[\p{N}]|[^\s\p{L}\p{N}]+"""
 
-#: Words remembered by one Python worker (about 150 bytes each), and the longest of them.
-REMEMBERED_WORDS = 500_000
-LONGEST_REMEMBERED = 64
+#: What one Python worker remembers: bytes of words with their ids, and parts of words.
+MEMORY_BYTES = 100_000_000
+REMEMBERED_PIECES, LONGEST_PIECE = 300_000, 64
 
 _SPACES = [chr(c) for c in range(sys.maxunicode + 1) if chr(c).isspace()]
 _SPACE_PAIRS = [c + " " for c in _SPACES]
@@ -52,38 +52,46 @@ def split_words(text: str) -> list[str]:
     return [first, *(part[1:] for part in rest)]
 
 
-class SubwordEncoder:
-    """Encodes texts to little-endian unsigned 32-bit ids, remembering words."""
+class WordMemory:
+    """Encodes texts word by word and remembers the ids of each word.
+
+    Subclasses give ``_fresh``, the ids of a text as little-endian unsigned 32-bit
+    integers. A full memory is emptied; frequent words are soon back.
+    """
+
+    def __init__(self):
+        self._words: dict[str, bytes] = {}
+        self._room = MEMORY_BYTES
+
+    def encode(self, text: str | None) -> bytes:
+        if not text:
+            return b""
+        first, *rest = split_words(text)
+        if self._room < 0:
+            self._words.clear()
+            self._room = MEMORY_BYTES
+        words = self._words
+        for word in set(rest).difference(words):
+            words[word] = ids = self._fresh(" " + word)
+            self._room -= 150 + len(word) + len(ids)
+        return self._fresh(first) + b"".join(map(words.__getitem__, rest))
+
+
+class SubwordEncoder(WordMemory):
+    """Encodes with a file of the ``tokenizers`` library."""
 
     def __init__(self, path: str):
         from tokenizers import Tokenizer
 
+        super().__init__()
         self._whole = Tokenizer.from_file(path)
         self._whole.encode_special_tokens = True
         self._model = self._whole.model
         # Files with word ends drop white space and case before they split.
         self._word_ends = self._model.end_of_word_suffix is not None
         self._split = regex.compile(WORD_END_PATTERN if self._word_ends else BYTE_LEVEL_PATTERN).findall
-        self._words: dict[str, bytes] = {}
         self._pieces: dict[str, bytes] = {}
 
-    def encode(self, text: str | None) -> bytes:
-        if not text:
-            return b""
-        first, *rest = split_words(text)
-        try:
-            return self._fresh(first) + b"".join(map(self._words.__getitem__, rest))
-        except KeyError:
-            return self._fresh(first) + b"".join(map(self._word, rest))
-
-    def _word(self, word: str) -> bytes:
-        ids = self._words.get(word)
-        if ids is None:
-            ids = self._fresh(" " + word)
-            if len(self._words) < REMEMBERED_WORDS and len(word) <= LONGEST_REMEMBERED:
-                self._words[word] = ids
-        return ids
-
     def _fresh(self, text: str) -> bytes:
         # Control characters, rare spaces and the one letter whose lower case
         # depends on its neighbours are left to the library.
@@ -98,7 +106,9 @@ class SubwordEncoder:
         if ids is None:
             letters = piece.encode().decode("latin-1").translate(_LETTERS)
             ids = np.array([token.id for token in self._model.tokenize(letters)], "<u4").tobytes()
-            if len(self._pieces) < REMEMBERED_WORDS and len(piece) <= LONGEST_REMEMBERED:
+            if len(piece) <= LONGEST_PIECE:
+                if len(self._pieces) >= REMEMBERED_PIECES:
+                    self._pieces.clear()
                 self._pieces[piece] = ids
         return ids
 
