@@ -24,12 +24,13 @@ import hashlib
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from orderlens.llm.suffixes import common_prefixes, suffix_array
-from orderlens.llm.workspace import table
+from orderlens.llm.workspace import table, written
 
 ANCHOR_BYTES = 24
 #: Positions hashed at a time, and the text of one suffix array.
@@ -179,6 +180,10 @@ def _compare_shard(length: int):
     def run(batches):
         rows, size, last = [], 0, None
         for batch in batches:
+            # Windows that are pieces by themselves have met their copies already.
+            alone = batch.filter(pc.is_null(batch["anchor"]))
+            yield pa.RecordBatch.from_arrays([alone["doc_id"], alone["start"], pa.array([[]] * len(alone), pa.list_(pa.int32()))], ["doc_id", "start", "runs"])
+            batch = batch.filter(pc.is_valid(batch["anchor"]))
             for piece, doc, start, anchor in zip(*(batch[c].to_pylist() for c in ("piece", "doc_id", "start", "anchor"))):
                 if size >= SHARD_BYTES and anchor != last:
                     yield solve(rows)
@@ -244,6 +249,8 @@ def remove_passages(documents: DataFrame, length: int = 100, widest_anchor: int
     repeated = (
         known.mapInArrow(_list_anchors(length, True), "anchor long").groupBy("anchor").agg(F.count("*").alias("places")).where("places > 1")
     )
+    # Read from a table, both sides of the join are shuffled for it, and Spark splits frequent anchors.
+    repeated = written(repeated, "repeated-anchors")
     candidates = (
         known.mapInArrow(_list_anchors(length, False), "anchor long, doc_id long, start int, end int")
         .join(repeated, "anchor")
@@ -257,14 +264,13 @@ def remove_passages(documents: DataFrame, length: int = 100, widest_anchor: int
         .agg(F.min(F.struct("doc_id", "start", "anchor")).alias("first"))
         .select("piece", "first.*")
     )
-    compared = (
-        pieces.where("anchor is not null")
-        .repartition("anchor")
+    firsts = (
+        pieces.repartition(F.coalesce("anchor", F.xxhash64("piece")))
         .sortWithinPartitions("anchor")
         .mapInArrow(_compare_shard(length), "doc_id long, start int, runs array<int>")
+        .groupBy("doc_id")
+        .agg(F.collect_list(F.struct("start", "runs")).alias("firsts"))
     )
-    alone = pieces.where("anchor is null").select("doc_id", "start", F.array().cast("array<int>").alias("runs"))
-    firsts = compared.unionByName(alone).groupBy("doc_id").agg(F.collect_list(F.struct("start", "runs")).alias("firsts"))
     schema = StructType.fromDDL("doc_id long, n_bytes long, n_removed long, n_spans long, rest string")
     for column in carry:
         schema = schema.add(column, documents.schema[column].dataType)
