@@ -13,11 +13,11 @@ The boundary is where one way gets cheaper, by the measured length of the lists.
 N-grams found again and again (licence texts, menus) come last in the order, so
 they seldom become keys.
 
-Nothing compares all pairs below a key. Its sets are first compared with the
-least one. Those found similar are one component; then only sets of different
-components below the same key are compared, which misses no link that matters.
-Before full sets are compared, a histogram of each gives an upper bound of what
-two sets share.
+The sets below a key are first compared with one of them, its centre. Those found
+similar are one component; then only sets of different components with the same
+centre are paired, which misses no link that matters, and only if their bitmaps
+allow enough in common. A histogram of each set gives a closer bound before full
+sets are compared.
 """
 
 from __future__ import annotations
@@ -36,6 +36,8 @@ from orderlens.llm.workspace import table, written
 #: N-grams that come last in the order: a bound of what every task is sent, 8 bytes each.
 MOST_COMMON = 100_000
 BUCKETS = 64
+#: Columns of a set's bitmap: bit i tells whether an n-gram hashes to i.
+BITS = [f"bits{i}" for i in range(8)]
 
 
 def shingles(text: bytes, n: int = 5) -> np.ndarray:
@@ -91,19 +93,28 @@ def _each_set(make, columns: dict[str, pa.DataType]):
     return run
 
 
-def _common_here(percent: int):
-    """Keys that one task sees more than once, with their counts."""
+def _describe(percent: int):
+    """A row for each document, and one for each n-gram that a task sees again and again."""
+    names = ["doc_id", "set_id", "n", "counts", *BITS, "key", "places"]
+    kinds = [pa.int64(), pa.int64(), pa.int64(), pa.binary(), *[pa.int64()] * len(BITS), pa.int64(), pa.int64()]
 
     def run(batches):
-        seen = []
+        seen = [np.empty(0, np.uint64)]
         for batch in batches:
-            for text in batch["text"]:
-                if text.is_valid:
-                    found = shingles(text.as_buffer())
-                    seen.append(found[: first_count(len(found), percent, 1)])
-        keys, counts = np.unique(np.concatenate(seen or [np.empty(0, np.uint64)]), return_counts=True)
-        more = counts > 1
-        yield pa.RecordBatch.from_arrays([pa.array(keys[more].view(np.int64)), pa.array(counts[more].astype(np.int64))], ["key", "places"])
+            rows = []
+            for doc, text in zip(batch["doc_id"].to_pylist(), batch["text"]):
+                found = shingles(text.as_buffer()) if text.is_valid else np.empty(0, np.uint64)
+                counts = np.minimum(np.bincount((found >> np.uint64(58)).astype(np.int64), minlength=BUCKETS), 65_535).astype(np.uint16)
+                bits = np.zeros(64 * len(BITS), np.uint8)
+                bits[(found >> np.uint64(40)).astype(np.int64) % len(bits)] = 1
+                rows.append((doc, _set_id(found) if len(found) and doc is not None else None, len(found), counts.tobytes(), *np.packbits(bits).view(np.int64).tolist(), None, None))
+                seen.append(found[: first_count(len(found), percent, 1)])
+            columns = zip(*rows) if rows else [[]] * len(names)
+            yield pa.RecordBatch.from_arrays([pa.array(c, k) for c, k in zip(columns, kinds)], names)
+        keys, places = np.unique(np.concatenate(seen), return_counts=True)
+        keys, places = keys[places > 1].view(np.int64), places[places > 1]
+        nothing = [pa.nulls(len(keys), k) for k in kinds[:-2]]
+        yield pa.RecordBatch.from_arrays([*nothing, pa.array(keys), pa.array(places.astype(np.int64))], names)
 
     return run
 
@@ -145,14 +156,6 @@ def _contents(batches):
         yield pa.RecordBatch.from_arrays([batch["set_id"].filter(keep), grams.filter(keep)], ["set_id", "grams"])
 
 
-def _unlinked(batches):
-    """Rows that link with nothing: those without words or without an id."""
-    for batch in batches:
-        sizes = [len(shingles(text.as_buffer())) if text.is_valid else 0 for text in batch["text"]]
-        keep = pa.array([not n or doc is None for n, doc in zip(sizes, batch["doc_id"].to_pylist())], pa.bool_())
-        yield pa.RecordBatch.from_arrays([batch["doc_id"].filter(keep), pa.array(sizes, pa.int64()).filter(keep)], ["doc_id", "n_shingles"])
-
-
 def _with_both(pairs: DataFrame, sets: DataFrame, column: str) -> DataFrame:
     for side in ("a", "b"):
         pairs = pairs.join(sets.select(F.col("set_id").alias(side), F.col(column).alias(f"{column}_{side}")), side)
@@ -184,19 +187,14 @@ def link_similar(documents: DataFrame, percent: int = 80) -> DataFrame:
     docs = documents.select(F.col("doc_id").cast("long").alias("doc_id"), "text")
     texts = docs.where("text is not null and doc_id is not null")
 
-    here = texts.mapInArrow(_common_here(percent), "key long, places long").groupBy("key").agg(F.sum("places").alias("places"))
-    here = written(here, "common-keys")
+    schema = f"doc_id long, set_id long, n long, counts binary, {', '.join(f'{b} long' for b in BITS)}, key long, places long"
+    described = written(docs.mapInArrow(_describe(percent), schema), "sets")
+    here = described.where("key is not null").groupBy("key").agg(F.sum("places").alias("places"))
     common = [r.key for r in here.where("places > 8").orderBy(F.desc("places"), "key").limit(MOST_COMMON).collect()]
     common = np.sort(np.array(common, np.int64).view(np.uint64))
-
-    def describe(doc, found):
-        counts = np.minimum(np.bincount((found >> np.uint64(58)).astype(np.int64), minlength=BUCKETS), 65_535).astype(np.uint16)
-        return [doc], [_set_id(found)], [len(found)], [counts.tobytes()]
-
-    kinds = {"doc_id": pa.int64(), "set_id": pa.int64(), "n": pa.int64(), "counts": pa.binary()}
-    members = written(texts.mapInArrow(_each_set(describe, kinds), "doc_id long, set_id long, n long, counts binary"), "sets")
-    sets = members.groupBy("set_id").agg(F.min("doc_id").alias("doc_id"), F.first("n").alias("n"), F.first("counts").alias("counts"))
-
+    described = described.where("key is null")
+    members = described.where("set_id is not null")
+    sets = members.groupBy("set_id").agg(F.min("doc_id").alias("doc_id"), *(F.first(c).alias(c) for c in ("n", "counts", *BITS)))
     boundary = light_boundary(here, members, percent)
 
     def post(_, found):
@@ -207,8 +205,12 @@ def link_similar(documents: DataFrame, percent: int = 80) -> DataFrame:
     repeated = postings.groupBy("key").agg(F.count("*").alias("places")).where("places > 1").select("key")
     # Copies of a document have the same postings; they merge while being shuffled.
     lists = written(postings.join(repeated, "key"), "postings").distinct()
-    least = lists.groupBy("key").agg(F.min("set_id").alias("least"), F.max("set_id").alias("most")).where("least != most")
-    lists = written(lists.join(least, "key").select("key", "set_id", "least"), "lists")
+    # The centre of a list is the set that shares most with others; near-copies of one text have that text.
+    lengths = lists.groupBy("key").agg(F.count("*").alias("length")).where("length > 1")
+    weights = lists.join(lengths, "key").groupBy("set_id").agg(F.sum("length").alias("weight"))
+    lists = written(lists.join(lengths.select("key"), "key").join(weights, "set_id"), "lists")
+    centres = lists.groupBy("key").agg(F.max(F.struct("weight", "set_id"))["set_id"].alias("centre"))
+    lists = written(lists.join(centres, "key").select("centre", "set_id").distinct(), "lists-by-centre")
 
     met = lists.select("set_id").distinct()
     contents = written(
@@ -219,23 +221,23 @@ def link_similar(documents: DataFrame, percent: int = 80) -> DataFrame:
         possible = _with_both(pairs, sets, "counts").mapInArrow(_bounded(percent), "a long, b long")
         return written(_with_both(possible, contents, "grams").mapInArrow(_similar(percent), "a long, b long"), "links")
 
-    links = verified(lists.where("set_id != least").select(F.col("set_id").alias("a"), F.col("least").alias("b")).distinct())
+    links = verified(lists.where("set_id != centre").select(F.col("set_id").alias("a"), F.col("centre").alias("b")).distinct())
     part = components(links)
-    placed = lists.select("key", "set_id").join(part.withColumnRenamed("node", "set_id"), "set_id", "left")
-    placed = placed.withColumn("component", F.coalesce("component", "set_id"))
-    mixed = placed.groupBy("key").agg(F.min("component").alias("main"), F.max("component").alias("other")).where("main != other").select("key", "main")
-    placed = placed.join(mixed, "key")
-    strays = placed.where("component != main").select("key", F.col("set_id").alias("a"), F.col("component").alias("of_a"))
-    others = placed.select("key", F.col("set_id").alias("b"), F.col("component").alias("of_b"), "main")
-    # Two strays meet twice; the pair with the larger component first counts.
-    across = strays.join(others, "key").where("of_a > of_b").select("a", "b").distinct()
+    placed = lists.join(part.withColumnRenamed("node", "set_id"), "set_id", "left").withColumn("component", F.coalesce("component", "set_id"))
+    mixed = placed.groupBy("centre").agg(F.min("component").alias("least"), F.max("component").alias("most")).where("least != most").select("centre")
+    placed = written(placed.join(mixed, "centre").join(sets.select("set_id", "n", *BITS), "set_id"), "placed")
+    strays, others = (placed.select("centre", *(F.col(c).alias(f"{c}_{side}") for c in ("set_id", "component", "n", *BITS))) for side in "ab")
+    # Each differing bit is at least one n-gram that only one of two sets has.
+    unlike = sum((F.bit_count(F.col(f"{b}_a").bitwiseXOR(F.col(f"{b}_b"))) for b in BITS), F.lit(0))
+    may_link = (F.col("component_a") > F.col("component_b")) & ((100 + percent) * unlike <= (100 - percent) * (F.col("n_a") + F.col("n_b")))
+    across = strays.join(others, (strays["centre"] == others["centre"]) & may_link).select(F.col("set_id_a").alias("a"), F.col("set_id_b").alias("b")).distinct()
     part = components(links.unionByName(verified(across)))
 
     grouped = members.select("doc_id", "set_id", "n").join(part.withColumnRenamed("node", "set_id"), "set_id", "left")
     grouped = grouped.withColumn("component", F.coalesce("component", "set_id"))
     first = grouped.groupBy("component").agg(F.min("doc_id").alias("component_id"))
     linked = grouped.join(first, "component").select("doc_id", F.col("n").alias("n_shingles"), "component_id")
-    alone = docs.mapInArrow(_unlinked, "doc_id long, n_shingles long").withColumn("component_id", F.col("doc_id"))
+    alone = described.where("set_id is null").select("doc_id", F.col("n").alias("n_shingles"), F.col("doc_id").alias("component_id"))
     return linked.unionByName(alone)
 
 
