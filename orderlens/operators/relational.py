@@ -22,7 +22,8 @@ def not_in(df: DataFrame, col: str, excluded: DataFrame, excluded_col: str) -> D
     vals = excluded.select(F.col(excluded_col).alias("_v"))
     has_null = vals.where(F.col("_v").isNull()).exists()
     has_any = vals.exists()
-    values = vals.where(F.col("_v").isNotNull())
+    # Distinct before the join: one account can hold a large share of the values.
+    values = vals.where(F.col("_v").isNotNull()).distinct()
     non_null = df.where(F.col(col).isNotNull()).join(values, F.col(col) == F.col("_v"), "left_anti")
     null_rows = df.where(F.col(col).isNull() & ~has_any)
     return non_null.unionByName(null_rows).where(~has_null)
@@ -85,4 +86,7 @@ def with_group_total(df: DataFrame, keys: Sequence[str], col: str, how: str = "s
     """
     fn = {"sum": F.sum, "max": F.max, "min": F.min, "count": F.count}[how]
     totals = df.groupBy(*keys).agg(fn(col).alias(out or f"{how}_{col}"))
-    return df.join(totals, list(keys), "left")
+    # NULL keys are a group of their own, as in a window.
+    group = [f"_group{i}" for i in range(len(keys))]
+    totals = totals.withColumnsRenamed(dict(zip(keys, group)))
+    return df.join(totals, [F.col(k).eqNullSafe(F.col(g)) for k, g in zip(keys, group)], "left").drop(*group)

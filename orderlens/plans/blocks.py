@@ -23,6 +23,7 @@ from orderlens.operators.relational import in_list, inline_values, set_except, s
 from orderlens.operators.sequence import first_per_key, sequence_number
 from orderlens.plans import defaults as D
 from orderlens.plans.ingest import table_columns_grouped
+from orderlens.plans.promotions import CASHBACK_PATTERNS
 from orderlens.sources.files import publish_monthly, publish_snapshot, refresh_keep_notes, scan_csv, shared_work_dir, write_csv
 from orderlens.sources.tables import Tables, read_table
 
@@ -124,7 +125,7 @@ def filter_in_list_job(spark: SparkSession, root: str) -> DataFrame:
     """Lines of a literal SKU list, and of the variants of one category (a relation)."""
     t = _t(spark, root)
     literal = in_list(t.line_items, "variant_id", list(range(200001, 200402)))
-    category = t.variants.where(F.col("category_id") == F.lit(1)).select("id")
+    category = t.variants.where(F.col("category_id") == F.lit(40)).select("id")
     return literal.unionByName(in_list(t.line_items, "variant_id", category, "id"))
 
 
@@ -135,7 +136,7 @@ def filter_like_job(spark: SparkSession, root: str) -> DataFrame:
     marked = t.order_headers.where(matches("delivery_remarks", [D.MARKER], ignore_case=True)).select(
         F.col("id").alias("ref"), F.lit("remark").alias("kind")
     )
-    ledger = t.wallet_transactions.where(matches("summary", ["2nd order cashback", "2nd Order Cashback"])).select(
+    ledger = t.wallet_transactions.where(matches("summary", CASHBACK_PATTERNS)).select(
         F.col("id").alias("ref"), F.lit("ledger").alias("kind")
     )
     return marked.unionByName(ledger)
@@ -197,9 +198,9 @@ def join_inner_job(spark: SparkSession, root: str) -> DataFrame:
 
 
 def join_left_filtered_job(spark: SparkSession, root: str) -> DataFrame:
-    """Every order with its cancellation rows, unmatched orders kept."""
+    """Every order with its cancellation rows, unmatched orders kept; copies of a row count once."""
     t = _t(spark, root)
-    cancels = t.order_status_logs.where(F.col("to_state") == codes.CANCELLED).select("order_id", F.col("reason").alias("cancel_reason"))
+    cancels = t.order_status_logs.where(F.col("to_state") == codes.CANCELLED).dropDuplicates(["id"]).select("order_id", F.col("reason").alias("cancel_reason"))
     return t.order_headers.select(F.col("id").alias("order_id"), "state").join(cancels, "order_id", "left")
 
 
@@ -209,9 +210,10 @@ def join_semi_job(spark: SparkSession, root: str) -> DataFrame:
 
 
 def join_anti_job(spark: SparkSession, root: str) -> DataFrame:
-    """Users who never placed an order."""
+    """Users who never placed an order; carts are no orders."""
     t = _t(spark, root)
-    return t.users.join(t.order_headers.select(F.col("user_id").alias("id")), "id", "left_anti")
+    placed = t.order_headers.where(F.col("state") >= codes.CONFIRMED)
+    return t.users.join(placed.select(F.col("user_id").alias("id")), "id", "left_anti")
 
 
 def join_not_in_job(spark: SparkSession, root: str) -> DataFrame:
@@ -242,7 +244,8 @@ def agg_max_per_key_job(spark: SparkSession, root: str) -> DataFrame:
     """Per buyer: name and greatest live phone, as independent maxima."""
     t = _t(spark, root)
     phones = t.phones.where(F.col("deleted_at").isNull()).groupBy("user_id").agg(F.max("number").alias("number"))
-    return t.users.select(F.col("id").alias("user_id"), "name").join(phones, "user_id")
+    buyers = t.order_headers.where(F.col("state") >= codes.CONFIRMED).select("user_id").distinct()
+    return t.users.select(F.col("id").alias("user_id"), "name").join(buyers, "user_id", "left_semi").join(phones, "user_id")
 
 
 def agg_sum_count_avg_job(spark: SparkSession, root: str) -> DataFrame:

@@ -187,7 +187,7 @@ def registered_not_ordered(
     users = _registered(t, period, sources).select(F.col("id").alias("user_id"))
     actors = t.order_status_logs.where(
         (F.col("to_state") == codes.CONFIRMED) & since(period.start).contains("state_changed_on")
-    ).select(F.col("modified_by_id").alias("user_id"))
+    ).select(F.col("modified_by_id").alias("user_id")).distinct()
     kept = users.join(actors, "user_id", "left_anti")
     return kept.join(t.phones.select("user_id", F.col("id").alias("phone_id"), "number"), "user_id").select(
         "user_id", "phone_id", "number"

@@ -142,12 +142,12 @@ def variant_bounce_rate(t: Tables, period: Period) -> DataFrame:
     orders = confirmations(t.order_status_logs, period).select("order_id")
     lines = t.line_items.select("order_id", "variant_id", "quantity").join(orders, "order_id")
     per_order = lines.groupBy("order_id", "variant_id").agg(F.sum("quantity").alias("qty"))
-    deficits = t.deficit_logs.groupBy("order_id", "variant_id").agg(F.sum("deficit_quantity").alias("deficit"))
+    deficits = t.deficit_logs.groupBy("order_id", "variant_id").agg(F.sum("deficit_quantity").alias("deficit"), F.count("*").alias("deficits"))
     joined = per_order.join(deficits, ["order_id", "variant_id"], "left")
     out = joined.groupBy("variant_id").agg(
         F.sum("qty").alias("ordered_qty"),
         F.count(F.lit(1)).alias("ordered_orders"),
-        F.count(F.col("deficit")).alias("bounced_orders"),
+        F.count("deficits").alias("bounced_orders"),
         F.coalesce(F.sum("deficit"), F.lit(0)).alias("deficit_qty"),
     )
     return out.select(
@@ -171,10 +171,10 @@ WITH o AS (
 ), l AS (
   SELECT li.order_id, li.variant_id, sum(li.quantity) AS qty FROM line_items li JOIN o ON o.order_id = li.order_id
   GROUP BY 1, 2
-), d AS (SELECT order_id, variant_id, sum(deficit_quantity) AS deficit FROM deficit_logs GROUP BY 1, 2)
+), d AS (SELECT order_id, variant_id, sum(deficit_quantity) AS deficit, count(*) AS deficits FROM deficit_logs GROUP BY 1, 2)
 SELECT l.variant_id, CAST(sum(l.qty) AS BIGINT) AS ordered_qty, count(*) AS ordered_orders,
-  count(d.deficit) AS bounced_orders, CAST(coalesce(sum(d.deficit), 0) AS BIGINT) AS deficit_qty,
-  count(d.deficit) / count(*) AS bounce_rate
+  count(d.deficits) AS bounced_orders, CAST(coalesce(sum(d.deficit), 0) AS BIGINT) AS deficit_qty,
+  count(d.deficits) / count(*) AS bounce_rate
 FROM l LEFT JOIN d ON d.order_id = l.order_id AND d.variant_id = l.variant_id GROUP BY l.variant_id
 """
 

@@ -75,7 +75,7 @@ def export_bounce_report(spark: SparkSession, root: str, path: str) -> str:
 def publish_abandoned_carts(spark: SparkSession, root: str, path: str) -> None:
     """This month's abandoned carts into the month's partition only."""
     carts = orders.abandoned_carts_daily_job(spark, root).withColumn("month", F.date_format(F.lit(orders.CART_CLOCK), "yyyy-MM"))
-    publish_monthly(carts, path, "month")
+    publish_monthly(carts, path, "month", month=f"{orders.CART_CLOCK:%Y-%m}")
 
 
 def publish_signup_funnel(spark: SparkSession, root: str, csv_path: str, target: str) -> None:

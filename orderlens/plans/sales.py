@@ -108,11 +108,10 @@ def product_list_sales(t: Tables, period: Period, lists: DataFrame, city: int =
     list gives one row. Local day and three-letter month name of the
     confirmation are added.
 
-    ``lists`` is the caller's literal lists, so its size is bounded by what
-    the caller wrote and it is broadcast after de-duplication.
+    ``lists`` may have any size; Spark broadcasts it if it measures small.
     """
     orders = confirmed_city_orders(t, period, city)
-    members = F.broadcast(lists.select("list_name", "variant_id").distinct())
+    members = lists.select("list_name", "variant_id").distinct()
     lines = t.line_items.join(orders, "order_id").join(members, "variant_id")
     cat = t.variants.select(F.col("id").alias("variant_id"), "sku", "name")
     rows = lines.join(cat, "variant_id", "left").withColumn("confirmed_on", to_local_time("confirmed_at"))

@@ -13,18 +13,12 @@ import math
 
 from pyspark.sql import SparkSession
 
-# Beyond this, per-partition overhead outweighs smaller partitions; AQE still
-# splits skewed ones.
-MAX_SHUFFLE_PARTITIONS = 500_000
-
 
 def recommended_conf(input_bytes: int, total_cores: int, target_partition_mb: int = 192) -> dict[str, str]:
     """Settings for a run reading ``input_bytes`` on ``total_cores`` cores."""
     by_size = math.ceil(input_bytes / (target_partition_mb * 1024 * 1024))
-    # A multiple of the core count so waves stay full, within the cap.
-    waves = max(1, math.ceil(by_size / total_cores))
-    cap_waves = max(1, MAX_SHUFFLE_PARTITIONS // total_cores)
-    partitions = min(waves, cap_waves) * total_cores
+    # A multiple of the core count so waves stay full.
+    partitions = max(1, math.ceil(by_size / total_cores)) * total_cores
     return {
         "spark.sql.adaptive.enabled": "true",
         "spark.sql.adaptive.coalescePartitions.enabled": "true",

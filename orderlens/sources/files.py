@@ -10,12 +10,28 @@ import uuid
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 
+#: The same on both sides, so that every value comes back as it was.
+CSV_FORMAT = {
+    "encoding": "UTF-8",
+    "escape": '"',
+    "timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS",
+    "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX",
+    "ignoreLeadingWhiteSpace": False,
+    "ignoreTrailingWhiteSpace": False,
+}
+
+
 def scan_csv(spark: SparkSession, path: str, schema: StructType | None = None) -> DataFrame:
-    """Read CSV with a header; infer types only when no schema is given."""
-    reader = spark.read.option("header", True).option("encoding", "UTF-8")
+    """Read CSV with a header; infer types only when no schema is given.
+
+    Texts may hold quotes, outer blanks and line breaks, as ``write_csv`` writes
+    them. An empty text comes back as NULL; Spark's reader can't tell them apart.
+    """
+    reader = spark.read.options(header=True, multiLine=True, **CSV_FORMAT)
     if schema is not None:
         return reader.schema(schema).option("mode", "FAILFAST").csv(path)
     return reader.option("inferSchema", True).csv(path)
@@ -26,10 +42,10 @@ def write_csv(df: DataFrame, path: str, single_file: bool = False) -> str:
 
     By default every task writes its own part file. ``single_file`` writes
     one part file, for bounded report outputs that are mailed or handed over
-    as one file; it funnels the rows through one writer task.
+    as one file; only the writing runs in one task, not the work before it.
     """
-    out = df.coalesce(1) if single_file else df
-    out.write.mode("overwrite").option("header", True).option("encoding", "UTF-8").csv(path)
+    out = df.repartition(1) if single_file else df
+    out.write.mode("overwrite").options(header=True, **CSV_FORMAT).csv(path)
     return path
 
 
@@ -48,9 +64,16 @@ def publish_snapshot(df: DataFrame, targets: Sequence[str], fmt: str = "parquet"
             written.write.mode("overwrite").format(fmt).save(target)
 
 
-def publish_monthly(df: DataFrame, path: str, month_col: str = "month", fmt: str = "parquet") -> None:
-    """Write month-to-date rows into their month's partition, replacing only
-    the months present in ``df``; other months stay."""
+def publish_monthly(df: DataFrame, path: str, month_col: str = "month", fmt: str = "parquet", month: str | None = None) -> None:
+    """Write month-to-date rows into their month's partition; other months stay.
+
+    With ``month`` given, exactly that month is replaced, also by no rows at
+    all. Without it the months present in ``df`` are.
+    """
+    if month is not None:
+        rows = df.where(F.col(month_col) == month).drop(month_col)
+        rows.write.mode("overwrite").format(fmt).save(f"{path}/{month_col}={month}")
+        return
     (
         df.write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
@@ -75,8 +98,8 @@ def hadoop_fs(spark: SparkSession, path: str):
     return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), p
 
 
-def list_versions(spark: SparkSession, base: str) -> list[int]:
-    """Complete versions under ``base`` (folders ``v=<n>`` holding ``_SUCCESS``)."""
+def list_versions(spark: SparkSession, base: str, complete: bool = True) -> list[int]:
+    """Versions under ``base``: folders ``v=<n>``, complete ones holding ``_SUCCESS``."""
     fs, root = hadoop_fs(spark, base)
     if not fs.exists(root):
         return []
@@ -85,7 +108,7 @@ def list_versions(spark: SparkSession, base: str) -> list[int]:
         name = status.getPath().getName()
         if name.startswith("v=") and name[2:].isdigit():
             done = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(status.getPath(), "_SUCCESS")
-            if fs.exists(done):
+            if not complete or fs.exists(done):
                 out.append(int(name[2:]))
     return sorted(out)
 
@@ -100,11 +123,10 @@ def write_version(df: DataFrame, base: str, fmt: str = "parquet") -> str:
 
     A snapshot is never overwritten in place, so a job may read the latest
     version while it writes the next one; readers take the newest complete
-    version.
+    version. A version that a failed run left incomplete keeps its number.
     """
-    spark = df.sparkSession
-    versions = list_versions(spark, base)
-    path = f"{base}/v={(versions[-1] + 1) if versions else 1}"
+    taken = list_versions(df.sparkSession, base, complete=False)
+    path = f"{base}/v={(taken[-1] + 1) if taken else 1}"
     df.write.mode("errorifexists").format(fmt).save(path)
     return path
 

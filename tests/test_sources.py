@@ -1,5 +1,8 @@
 """Loading, ingest, schema catalogue and publishing round trips."""
 
+import os
+from datetime import datetime
+
 import pytest
 from pyspark.sql import functions as F
 
@@ -96,7 +99,7 @@ def test_tables_bundle_prunes_columns(spark, sf001):
 
 
 def test_recommended_conf_scales_with_input():
-    from orderlens.session import MAX_SHUFFLE_PARTITIONS, recommended_conf
+    from orderlens.session import recommended_conf
 
     small = recommended_conf(50 * 1024**2, 8)
     mid = recommended_conf(10 * 1024**4, 8000)
@@ -104,4 +107,32 @@ def test_recommended_conf_scales_with_input():
     assert small["spark.sql.shuffle.partitions"] == "8"
     assert int(mid["spark.sql.shuffle.partitions"]) % 8000 == 0
     assert int(mid["spark.sql.shuffle.partitions"]) >= 10 * 1024**4 / (192 * 1024**2)
-    assert MAX_SHUFFLE_PARTITIONS - 8000 < int(big["spark.sql.shuffle.partitions"]) <= MAX_SHUFFLE_PARTITIONS
+    assert int(big["spark.sql.shuffle.partitions"]) >= 100 * 1024**4 / (192 * 1024**2)
+
+
+@pytest.mark.parametrize("single", [False, True])
+def test_csv_gives_every_value_back(spark, scratch, single):
+    rows = [
+        (1, '  outer blanks\t', datetime(2025, 6, 1, 10, 0, 0, 123456), 1.5), (2, 'a "quoted", b\\', None, None),
+        (3, "two\nlines", datetime(2025, 1, 1), 0.1), (4, "", datetime(2024, 2, 29, 23, 59, 59, 1), -2.0), (5, None, None, 3.0), (6, "देव", None, None),
+    ]
+    df = spark.createDataFrame(rows, "id long, note string, at timestamp_ntz, x double")
+    path = write_csv(df, f"{scratch}/csv", single_file=single)
+    assert sorted(map(tuple, scan_csv(spark, path, df.schema).collect())) == [tuple(v if v != "" else None for v in r) for r in rows]
+
+
+def test_empty_month_replaces_old_rows(spark, scratch):
+    path = f"{scratch}/months"
+    rows = spark.createDataFrame([("2025-05", 1), ("2025-06", 2)], "month string, id int")
+    for month in ("2025-05", "2025-06"):
+        publish_monthly(rows, path, month=month)
+    publish_monthly(rows.where("id > 5"), path, month="2025-06")
+    assert [(r.month, r.id) for r in spark.read.parquet(path).collect()] == [("2025-05", 1)]
+
+
+def test_version_after_half_written_one(spark, scratch):
+    rows, base = spark.range(3), f"{scratch}/versions"
+    write_version(rows, base)
+    os.makedirs(f"{base}/v=2")  # as a run that died leaves it
+    assert latest_version(spark, base).endswith("v=1")
+    assert write_version(rows, base).endswith("v=3") and latest_version(spark, base).endswith("v=3")

@@ -8,9 +8,10 @@ import pytest
 
 from orderlens.plans import defaults as D
 from orderlens.plans.orders import ORDER_REPORT_HOURLY_SQL
-from orderlens.sources.tables import Tables
+from orderlens.sources.tables import SchemaMismatch, Tables
 from orderlens.streaming import alerts, hourly, ingest, refresh
 from orderlens.streaming.sources import run_to_end
+from tests.builders import frame, ts
 from tests.oracle import assert_same, run_sql
 
 
@@ -59,6 +60,30 @@ def test_ingest_stream_restart(spark, sf001, log_parts, scratch):
     assert_same(got, run_sql(sf001, ingest.STATUS_LOG_STREAM_INGEST_SQL), "ingest stream")
 
 
+def test_ingest_keeps_late_rows_and_skips_repeated_files(spark, scratch):
+    """Rows made up for the test: one is 11 days late, one file comes twice."""
+    src, table, ckpt = f"{scratch}/src", f"{scratch}/table", f"{scratch}/ckpt"
+    row = lambda i, at: dict(id=i, order_id=1, to_state=3, state_changed_on=ts(at) if at else None)
+    files = [[row(1, "2025-06-20 10:00"), row(2, None)], [row(3, "2025-06-09 10:00"), row(3, "2025-06-09 10:00")], [row(1, "2025-06-20 10:00"), row(2, None)]]
+    for i, rows in enumerate(files):
+        frame(spark, "order_status_logs", rows).coalesce(1).write.parquet(f"{scratch}/made{i}")
+        part = next(f for f in os.listdir(f"{scratch}/made{i}") if f.startswith("part"))
+        os.makedirs(src, exist_ok=True)
+        os.link(f"{scratch}/made{i}/{part}", f"{src}/order_status_logs_{i}.parquet")
+        run_to_end(ingest.status_log_ingest_stream(spark, src, table, ckpt))
+    # A batch that is run again overwrites its own rows.
+    again = spark.read.schema(ingest.LOG).parquet(f"{src}/order_status_logs_1.parquet")
+    ingest.land_batch(again, 1, table)
+    assert sorted((r.id, str(r.local_date)) for r in ingest.read_landed_log(spark, table).collect()) == [(1, "2025-06-20"), (2, "None"), (3, "2025-06-09")]
+
+
+def test_ingest_rejects_file_without_a_column(spark, scratch):
+    frame(spark, "order_status_logs", [dict(id=1)]).drop("channel").coalesce(1).write.parquet(f"{scratch}/src/order_status_logs_0.parquet")
+    files = spark.read.schema(ingest.LOG).parquet(f"{scratch}/src/order_status_logs_0.parquet")
+    with pytest.raises(SchemaMismatch, match="channel"):
+        ingest.land_batch(files, 0, f"{scratch}/table")
+
+
 def test_hourly_stream_restart(spark, sf001, log_parts, scratch):
     src, work = os.path.join(scratch, "src"), os.path.join(scratch, "work")
     _feed(log_parts, src, 3)
