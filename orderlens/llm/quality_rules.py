@@ -125,9 +125,11 @@ def _grow(rows: list[dict], most: int, cuts: int) -> Rule | None:
             for mark in marks:
                 while at < len(ranked) and ranked[at][0] <= mark:
                     below, below_bad, at = below + 1, below_bad + ranked[at][1], at + 1
+                # Half-way to the next value: documents like those seen stay on their side.
+                limit = (mark + ranked[min(at, len(ranked) - 1)][0]) / 2
                 for above, n, b in ((True, len(rows) - below, bad - below_bad), (False, below, below_bad)):
                     if b and n and (gain := b * (math.log2(b / n) - before)) > best[0]:
-                        best = (gain, (name, above, float(mark)))
+                        best = (gain, (name, above, float(limit)))
         if best[1] is None:
             break
         conditions.append(best[1])
