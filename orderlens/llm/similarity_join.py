@@ -22,8 +22,6 @@ sets are compared.
 
 from __future__ import annotations
 
-from itertools import chain
-
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
@@ -77,18 +75,21 @@ def _keys(found: np.ndarray, common: np.ndarray, percent: int, boundary: int) ->
     return np.concatenate(out)
 
 
-def _each_set(make, columns: dict[str, pa.DataType]):
-    """Run ``make(doc_id, n-grams)`` for each row with words; it gives columns of equal length."""
+def _post(common: np.ndarray, percent: int, boundary: int):
+    """The keys of each different set that a task meets."""
 
     def run(batches):
+        met = set()
         for batch in batches:
-            rows = []
-            for doc, text in zip(batch["doc_id"].to_pylist(), batch["text"]):
-                if text.is_valid and len(found := shingles(text.as_buffer())):
-                    rows.append(make(doc, found))
-            for at in range(0, len(rows), 2000):
-                part = [np.concatenate(c) if isinstance(c[0], np.ndarray) else list(chain.from_iterable(c)) for c in zip(*rows[at : at + 2000])]
-                yield pa.RecordBatch.from_arrays([pa.array(c, k) for c, k in zip(part, columns.values())], list(columns))
+            keys, sets = [np.empty(0, np.int64)], [np.empty(0, np.int64)]
+            for text in batch["text"]:
+                found = shingles(text.as_buffer())
+                if not len(found) or (name := _set_id(found)) in met:
+                    continue
+                met.add(name)
+                keys.append(_keys(found, common, percent, boundary).view(np.int64))
+                sets.append(np.full(len(keys[-1]), name))
+            yield pa.RecordBatch.from_arrays([pa.array(np.concatenate(keys)), pa.array(np.concatenate(sets))], ["key", "set_id"])
 
     return run
 
@@ -197,14 +198,11 @@ def link_similar(documents: DataFrame, percent: int = 80) -> DataFrame:
     sets = members.groupBy("set_id").agg(F.min("doc_id").alias("doc_id"), *(F.first(c).alias(c) for c in ("n", "counts", *BITS)))
     boundary = light_boundary(here, members, percent)
 
-    def post(_, found):
-        keys = _keys(found, common, percent, boundary)
-        return keys.view(np.int64), np.full(len(keys), _set_id(found))
-
-    postings = texts.mapInArrow(_each_set(post, {"key": pa.int64(), "set_id": pa.int64()}), "key long, set_id long")
+    # Written once, as keys are counted first and then looked up; each time they would cost a pass over all texts.
+    postings = written(texts.mapInArrow(_post(common, percent, boundary), "key long, set_id long"), "postings")
     repeated = postings.groupBy("key").agg(F.count("*").alias("places")).where("places > 1").select("key")
     # Copies of a document have the same postings; they merge while being shuffled.
-    lists = written(postings.join(repeated, "key"), "postings").distinct()
+    lists = written(postings.join(repeated, "key"), "repeated-postings").distinct()
     # The centre of a list is the set that shares most with others; near-copies of one text have that text.
     lengths = lists.groupBy("key").agg(F.count("*").alias("length")).where("length > 1")
     weights = lists.join(lengths, "key").groupBy("set_id").agg(F.sum("length").alias("weight"))
