@@ -10,10 +10,12 @@ from __future__ import annotations
 import uuid
 from collections.abc import Sequence
 from contextlib import contextmanager
+from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from orderlens.functions.periods import month_to_date
 from orderlens.plans import alerts, customers, defaults as D, funnels, inventory, orders, sales
 from orderlens.sources.files import hadoop_fs, publish_monthly, publish_snapshot, write_csv
 from orderlens.sources.tables import Tables
@@ -42,9 +44,10 @@ def run_lock(spark: SparkSession, folder: str, name: str):
         fs.delete(lock, False)
 
 
-def publish_order_report_hourly(spark: SparkSession, root: str, targets: Sequence[str]) -> None:
-    """The hourly order report, every target overwritten in full."""
-    publish_snapshot(orders.order_report_hourly_job(spark, root), targets)
+def publish_order_report_hourly(spark: SparkSession, root: str, targets: Sequence[str], as_of: datetime = D.REPORT_CLOCK) -> None:
+    """The order report of the month to date at ``as_of`` (UTC), every target overwritten in full."""
+    report = orders.order_report(Tables.at(spark, root), month_to_date(as_of, closed="right"), D.HISTORY_START, as_of)
+    publish_snapshot(report, targets)
 
 
 def publish_order_report_four_months(spark: SparkSession, root: str, targets: Sequence[str]) -> None:
@@ -66,16 +69,19 @@ def publish_product_list_sales(spark: SparkSession, root: str, targets: Sequence
     publish_snapshot(sales.product_list_sales_hourly_job(spark, root), targets)
 
 
-def export_bounce_report(spark: SparkSession, root: str, path: str) -> str:
-    """The daily stock-out report as one UTF-8 CSV file with a header,
-    replacing the previous day's file."""
-    return write_csv(inventory.bounce_report_daily_job(spark, root), path, single_file=True)
+def export_bounce_report(spark: SparkSession, root: str, path: str, as_of: datetime = D.REPORT_CLOCK) -> str:
+    """The stock-outs of the month to date at ``as_of`` (UTC) as one UTF-8 CSV
+    file with a header, replacing the previous day's file."""
+    bounces = inventory.bounced_items(Tables.at(spark, root), month_to_date(as_of, closed="left"))
+    return write_csv(bounces, path, single_file=True)
 
 
-def publish_abandoned_carts(spark: SparkSession, root: str, path: str) -> None:
-    """This month's abandoned carts into the month's partition only."""
-    carts = orders.abandoned_carts_daily_job(spark, root).withColumn("month", F.date_format(F.lit(orders.CART_CLOCK), "yyyy-MM"))
-    publish_monthly(carts, path, "month", month=f"{orders.CART_CLOCK:%Y-%m}")
+def publish_abandoned_carts(spark: SparkSession, root: str, path: str, as_of: datetime = orders.CART_CLOCK) -> None:
+    """The abandoned carts of the UTC month of ``as_of`` into that month's
+    partition only, which is emptied if there are none."""
+    month = f"{as_of:%Y-%m}"
+    carts = orders.abandoned_carts(Tables.at(spark, root), as_of).withColumn("month", F.lit(month))
+    publish_monthly(carts, path, "month", month=month)
 
 
 def publish_signup_funnel(spark: SparkSession, root: str, csv_path: str, target: str) -> None:

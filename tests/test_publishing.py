@@ -1,6 +1,7 @@
 """Scheduled runs publish the way their consumers read them."""
 
 import os
+from datetime import datetime
 
 from orderlens.plans import publishing
 from orderlens.plans.alerts import new_order_alerts_job
@@ -38,6 +39,21 @@ def test_carts_replace_only_their_month(spark, sf001, scratch):
     assert months == {"2025-05", "2025-06"}
 
 
+def test_reports_follow_their_clock(spark, sf001, scratch):
+    path = f"{scratch}/carts"
+    # Made-up rows of earlier runs: April gets real carts, and 2019 has none.
+    spark.createDataFrame([(-1, "2025-04"), (-2, "2019-01"), (-3, "2025-03")], "order_id long, month string").write.partitionBy("month").parquet(path)
+    for as_of in (datetime(2025, 4, 30, 12), datetime(2019, 1, 20)):
+        publishing.publish_abandoned_carts(spark, sf001, path, as_of)
+    rows = spark.read.parquet(path).select("order_id", "month").collect()
+    assert {r.month for r in rows} == {"2025-04", "2025-03"}
+    assert {r.order_id for r in rows if r.order_id < 0} == {-3}
+    publishing.publish_order_report_hourly(spark, sf001, [f"{scratch}/april"], datetime(2025, 4, 30, 12))
+    publishing.publish_order_report_hourly(spark, sf001, [f"{scratch}/june"])
+    april, june = ({r.order_id for r in spark.read.parquet(f"{scratch}/{m}").select("order_id").collect()} for m in ("april", "june"))
+    assert april and june and april != june
+
+
 def test_alert_outbox_never_resends(spark, data_dir, scratch):
     root = os.path.join(data_dir, "sf0.1")
     first = publishing.append_new_order_alerts(spark, root, f"{scratch}/outbox")
