@@ -7,9 +7,9 @@ any size and passages may repeat in any share of them.
 1. *Anchors.* Among the short strings inside each ``length``-byte window, the one
    with the smallest hash is its anchor. Equal windows have equal anchors, and
    neighbouring windows mostly share theirs, so a text has few of them.
-2. Anchors that occur once need no further work. The *pieces* of text around the
-   others are cut out, and equal pieces are merged into their first occurrence
-   while they are being shuffled; all later ones are repeats as a whole.
+2. Anchors that occur once need no further work. Of the *pieces* of text around
+   the others, equal ones are merged into their first occurrence, by digests; all
+   later ones are repeats as a whole. Only the first ones are cut out and sent on.
 3. Pieces with the same anchor meet in one shard. Its suffix array (induced
    sorting) and the common prefixes of neighbouring suffixes give the windows
    that different pieces share; all but the first go.
@@ -21,6 +21,7 @@ windows are compared one by one instead, dealt out by their own content.
 from __future__ import annotations
 
 import hashlib
+from itertools import islice
 
 import numpy as np
 import pyarrow as pa
@@ -110,36 +111,42 @@ def _pieces(candidates: list[dict] | None, length: int):
             yield c["start"], c["end"], c["anchor"]
 
 
-def _cut_pieces(length: int):
-    def run(batches):
-        for batch in batches:
-            out: dict[str, list] = {"piece": [], "doc_id": [], "start": [], "anchor": []}
+def _digest(piece: bytes) -> bytes:
+    return hashlib.blake2b(piece, digest_size=16).digest()
 
-            def flush():
-                made = pa.RecordBatch.from_arrays(
-                    [pa.array(out["piece"], pa.binary()), pa.array(out["doc_id"], pa.int64()), pa.array(out["start"], pa.int32()), pa.array(out["anchor"], pa.int64())],
-                    list(out),
-                )
-                for column in out.values():
-                    column.clear()
-                return made
 
+def _digest_pieces(length: int):
+    def run(batches):
+        for batch in batches:
             for text, doc, found in zip(batch["text"], batch["doc_id"], batch["candidates"]):
                 if not found.is_valid:
                     continue
-                data, doc = text.as_buffer().to_pybytes(), doc.as_py()
-                for start, end, anchor in _pieces(found.as_py(), length):
-                    out["piece"].append(data[start:end])
-                    out["doc_id"].append(doc)
-                    out["start"].append(start)
-                    out["anchor"].append(anchor)
-                    if len(out["piece"]) == 20_000:
-                        yield flush()
-            yield flush()
+                data = text.as_buffer().to_pybytes()
+                pieces = _pieces(found.as_py(), length)
+                while some := list(islice(pieces, 20_000)):
+                    starts, ends, keys = zip(*some)
+                    digests = pa.array([_digest(data[a:b]) for a, b in zip(starts, ends)], pa.binary())
+                    places = [pa.array(starts, pa.int32()), pa.array(ends, pa.int32()), pa.array(keys, pa.int64())]
+                    yield pa.RecordBatch.from_arrays([digests, pa.array([doc.as_py()] * len(some), pa.int64()), *places], ["digest", "doc_id", "start", "end", "anchor"])
 
     return run
 
 
+def _cut_pieces(batches):
+    """The bytes of merged pieces; those without an anchor have met their copies and need none."""
+    for batch in batches:
+        for text, doc, found in zip(batch["text"], batch["doc_id"], batch["merged"]):
+            if not found.is_valid:
+                continue
+            data, places = text.as_buffer().to_pybytes() if text.is_valid else b"", iter(found.as_py())
+            while some := list(islice(places, 20_000)):
+                cut = [(data[x["start"] : x["end"]], x) for x in some]
+                # Rows may share an id but not the text; a piece belongs to the one it came from.
+                cut = [(piece if x["anchor"] is not None else b"", x) for piece, x in cut if _digest(piece) == x["digest"]]
+                columns = [pa.array([x[c] for _, x in cut], kind) for c, kind in (("start", pa.int32()), ("anchor", pa.int64()))]
+                yield pa.RecordBatch.from_arrays([pa.array([p for p, _ in cut], pa.binary()), pa.array([doc.as_py()] * len(cut), pa.int64()), *columns], ["piece", "doc_id", "start", "anchor"])
+
+
 def _shared_windows(pieces: list[bytes], docs: np.ndarray, starts: np.ndarray, length: int) -> list[list[int]]:
     """For each piece, the runs [from, to) of bytes in windows that an earlier piece has too."""
     text = np.frombuffer(b"".join(pieces), np.uint8)
@@ -188,6 +195,8 @@ def _compare_shard(length: int):
                 if size >= SHARD_BYTES and anchor != last:
                     yield solve(rows)
                     rows, size = [], 0
+                if rows and rows[-1] == (piece, doc, start, anchor):
+                    continue  # from a repeated row
                 rows.append((piece, doc, start, anchor))
                 size, last = size + len(piece), anchor
         if rows:
@@ -258,15 +267,19 @@ def remove_passages(documents: DataFrame, length: int = 100, widest_anchor: int
         .agg(F.collect_set(F.struct("start", "end", "anchor", (F.col("places") > widest_anchor).alias("wide"))).cast(CANDIDATES).alias("candidates"))
     )
     marked = docs.join(candidates, "doc_id", "left")
-    pieces = (
-        marked.select("doc_id", "text", "candidates").mapInArrow(_cut_pieces(length), "piece binary, doc_id long, start int, anchor long")
-        .groupBy("piece")
-        .agg(F.min(F.struct("doc_id", "start", "anchor")).alias("first"))
-        .select("piece", "first.*")
+    # All columns go along, also unused ones: so the texts are shuffled once for the three joins.
+    merged = (
+        marked.mapInArrow(_digest_pieces(length), "digest binary, doc_id long, start int, end int, anchor long")
+        .groupBy("digest")
+        .agg(F.min(F.struct("doc_id", "start", "end", "anchor")).alias("first"))
+        .groupBy("first.doc_id")
+        .agg(F.collect_list(F.struct("first.start", "first.end", "first.anchor", "digest")).alias("merged"))
     )
     firsts = (
-        pieces.repartition(F.coalesce("anchor", F.xxhash64("piece")))
-        .sortWithinPartitions("anchor")
+        docs.join(merged, "doc_id", "left")
+        .mapInArrow(_cut_pieces, "piece binary, doc_id long, start int, anchor long")
+        .repartition(F.coalesce("anchor", F.xxhash64("doc_id", "start")))
+        .sortWithinPartitions("anchor", "doc_id", "start", "piece")
         .mapInArrow(_compare_shard(length), "doc_id long, start int, runs array<int>")
         .groupBy("doc_id")
         .agg(F.collect_list(F.struct("start", "runs")).alias("firsts"))
