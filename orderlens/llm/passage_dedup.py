@@ -102,13 +102,22 @@ def _list_anchors(length: int, keys_only: bool):
     return run
 
 
-def _pieces(candidates: list[dict] | None, length: int):
+def _rows_of(column, *names: str):
+    """For each list of records in a column, tuples of the fields named; none for a null."""
+    records, at = column.flatten(), 0
+    fields = [records.field(name).to_pylist() for name in names]
+    for size in pc.fill_null(pc.list_value_length(column), 0).to_pylist():
+        yield zip(*(field[at : at + size] for field in fields))
+        at += size
+
+
+def _pieces(candidates, length: int):
     """Start, end and anchor of each piece to compare; no anchor: a window that is a piece by itself."""
-    for c in candidates or ():
-        if c["wide"]:
-            yield from ((p, p + length, None) for p in range(c["start"], c["end"] - length + 1))
+    for start, end, anchor, wide in candidates:
+        if wide:
+            yield from ((p, p + length, None) for p in range(start, end - length + 1))
         else:
-            yield c["start"], c["end"], c["anchor"]
+            yield start, end, anchor
 
 
 def _digest(piece: bytes) -> bytes:
@@ -118,11 +127,8 @@ def _digest(piece: bytes) -> bytes:
 def _digest_pieces(length: int):
     def run(batches):
         for batch in batches:
-            for text, doc, found in zip(batch["text"], batch["doc_id"], batch["candidates"]):
-                if not found.is_valid:
-                    continue
-                data = text.as_buffer().to_pybytes()
-                pieces = _pieces(found.as_py(), length)
+            for text, doc, found in zip(_bytes_of(batch["text"]), batch["doc_id"], _rows_of(batch["candidates"], "start", "end", "anchor", "wide")):
+                data, pieces = text.tobytes(), _pieces(found, length)
                 while some := list(islice(pieces, 20_000)):
                     starts, ends, keys = zip(*some)
                     digests = pa.array([_digest(data[a:b]) for a, b in zip(starts, ends)], pa.binary())
@@ -135,16 +141,14 @@ def _digest_pieces(length: int):
 def _cut_pieces(batches):
     """The bytes of merged pieces; those without an anchor have met their copies and need none."""
     for batch in batches:
-        for text, doc, found in zip(batch["text"], batch["doc_id"], batch["merged"]):
-            if not found.is_valid:
-                continue
-            data, places = text.as_buffer().to_pybytes() if text.is_valid else b"", iter(found.as_py())
+        for text, doc, places in zip(_bytes_of(batch["text"]), batch["doc_id"], _rows_of(batch["merged"], "start", "end", "anchor", "digest")):
+            data = text.tobytes()
             while some := list(islice(places, 20_000)):
-                cut = [(data[x["start"] : x["end"]], x) for x in some]
                 # Rows may share an id but not the text; a piece belongs to the one it came from.
-                cut = [(piece if x["anchor"] is not None else b"", x) for piece, x in cut if _digest(piece) == x["digest"]]
-                columns = [pa.array([x[c] for _, x in cut], kind) for c, kind in (("start", pa.int32()), ("anchor", pa.int64()))]
-                yield pa.RecordBatch.from_arrays([pa.array([p for p, _ in cut], pa.binary()), pa.array([doc.as_py()] * len(cut), pa.int64()), *columns], ["piece", "doc_id", "start", "anchor"])
+                some = [(start, end, anchor) for start, end, anchor, digest in some if _digest(data[start:end]) == digest]
+                pieces = pa.array([b"" if anchor is None else data[start:end] for start, end, anchor in some], pa.binary())
+                starts, keys = pa.array([x[0] for x in some], pa.int32()), pa.array([x[2] for x in some], pa.int64())
+                yield pa.RecordBatch.from_arrays([pieces, pa.array([doc.as_py()] * len(some), pa.int64()), starts, keys], ["piece", "doc_id", "start", "anchor"])
 
 
 def _shared_windows(pieces: list[bytes], docs: np.ndarray, starts: np.ndarray, length: int) -> list[list[int]]:
@@ -157,10 +161,12 @@ def _shared_windows(pieces: list[bytes], docs: np.ndarray, starts: np.ndarray, l
     owner = np.repeat(np.arange(len(pieces)), sizes)[order]
     at = order - offsets[owner]
     whole = at + length <= sizes[owner]
+    whole &= np.bincount(group[whole], minlength=group[-1] + 1)[group] > 1
     group, owner, at = group[whole], owner[whole], at[whole]
     rank = np.lexsort((starts[owner] + at, docs[owner], group))
     group, owner, at = group[rank], owner[rank], at[rank]
-    later = np.concatenate([[False], group[1:] == group[:-1]])
+    later = np.zeros(len(group), bool)
+    later[1:] = group[1:] == group[:-1]
     owner, at = owner[later], at[later]
     rank = np.lexsort((at, owner))
     owner, at = owner[rank], at[rank]
@@ -207,26 +213,21 @@ def _compare_shard(length: int):
 
 def _removed(candidates, firsts, n: int, length: int) -> np.ndarray:
     """Mask of the bytes to remove from a text of ``n`` bytes."""
-    if not candidates:
-        return np.zeros(n, bool)
-    change = np.zeros(n + 1, np.int32)
-    known = {x["start"]: x["runs"] for x in firsts or ()}
+    known, edges = dict(firsts), []
     for start, end, _ in _pieces(candidates, length):
-        runs = known.get(start)
-        if runs is None:
-            runs = (0, end - start)
-        for a, b in zip(runs[::2], runs[1::2]):
-            change[start + a] += 1
-            change[start + b] -= 1
-    return np.cumsum(change[:-1]) > 0
+        edges += [start + x for x in known.get(start, (0, end - start))]
+    # Another text with the same id may be longer.
+    edges = np.minimum(np.array(edges, np.int64), n)
+    return np.cumsum(np.bincount(edges[::2], minlength=n + 1) - np.bincount(edges[1::2], minlength=n + 1))[:n] > 0
 
 
 def _apply(length: int, digests: bool, carry: list[str]):
     def run(batches):
         for batch in batches:
             rest, counts = [], []
-            for data, candidates, firsts in zip(_bytes_of(batch["text"]), batch["candidates"], batch["firsts"]):
-                gone = _removed(candidates.as_py(), firsts.as_py(), len(data), length)
+            found = _rows_of(batch["candidates"], "start", "end", "anchor", "wide"), _rows_of(batch["firsts"], "start", "runs")
+            for data, candidates, firsts in zip(_bytes_of(batch["text"]), *found):
+                gone = _removed(candidates, firsts, len(data), length)
                 rest.append(data[~gone].tobytes())
                 counts.append((len(data), int(gone.sum()), int(np.count_nonzero(np.diff(np.concatenate([[0], gone.view(np.int8)])) == 1))))
             sizes = [pa.array([c[k] for c in counts], pa.int64()) for k in range(3)]

@@ -107,17 +107,17 @@ def _order_names(names: np.ndarray, depth: int) -> np.ndarray:
 
     Each pass ranks twice as many places, from the ranks of two halves.
     """
-    rank, width = names, 1
+    rank, width, order = names, 1, np.argsort(names)
     while True:
-        order = np.argsort(rank, kind="stable")
         top = int(rank[order[-1]]) + 1
         if width >= depth or top == len(rank):
             return order
         after = np.zeros(len(rank), np.int64)
         after[: max(0, len(rank) - width)] = rank[width:] + 1
         pair = rank * (top + 1) + after
-        order = np.argsort(pair, kind="stable")
-        step = np.concatenate([[0], np.cumsum(pair[order][1:] != pair[order][:-1])])
+        order = np.argsort(pair)
+        pair = pair[order]
+        step = np.concatenate([[0], np.cumsum(pair[1:] != pair[:-1])])
         rank = np.empty(len(pair), np.int64)
         rank[order] = step
         width *= 2
@@ -154,12 +154,15 @@ def common_prefixes(text: np.ndarray, order: np.ndarray, depth: int) -> np.ndarr
     wide = np.ascontiguousarray(words[: n + 1]).view("<u8").ravel()
     live = np.flatnonzero(before >= 0)
     far = before[live]
+    left = n - np.maximum(live, far)
+    shared[live] = np.minimum(left, depth)
     for done in range(0, depth, 8):
-        inside = (np.maximum(live, far) + done) < n
-        live, far = live[inside], far[inside]
+        inside = left > done
+        live, far, left = live[inside], far[inside], left[inside]
         unlike = wide[live + done] ^ wide[far + done]
-        lowest = unlike & (~unlike + np.uint64(1))
-        equal = np.where(unlike == 0, 8, np.log2(np.maximum(lowest, 1).astype(np.float64)).astype(np.int64) // 8)
-        shared[live] = np.minimum(done + equal, n - np.maximum(live, far))
-        live, far = live[unlike == 0], far[unlike == 0]
-    return np.minimum(shared, depth)
+        ends = unlike != 0
+        lowest = unlike[ends] & (~unlike[ends] + np.uint64(1))
+        equal = np.log2(lowest.astype(np.float64)).astype(np.int64) // 8
+        shared[live[ends]] = np.minimum(np.minimum(done + equal, left[ends]), depth)
+        live, far, left = live[~ends], far[~ends], left[~ends]
+    return shared

@@ -48,3 +48,9 @@ def test_odd_rows(spark, documents):
     got = sorted((r.doc_id or 0, r.n_removed, r.rest) for r in remove_passages(made).collect() if r.rest is not None)
     assert got == [(0, 0, copy), (1, 0, copy), (1, 0, copy)]
     assert remove_passages(made.limit(0)).count() == 0
+
+
+def test_texts_that_share_an_id(spark, documents):
+    long, short = rows()[20][1], "a short text that is longer than a window, with words of its own: " + "".join(map(chr, range(65, 123)))
+    made = documents([(1, long * 2), (1, short), (2, long), (3, short)])
+    assert sorted(r.doc_id for r in remove_passages(made).collect()) == [1, 1, 2, 3]
