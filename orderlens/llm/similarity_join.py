@@ -210,13 +210,12 @@ def link_similar(documents: DataFrame, percent: int = 80) -> DataFrame:
     centres = lists.groupBy("key").agg(F.max(F.struct("weight", "set_id"))["set_id"].alias("centre"))
     lists = written(lists.join(centres, "key").select("centre", "set_id").distinct(), "lists-by-centre")
 
-    met = lists.select("set_id").distinct()
-    contents = written(
-        sets.join(met, "set_id").select("doc_id", "set_id").join(texts, "doc_id").mapInArrow(_contents, "set_id long, grams binary"), "set-contents"
-    )
-
     def verified(pairs: DataFrame) -> DataFrame:
-        possible = _with_both(pairs, sets, "counts").mapInArrow(_bounded(percent), "a long, b long")
+        possible = written(_with_both(pairs, sets, "counts").mapInArrow(_bounded(percent), "a long, b long"), "possible-links")
+        used = possible.select(F.explode(F.array("a", "b")).alias("set_id")).distinct()
+        # Written, so that Spark knows the size: while few sets are left, the texts stay where they are.
+        used = written(sets.join(used, "set_id").select("doc_id", "set_id"), "sets-to-compare")
+        contents = written(used.join(texts, "doc_id").mapInArrow(_contents, "set_id long, grams binary"), "set-contents")
         return written(_with_both(possible, contents, "grams").mapInArrow(_similar(percent), "a long, b long"), "links")
 
     links = verified(lists.where("set_id != centre").select(F.col("set_id").alias("a"), F.col("centre").alias("b")).distinct())
