@@ -34,9 +34,9 @@ from orderlens.llm.suffixes import common_prefixes, suffix_array
 from orderlens.llm.workspace import table, written
 
 ANCHOR_BYTES = 24
-#: Positions hashed at a time, and the text of one suffix array.
+#: Positions hashed at a time, and the text of one suffix array (small enough for a processor's cache).
 SLAB = 1 << 21
-SHARD_BYTES = 1 << 21
+SHARD_BYTES = 1 << 18
 _A, _B = np.uint64(0x9E3779B97F4A7C15), np.uint64(0xFF51AFD7ED558CCD)
 
 CANDIDATES = "array<struct<start:int,end:int,anchor:long,wide:boolean>>"
