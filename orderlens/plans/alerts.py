@@ -27,7 +27,8 @@ def new_orders(t: Tables, as_of: datetime, minutes: int = 15, already_sent: Data
     fresh = logs.where(
         (F.col("from_state") == codes.CHECKOUT) & (F.col("to_state") == codes.CONFIRMED) & window.contains("state_changed_on")
     ).select("order_id").distinct()
-    cancelled = logs.where(F.col("to_state") == codes.CANCELLED).select("order_id")
+    # Only the new orders' cancellations are looked at, not all there ever were.
+    cancelled = logs.where(F.col("to_state") == codes.CANCELLED).select("order_id").join(fresh, "order_id", "left_semi")
     alerts = fresh.join(cancelled, "order_id", "left_anti")
     if already_sent is not None:
         alerts = alerts.join(already_sent.select("order_id"), "order_id", "left_anti")

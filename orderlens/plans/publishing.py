@@ -7,6 +7,7 @@ CSV file for hand-over, or an append-only alert outbox.
 
 from __future__ import annotations
 
+import math
 import uuid
 from collections.abc import Sequence
 from contextlib import contextmanager
@@ -15,7 +16,7 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from orderlens.functions.periods import month_to_date
+from orderlens.functions.periods import month_to_date, parse_ts
 from orderlens.plans import alerts, customers, defaults as D, funnels, inventory, orders, sales
 from orderlens.sources.files import hadoop_fs, publish_monthly, publish_snapshot, write_csv
 from orderlens.sources.tables import Tables
@@ -98,28 +99,40 @@ def export_acute_chronic_master(spark: SparkSession, root: str, path: str) -> st
 OUTBOX_SCHEMA = "store_id bigint, batch_no int, recipient string, message string, order_ids array<bigint>"
 
 
+#: How the folder of an alert run states its clock.
+RUN_CLOCK = "%Y%m%dT%H%M%S"
+
+
+def _last_alert_run(spark: SparkSession, outbox: str, as_of: datetime) -> datetime | None:
+    """The clock of the latest committed run up to ``as_of``."""
+    fs, _ = hadoop_fs(spark, outbox)
+    done = fs.globStatus(spark.sparkContext._jvm.org.apache.hadoop.fs.Path(f"{outbox}/run=*T*-*/_SUCCESS"))
+    names = [status.getPath().getParent().getName() for status in done or ()]
+    clocks = [datetime.strptime(name.removeprefix("run=").split("-")[0], RUN_CLOCK) for name in names]
+    return max((clock for clock in clocks if clock <= as_of), default=None)
+
+
 def append_new_order_alerts(spark: SparkSession, root: str, outbox: str, as_of=D.ALERT_CLOCK, minutes: int = 15) -> DataFrame:
-    """Append this run's alert messages to the outbox, so no order is alerted
-    twice across runs, however runs overlap or fail.
+    """Append this run's alert messages to the outbox; no order is alerted twice.
 
     Each outbox row carries the order ids its message covers, and a run's
-    rows are one write under their own ``run=<id>`` folder, committed as a
-    whole. The orders already sent are read back from the committed outbox,
-    so a run that failed before its commit leaves nothing behind and its
-    orders are picked up by the next run.
+    rows are one write under their own ``run=<clock>-<id>`` folder, committed as a
+    whole. Orders in the committed outbox are left out. The run looks back
+    ``minutes``, or to the clock of the last committed run if that is longer
+    ago, so it picks up the orders of runs that failed. Raises
+    ``RunInProgress`` while another run holds the outbox.
     """
-    t = Tables.at(spark, root)
-    fs, p = hadoop_fs(spark, outbox)
-    already = (
-        spark.read.schema(OUTBOX_SCHEMA).parquet(outbox).select(F.explode("order_ids").alias("order_id"))
-        if fs.exists(p)
-        else None
-    )
-    found = alerts.new_orders(t, as_of, minutes, already_sent=already)
-    messages = alerts.alert_outbox(
-        spark, found, t.stores, alerts.ALERT_ADMINS, alerts.ALERT_CONTACTS, alerts.ALERT_PREFIX, 2, alerts.ALERT_SIGNATURE,
-        with_orders=True,
-    )
-    run = uuid.uuid4().hex
-    messages.write.mode("errorifexists").parquet(f"{outbox}/run={run}")
+    t, as_of = Tables.at(spark, root), parse_ts(as_of)
+    with run_lock(spark, outbox, "new_order_alerts"):
+        last = _last_alert_run(spark, outbox, as_of)
+        if last is not None:
+            minutes = max(minutes, math.ceil((as_of - last).total_seconds() / 60))
+        already = spark.read.schema(OUTBOX_SCHEMA).parquet(outbox).select(F.explode("order_ids").alias("order_id"))
+        found = alerts.new_orders(t, as_of, minutes, already_sent=already)
+        messages = alerts.alert_outbox(
+            spark, found, t.stores, alerts.ALERT_ADMINS, alerts.ALERT_CONTACTS, alerts.ALERT_PREFIX, 2, alerts.ALERT_SIGNATURE,
+            with_orders=True,
+        )
+        run = f"{as_of:{RUN_CLOCK}}-{uuid.uuid4().hex}"
+        messages.write.mode("errorifexists").parquet(f"{outbox}/run={run}")
     return spark.read.parquet(f"{outbox}/run={run}").select("store_id", "batch_no", "recipient", "message")

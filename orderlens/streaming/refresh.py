@@ -61,9 +61,11 @@ def order_report_refresh_stream(
             .partitionBy("bucket", "batch_id")
             .parquet(log_path)
         )
-        touched = landed_batch.select("bucket").distinct()
-        # Only the touched buckets' partitions of the landed log are read.
-        logs = spark.read.parquet(log_path).join(F.broadcast(touched), "bucket", "left_semi").drop("bucket", "batch_id")
+        landed = spark.read.parquet(log_path)
+        touched = landed.where(F.col("batch_id") == batch_id).select("bucket").distinct()
+        # As literals, at most one for each bucket, they prune the partitions of the landed log.
+        numbers = [row.bucket for row in touched.collect()]
+        logs = landed.where(F.col("bucket").isin(numbers)).drop("bucket", "batch_id")
         part = order_report(t.with_tables(order_status_logs=logs), period, history_start, as_of)
         (
             part.withColumn("bucket", buyer_bucket(F.col("user_id"), buckets))

@@ -1,10 +1,15 @@
 """Scheduled runs publish the way their consumers read them."""
 
 import os
-from datetime import datetime
+from datetime import datetime, timedelta
 
+import pytest
+
+from orderlens.functions.periods import parse_ts
+from orderlens.plans import defaults as D
 from orderlens.plans import publishing
-from orderlens.plans.alerts import new_order_alerts_job
+from orderlens.plans.alerts import new_order_alerts_job, new_orders
+from orderlens.sources.tables import Tables
 
 
 def test_hourly_report_overwrites_every_target(spark, sf001, scratch):
@@ -62,6 +67,16 @@ def test_alert_outbox_never_resends(spark, data_dir, scratch):
     assert second.count() == 0
 
 
+def test_alerts_of_missed_runs_follow(spark, data_dir, scratch):
+    root, outbox, clock = os.path.join(data_dir, "sf0.1"), f"{scratch}/outbox", parse_ts(D.ALERT_CLOCK)
+    publishing.append_new_order_alerts(spark, root, outbox, clock - timedelta(minutes=60))
+    with publishing.run_lock(spark, outbox, "new_order_alerts"), pytest.raises(publishing.RunInProgress):
+        publishing.append_new_order_alerts(spark, root, outbox, clock - timedelta(minutes=30))
+    publishing.append_new_order_alerts(spark, root, outbox, clock)
+    sent = {x for row in spark.read.parquet(outbox).select("order_ids").collect() for x in row.order_ids}
+    assert sent == {row.order_id for row in new_orders(Tables.at(spark, root), clock, 75).collect()}
+
+
 def test_command_line_runs_a_report(spark, sf001, scratch):
     from orderlens.__main__ import main, reports
 
