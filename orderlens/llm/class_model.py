@@ -4,15 +4,17 @@ Each word belongs to a class. A text's probability is the product, over its
 tokens, of the probability of a token's class after the class before it, and of
 the word within its class.
 
-Classes come from exchange clustering: symbols move one by one to the class that
-most raises the likelihood of the training text, until few still move. A symbol is
-one of the most frequent words, or, for all others, the word's ending, so every
-token takes part. Only the table of neighbouring symbols, whose size is bounded,
-is clustered on one machine; it is counted over all training text, as are the
-words themselves.
+Every training word gets a class by its own neighbours. In each round, the classes
+before and after each word are counted over all training text, and the word moves to
+the class that makes them likeliest. Only a word that training has not seen is
+classed by its ending.
+
+The rounds start from exchange clustering of a small table: symbols, which are the
+most frequent words and groups of endings, move one by one to the class that most
+raises the likelihood, until few still move.
 
 Frequent words are looked up in a table of bounded size that every task has. The
-others are joined with the full word counts.
+others are joined with the full table of words.
 """
 
 from __future__ import annotations
@@ -22,6 +24,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -31,10 +34,12 @@ from orderlens.llm.workspace import table, written
 
 #: The token that ends each text; also what stands before the first word.
 END = np.uint64(0x454E44)
-#: Words that are symbols of their own, groups of endings, and classes.
+#: Symbols that the first classes are made from: words and groups of endings; and classes.
 OWN_SYMBOLS, ENDINGS, CLASSES = 600, 400, 48
-#: Words whose counts every task has, 16 bytes each.
-LOOKED_UP = 200_000
+#: Rounds in which all words choose their classes.
+ROUNDS = 2
+#: At most so many words' counts and classes are held by every task, 24 bytes each.
+LOOKED_UP = 1_000_000
 SMOOTHING = 0.1
 
 
@@ -145,71 +150,202 @@ def exchange(counts: np.ndarray, classes: int, passes: int = 6) -> np.ndarray:
     return of
 
 
+def _first_classes(own: np.ndarray, of: np.ndarray):
+    def run(batches):
+        for batch in batches:
+            symbols = _symbols(own, batch["word"].to_numpy().view(np.uint64), batch["ending"].to_numpy())
+            yield pa.RecordBatch.from_arrays([batch["word"], batch["n"], pa.array(of[symbols], pa.int32())], ["word", "n", "class"])
+
+    return run
+
+
+def _around(x: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """What comes before and after each token. Before the first word is the end of another text."""
+    return np.append(x[-1], x[:-1]), np.append(x[1:], x[0])
+
+
+def _look_up(frequent: np.ndarray, classes: np.ndarray, words: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Place of each word among the frequent ones and its class; both -1 for others."""
+    at, there = _find(frequent, words)
+    of = np.full(len(words), -1)
+    of[there] = classes[at[there]]
+    return np.where(there, at, -1), of
+
+
+def _count_classes(shared):
+    """How often each class comes before a word (codes from 0) and after it (from CLASSES).
+
+    A neighbour whose class is not at hand is named in ``other``; its class is still
+    to be added to the code.
+    """
+
+    def count(held):
+        place, words, *sides = (np.concatenate(c) for c in zip(*held))
+        for first, of, neighbours in ((0, *sides[:2]), (CLASSES, *sides[2:])):
+            both = (place >= 0) & (of >= 0)
+            pairs, n = np.unique(place[both] * CLASSES + of[both], return_counts=True)
+            single, of, neighbours = words[~both], of[~both], neighbours[~both]
+            word = np.concatenate([shared.value[0][pairs // CLASSES], single]).view(np.int64)
+            code = first + np.concatenate([pairs % CLASSES, np.maximum(of, 0)])
+            other = pa.array(np.concatenate([pairs, neighbours.view(np.int64)]), mask=np.concatenate([pairs >= 0, of >= 0]))
+            n = np.concatenate([n, np.ones(len(single), np.int64)])
+            yield pa.RecordBatch.from_arrays([pa.array(word), pa.array(code, pa.int32()), other, pa.array(n)], ["word", "code", "other", "n"])
+
+    def run(batches):
+        held, size = [], 0
+        for words, _ in _learned_from(batches):
+            place, of = _look_up(*shared.value, words)
+            (left, right), (before, after) = _around(of), _around(words)
+            held.append((place, words, left, before, right, after))
+            size += len(words)
+            if size > 2_000_000:
+                yield from count(held)
+                held, size = [], 0
+        if held:
+            yield from count(held)
+
+    return run
+
+
+def _near(documents: DataFrame, classes: DataFrame, shared) -> DataFrame:
+    """Each word with its class and the counts of the classes around it."""
+    seen = written(documents.mapInArrow(_count_classes(shared), "word long, code int, other long, n long"), "neighbours")
+    joined = seen.where("other is not null").join(classes.select(F.col("word").alias("other"), "class"), "other")
+    counts = seen.where("other is null").select("word", "code", "n").unionByName(joined.select("word", (F.col("code") + F.col("class")).alias("code"), "n"))
+    counts = counts.repartition("word").groupBy("word", "code").agg(F.sum("n").alias("n"))
+    return counts.groupBy("word").agg(F.collect_list(F.struct("code", "n")).alias("near")).join(classes.select("word", "class"), "word")
+
+
+def _flow(near: DataFrame) -> np.ndarray:
+    """How often each class (column) follows another."""
+    moves = near.select("class", F.inline("near")).where(F.col("code") < CLASSES).groupBy("code", "class").agg(F.sum("n").alias("n")).toArrow()
+    flow = np.zeros((CLASSES, CLASSES))
+    flow[moves["code"].to_numpy(), moves["class"].to_numpy()] = moves["n"].to_numpy()
+    return flow
+
+
+def _choose(flow: np.ndarray):
+    """The class of each word that makes the classes around it likeliest."""
+    weights = np.log(np.concatenate([flow, flow.T]) + SMOOTHING) - np.log(flow.sum(0) + SMOOTHING * CLASSES)
+
+    def run(batches):
+        for batch in batches:
+            near, sizes = batch["near"].flatten(), pc.list_value_length(batch["near"]).to_numpy()
+            counts = np.zeros((batch.num_rows, 2 * CLASSES))
+            counts[np.repeat(np.arange(batch.num_rows), sizes), near.field("code").to_numpy()] = near.field("n").to_numpy()
+            n, of = counts[:, :CLASSES].sum(1), (counts @ weights).argmax(1)
+            yield pa.RecordBatch.from_arrays([batch["word"], pa.array(n.astype(np.int64)), pa.array(of, pa.int32())], ["word", "n", "class"])
+
+    return run
+
+
 @dataclass
 class ClassModel:
-    own: np.ndarray  # words that are symbols, ascending
-    of: np.ndarray  # class of each symbol
+    endings: np.ndarray  # class of an unseen word, by its ending
     transition: np.ndarray  # log10 probability of a class (column) after another
     within: np.ndarray  # log10 of each class's tokens with smoothing
     frequent: np.ndarray  # words every task knows, ascending
+    classes: np.ndarray
     counts: np.ndarray
     total: int  # training tokens
     base: float  # log10 of all tokens with smoothing
 
 
 def train(documents: DataFrame) -> tuple[ClassModel, DataFrame]:
-    """The model, and the counts (word, ending, n) of all training words."""
+    """The model, and the table (word, n, class) of all training words."""
     words = documents.mapInArrow(_count_words, "word long, ending int, n long").groupBy("word").agg(F.min("ending").alias("ending"), F.sum("n").alias("n"))
     words = written(words, "word-counts")
-    top = words.orderBy(F.desc("n"), "word").limit(LOOKED_UP).select("word", "n").toPandas()
-    top_words, top_counts = top["word"].to_numpy(np.int64).view(np.uint64), top["n"].to_numpy(np.int64)
-    own = np.sort(top_words[:OWN_SYMBOLS])
+    # The least count that at most LOOKED_UP words reach.
+    sizes = words.groupBy("n").agg(F.count("*").alias("v")).toPandas().sort_values("n", ascending=False)
+    least = int(min(sizes["n"][sizes["v"].cumsum() <= LOOKED_UP], default=2**62))
+
+    def frequent(df: DataFrame, *columns: str) -> list[np.ndarray]:
+        """Columns of the frequent words, ascending by word."""
+        found = df.where(F.col("n") >= least).select("word", *columns).toArrow()
+        word = found["word"].to_numpy().view(np.uint64)
+        order = np.argsort(word)
+        return [word[order], *(found[c].to_numpy()[order] for c in columns)]
+
+    top, n = frequent(words, "n")
+    own = np.sort(top[np.argsort(-n, kind="stable")[:OWN_SYMBOLS]])
     size = ENDINGS + len(own)
     pairs = documents.mapInArrow(_count_neighbours(own), "pair long, n long").groupBy("pair").agg(F.sum("n").alias("n")).toPandas()
     counts = np.zeros(size * size)
     counts[pairs["pair"].to_numpy(np.int64)] = pairs["n"]
-    counts = counts.reshape(size, size)
-    of = exchange(counts, CLASSES)
-
-    member = np.eye(CLASSES)[of]
-    follows = member.T @ counts @ member + SMOOTHING
-    # Distinct words of each class: its own symbols, and the words behind its endings.
-    by_ending = words.groupBy("ending").agg(F.count("*").alias("v")).toPandas()
-    distinct = np.zeros(size)
-    distinct[by_ending["ending"].to_numpy(np.int64)] = by_ending["v"]
-    distinct[ENDINGS:] = 1
-    if len(own):
-        own_endings = words.where(F.col("word").isin(own.view(np.int64).tolist())).select("ending").toPandas()["ending"]
-        np.subtract.at(distinct, own_endings.to_numpy(np.int64), 1)
-    tokens = member.T @ counts.sum(0)
-    total = int(counts.sum())
-    order = np.argsort(top_words)
-    n_words = words.count()
+    of = exchange(counts.reshape(size, size), CLASSES)
+
+    classes = written(words.mapInArrow(_first_classes(own, of), "word long, n long, class int"), "classes")
+    for left in range(ROUNDS, -1, -1):
+        shared = documents.sparkSession.sparkContext.broadcast(tuple(frequent(classes, "class")))
+        near = _near(documents, classes, shared)
+        if left:
+            near = written(near, "near-classes")
+        flow = _flow(near)
+        if left:
+            classes = written(near.mapInArrow(_choose(flow), "word long, n long, class int"), "classes")
+
+    follows = flow + SMOOTHING
+    by_class = classes.groupBy("class").agg(F.count("*").alias("v")).toPandas()
+    distinct = np.zeros(CLASSES)
+    distinct[by_class["class"].to_numpy(np.int64)] = by_class["v"]
+    total = int(flow.sum())
     return ClassModel(
-        own, of, np.log10(follows / follows.sum(1, keepdims=True)), np.log10(tokens + SMOOTHING * (member.T @ distinct + 1)),
-        top_words[order], top_counts[order], total, float(np.log10(total + SMOOTHING * (n_words + 1))),
-    ), words
+        of[:ENDINGS], np.log10(follows / follows.sum(1, keepdims=True)), np.log10(flow.sum(0) + SMOOTHING * (distinct + 1)),
+        *frequent(classes, "class", "n"), total, float(np.log10(total + SMOOTHING * (distinct.sum() + 1))),
+    ), classes
+
+
+RARE = "array<struct<place: int, before: int, after: int, word: long, class: int>>"
 
 
 def _score(shared):
+    """Scores without what rare words add, and the rare words with the classes around them."""
+
     def run(batches):
         model: ClassModel = shared.value
         known = np.log10(model.counts + SMOOTHING)
         number = TaskContext.get().partitionId() << 33
         for batch in batches:
-            rows = []
+            rows, rare = [], [np.empty((5, 0), np.int64)]
             for doc, text in zip(batch["doc_id"].to_pylist(), batch["text"]):
                 words, endings = _tokens(text)
-                classes = model.of[_symbols(model.own, words, endings)]
-                at, there = _find(model.frequent, words)
-                counted = float(known[at[there]].sum()) if there.any() else 0.0
-                moves = model.transition[np.append(classes[-1], classes[:-1]), classes].sum()
-                score = counted + float(moves - model.within[classes].sum())
-                rows.append((number, doc, held_out(doc), len(words), int(there.sum()), counted - model.base * len(words), score, words[~there].view(np.int64)))
+                place, of = _look_up(model.frequent, model.classes, words)
+                before, after = _around(of)
+                there, both = of >= 0, (of >= 0) & (before >= 0)
+                counted = float(known[place[there]].sum())
+                score = counted + float(model.transition[before[both], of[both]].sum() - model.within[of[there]].sum())
+                rows.append((number, doc, held_out(doc), len(words), int(there.sum()), counted - model.base * len(words), score))
+                others = np.flatnonzero(~there)
+                rare.append(np.array([others, before[others], after[others], words[others].view(np.int64), model.endings[endings[others]]]))
                 number += 1
-            kinds = [pa.int64(), pa.int64(), pa.bool_(), pa.int64(), pa.int64(), pa.float64(), pa.float64(), pa.list_(pa.int64())]
+            kinds = [pa.int64(), pa.int64(), pa.bool_(), pa.int64(), pa.int64(), pa.float64(), pa.float64()]
             names = ["row", "doc_id", "held_out", "n_tokens", "n_known", "base_score", "score", "rare"]
-            yield pa.RecordBatch.from_arrays([pa.array(c, k) for c, k in zip(zip(*rows), kinds)] if rows else [pa.array([], k) for k in kinds], names)
+            parts = [pa.array(c, k) for c, k in zip(np.concatenate(rare, axis=1), [pa.int32()] * 3 + [pa.int64(), pa.int32()])]
+            offsets = pa.array(np.cumsum([r.shape[1] for r in rare]), pa.int32())
+            lists = pa.ListArray.from_arrays(offsets, pa.StructArray.from_arrays(parts, ["place", "before", "after", "word", "class"]))
+            yield pa.RecordBatch.from_arrays([*(pa.array(c, k) for c, k in zip(list(zip(*rows)) or [[]] * 7, kinds)), lists], names)
+
+    return run
+
+
+def _score_rare(shared):
+    """What the rare words of each text add: tokens seen in training, and both scores."""
+
+    def run(batches):
+        model: ClassModel = shared.value
+        for batch in batches:
+            if not batch.num_rows:
+                continue
+            rare, sizes = batch["rare"].flatten(), pc.list_value_length(batch["rare"]).to_numpy()
+            before, after, of, n = (rare.field(c).to_numpy() for c in ("before", "after", "class", "n"))
+            ends = np.cumsum(sizes)
+            # If the word before is rare too, it is the one before in the list.
+            last = np.append(0, of[:-1])
+            last[ends - sizes] = of[ends - 1]
+            moves = model.transition[np.where(before < 0, last, before), of] + np.where(after < 0, 0, model.transition[of, after]) - model.within[of]
+            counted = np.log10(n + SMOOTHING)
+            sums = [pa.array(np.add.reduceat(x, ends - sizes)) for x in ((n > 0).astype(np.int64), counted, counted + moves)]
+            yield pa.RecordBatch.from_arrays([batch["row"], *sums], ["row", "more", "base_part", "part"])
 
     return run
 
@@ -225,15 +361,18 @@ def score_documents(documents: DataFrame) -> DataFrame:
     docs = documents.select(F.col("doc_id").cast("long").alias("doc_id"), "text")
     model, words = train(docs)
     shared = docs.sparkSession.sparkContext.broadcast(model)
-    schema = "row long, doc_id long, held_out boolean, n_tokens long, n_known long, base_score double, score double, rare array<long>"
+    schema = f"row long, doc_id long, held_out boolean, n_tokens long, n_known long, base_score double, score double, rare {RARE}"
     scored = written(docs.mapInArrow(_score(shared), schema), "scores")
-    # Rare words: their counts come from the full table; unseen ones find none.
-    rare = scored.select("row", F.explode("rare").alias("word")).join(words, "word", "left")
-    rest = rare.groupBy("row").agg(F.count("n").alias("more"), F.sum(F.log10(F.coalesce("n", F.lit(0)) + SMOOTHING)).alias("part"))
-    part, more = F.coalesce("part", F.lit(0.0)), F.coalesce("more", F.lit(0))
+    # Rare words: counts and classes come from the full table; unseen ones find none and keep the class of their ending.
+    table_ = words.select("word", "n", F.col("class").alias("learned"))
+    rare = scored.select("row", F.inline("rare")).join(table_, "word", "left")
+    found = F.struct("place", "before", "after", F.coalesce("learned", "class").alias("class"), F.coalesce("n", F.lit(0)).alias("n"))
+    rest = rare.groupBy("row").agg(F.sort_array(F.collect_list(found)).alias("rare"))
+    rest = rest.mapInArrow(_score_rare(shared), "row long, more long, base_part double, part double")
+    added = lambda column, more: (F.col(column) + F.coalesce(more, F.lit(0))).alias(column)
     return scored.drop("rare").join(rest, "row", "left").select(
-        "doc_id", "held_out", "n_tokens", (F.col("n_known") + more).alias("n_known"), F.lit(model.total).cast("long").alias("train_tokens"),
-        (F.col("base_score") + part).alias("base_score"), (F.col("score") + part).alias("score"),
+        "doc_id", "held_out", "n_tokens", added("n_known", "more"), F.lit(model.total).cast("long").alias("train_tokens"),
+        added("base_score", "base_part"), added("score", "part"),
     )
 
 

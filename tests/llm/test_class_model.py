@@ -50,6 +50,16 @@ def test_exchange_finds_blocks():
     assert all(len(set(of[hidden == h])) == 1 for h in range(3)) and len(set(of)) == 3
 
 
+def test_rare_words_are_classed_by_their_neighbours(spark, documents, monkeypatch):
+    """Two made-up languages of 3,000 words each, all with the same ending."""
+    rng = random.Random(5)
+    made = [" ".join(f"{'ab'[i % 2]}{rng.randrange(3000)}xx" for _ in range(200)) for i in range(1000)]
+    for looked_up in (1_000_000, 3000):
+        monkeypatch.setattr(class_model, "LOOKED_UP", looked_up)
+        unseen = [r for r in score_documents(documents(list(enumerate(made)))).collect() if r.held_out]
+        assert sum(r.score - r.base_score for r in unseen) > 0.2 * sum(r.n_tokens for r in unseen)
+
+
 def test_odd_rows(spark, documents):
     made = documents([(1, "a b"), (1, "a b"), (None, "a")])
     got = score_documents(made).collect()
