@@ -47,8 +47,8 @@ def remove_repeats(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Tokenise the documents and place them in sequences of 4,096 tokens."""
-    return pack_documents(docs, tokenizer_file("word_bpe_49k.json"))
+    """Tokenise the documents and place them, with their token ids, in sequences of 4,096 tokens."""
+    return pack_documents(docs, tokenizer_file("word_bpe_49k.json"), keep_ids=True)
 
 
 STAGES = [

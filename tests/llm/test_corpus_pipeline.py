@@ -1,8 +1,10 @@
 """The stages on a small corpus made up for the test."""
 
 import random
+import zlib
 
 import corpus_pipeline
+from orderlens.llm.packing import sequences
 from orderlens.llm.workspace import DOCUMENT_COLUMNS
 
 
@@ -32,4 +34,7 @@ def test_stages(spark, documents, scratch):
     assert set(lines) - set(near) == {41, 42, 43}
     assert passage in repeats[50] and passage not in repeats[51] and set(repeats) == set(near)
     packed = corpus_pipeline.run(spark, scratch)
-    assert {r.doc_id for r in packed.collect()} == set(near)
+    rows = packed.collect()
+    assert {r.doc_id for r in rows} == set(near)
+    assert all(len(r.ids) == 4 * r.length and zlib.crc32(r.ids) == r.ids_crc32 for r in rows)
+    assert sum(len(r.ids) for r in sequences(packed).collect()) == 4 * sum(r.length for r in rows)
