@@ -58,9 +58,9 @@ def catalog_columns_grouped_job(spark: SparkSession, root: str) -> DataFrame:
 
 
 def write_csv_job(spark: SparkSession, root: str) -> DataFrame:
-    """Deficit rows written as one CSV file with a header, then read back."""
+    """Deficit rows written as CSV with a header, one file for each task, then read back."""
     deficits = _t(spark, root).deficit_logs
-    path = write_csv(deficits, shared_work_dir(spark, "csv") + "/deficits", single_file=True)
+    path = write_csv(deficits, shared_work_dir(spark, "csv") + "/deficits")
     return scan_csv(spark, path, deficits.schema)
 
 

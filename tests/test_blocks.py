@@ -63,3 +63,10 @@ def test_deficit_without_quantity_is_a_bounce(spark, extracts):
     )
     row = inventory.variant_bounce_rate_job(spark, root).first()
     assert (row.ordered_orders, row.bounced_orders, row.deficit_qty, row.bounce_rate) == (1, 1, 0, 1.0)
+
+
+def test_every_task_writes_its_own_csv_file(spark, sf001, scratch):
+    deficits = spark.read.parquet(f"{sf001}/deficit_logs.parquet")
+    deficits.repartition(4).write.parquet(f"{scratch}/deficit_logs.parquet")
+    back = blocks.write_csv_job(spark, scratch)
+    assert len(back.inputFiles()) > 1 and back.count() == deficits.count()
