@@ -136,5 +136,6 @@ def pack_documents(documents: DataFrame, tokenizer: str, end_id: int = 1, capaci
 
 
 def packed_documents(spark: SparkSession, root: str) -> DataFrame:
-    """All documents in sequences of 4,096 tokens."""
-    return pack_documents(table(spark, root, "documents"), tokenizer_file("word_bpe_49k.json"))
+    """All documents in sequences of 4,096 tokens, with checksums of the ids as packed."""
+    packed = pack_documents(table(spark, root, "documents"), tokenizer_file("word_bpe_49k.json"), keep_ids=True)
+    return packed.withColumn("ids_crc32", F.crc32("ids")).drop("ids")

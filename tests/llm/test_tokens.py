@@ -9,8 +9,10 @@ from collections import defaultdict
 import numpy as np
 import pytest
 import tiktoken
+from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
+from orderlens.llm import packing
 from orderlens.llm.chunked_bpe import codec, decode_documents, encode_documents
 from orderlens.llm.packing import Capacity, best_fit, pack_documents, sequences
 from orderlens.llm.subwords import BYTE_LEVEL_PATTERN, SubwordEncoder, tokenizer_file
@@ -83,6 +85,15 @@ def test_packed_documents(spark, documents):
     assert pack_documents(made.limit(0), path).count() == 0
 
 
+def test_checksums_are_of_the_packed_ids(spark, documents, scratch, monkeypatch):
+    documents([(1, "one two"), (2, None)]).write.parquet(f"{scratch}/documents.parquet")
+    whole = packing.packed_documents(spark, scratch)
+    assert "ids" not in whole.columns and {r.ids_crc32 for r in whole.where("doc_id = 2").collect()} == {zlib.crc32(np.array([1], "<u4").tobytes())}
+    pack = packing.pack
+    monkeypatch.setattr(packing, "pack", lambda *a: pack(*a).withColumn("ids", F.lit(b"changed")))
+    assert {r.ids_crc32 for r in packing.packed_documents(spark, scratch).collect()} == {zlib.crc32(b"changed")}
+
+
 def test_files_give_ids_back(spark, documents):
     path = tokenizer_file("byte_bpe_50k.json")
     library = Tokenizer.from_file(path)
