@@ -108,6 +108,11 @@ def _changes(*columns: np.ndarray) -> np.ndarray:
     return out
 
 
+def _distinct(values: np.ndarray) -> np.ndarray:
+    values = np.sort(values)
+    return values[_changes(values)] if len(values) else values
+
+
 def _by_segment(segment: np.ndarray):
     """Each segment in a sorted array, and the slice that holds it."""
     firsts = np.flatnonzero(_changes(segment)) if len(segment) else np.empty(0, int)
@@ -119,7 +124,7 @@ def _sketch(length: int, segments: int):
     def run(key, documents):
         block, out = _Block(documents, length), []
         for row in range(ROWS):
-            cells = np.unique(block.cells(row, segments))
+            cells = _distinct(block.cells(row, segments))
             for segment, part in _by_segment(cells >> np.uint64(CELL_BITS)):
                 inside = (cells[part] & np.uint64((1 << CELL_BITS) - 1)).astype("<u4")
                 out.append((row, segment, key[0].as_py(), _planes(np.diff(inside, prepend=np.uint32(0)))))
@@ -154,7 +159,7 @@ def _replies(rows: pa.Table, block: _Block, segments: int) -> dict[int, np.ndarr
     received = {(r["row"], r["segment"]): r["data"] for r in rows.to_pylist()}
     out = {}
     for row in range(ROWS):
-        sent = np.unique(block.cells(row, segments)) >> np.uint64(CELL_BITS)
+        sent = _distinct(block.cells(row, segments)) >> np.uint64(CELL_BITS)
         bits = [np.unpackbits(np.frombuffer(received[row, segment], np.uint8), count=part.stop - part.start) for segment, part in _by_segment(sent)]
         out[row] = np.concatenate([np.empty(0, np.uint8), *bits]).astype(bool)
     out[ROWS] = {segment: data for (row, segment), data in received.items() if row == ROWS}
