@@ -2,44 +2,35 @@
 
 ``row_number() OVER (PARTITION BY key ORDER BY ...)`` sends every row of a key
 to one task. A partner account or a system actor can own a third of all
-orders, so that task would hold a third of the data. ``sequence_number``
-gives the same numbers while splitting large keys into ranges of the ordering
-value:
+orders, so that task would hold a third of the data. ``sequence_number`` gives
+the same numbers from fixed ranges of the ordering value:
 
-1. per key, count rows and take approximate quantiles of the first ordering
-   column (one partial aggregate, combined map-side);
-2. rows of keys above ``split_above`` rows go to the range their ordering
-   value falls in; smaller keys stay whole;
-3. number rows within (key, range) with an ordinary window, which now spreads
-   a hot key over many tasks;
-4. add the number of rows in earlier ranges of the same key, from a table of
-   per-range counts that has at most ``pieces + 1`` rows per key.
+1. number the rows of each key and day (or block of ids) with an ordinary
+   window, which spreads a large key over many tasks;
+2. add the number of the key's rows in earlier ranges, a running sum over one
+   row for each key and range.
 
-Ranges are cut on the ordering value itself, so every row of one range sorts
-before every row of the next, and the numbers are exactly those of the plain
-window. Quantile accuracy only affects balance, never the result.
+Ranges don't depend on the data: no counting or sampling comes first, and every
+row of a range sorts before every row of the next.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import BooleanType, StringType
+from pyspark.sql.types import BooleanType, DataType, DateType, LongType, MapType, StringType, TimestampNTZType, TimestampType
 
 
-def _plain_keys(df: DataFrame, keys: Sequence[str]) -> tuple[DataFrame, list[str]]:
-    """Replace each key by two never-NULL columns (is-NULL flag, value with a
-    fill), so NULL keys group together under plain equality and joins keep
-    the partitioning of the window that follows."""
-    out, cols = df, []
-    for i, k in enumerate(keys):
-        dtype = df.schema[k].dataType
-        fill = F.lit("") if isinstance(dtype, StringType) else F.lit(False) if isinstance(dtype, BooleanType) else F.lit(0)
-        out = out.withColumn(f"_kn{i}", F.col(k).isNull()).withColumn(f"_kv{i}", F.coalesce(F.col(k), fill.cast(dtype)))
-        cols += [f"_kn{i}", f"_kv{i}"]
-    return out, cols
+def _never_null(name: str, value: Column, dtype: DataType) -> dict[str, Column]:
+    """Two columns for one: whether it is NULL, and its value with a fill.
+
+    So NULLs group together under plain equality, and a join keeps the
+    partitioning of the window before it.
+    """
+    empty = "1970-01-01" if isinstance(dtype, (DateType, TimestampType, TimestampNTZType)) else "" if isinstance(dtype, StringType) else "false" if isinstance(dtype, BooleanType) else "0"
+    return {f"_{name}_null": value.isNull(), f"_{name}": F.coalesce(value, F.lit(empty).cast(dtype))}
 
 
 def sequence_number(
@@ -49,53 +40,37 @@ def sequence_number(
     tie_breakers: Sequence[str] = (),
     out: str = "seq",
     nulls_last: bool = True,
-    split_above: int = 50_000,
-    pieces: int = 32,
+    width: int = 1_000_000,
 ) -> DataFrame:
     """Add ``out``: 1, 2, ... per ``keys`` by ``order_by`` ascending, then ``tie_breakers``.
 
-    NULL ``order_by`` values sort last (or first with ``nulls_last=False``).
-    NULL keys form one group, as in SQL window partitions. The result equals
-    ``row_number()`` over the same window when the ordering is total.
-
-    Only keys with more than ``split_above`` rows are split, so the extra
-    tables (quantiles and per-range offsets of hot keys) hold at most
-    ``rows / split_above`` keys and stay small enough for Spark to broadcast;
-    the one full shuffle is the window's.
+    ``order_by`` is a time, cut into days, or a number, cut into ranges of
+    ``width``. NULL ``order_by`` values sort last (or first with
+    ``nulls_last=False``). NULL keys form one group, as in SQL window partitions.
+    The result equals ``row_number()`` over the same window when the ordering is
+    total.
     """
-    df, pk = _plain_keys(df, list(keys))
-    fractions = [i / pieces for i in range(1, pieces)]
-    counts = df.groupBy(*pk).agg(F.count(F.lit(1)).alias("_n"))
-    hot = counts.where(F.col("_n") > split_above).select(*pk)
-    cuts = (
-        df.join(hot, pk, "left_semi")
-        .groupBy(*pk)
-        .agg(F.percentile_approx(F.col(order_by), fractions, 1000).alias("_cuts"))
-    )
-    null_range = pieces if nulls_last else -1
-    v = F.col(order_by)
-    range_id = (
-        F.when(F.col("_cuts").isNull(), F.lit(0))
-        .when(v.isNull(), F.lit(null_range))
-        .otherwise(F.size(F.filter(F.col("_cuts"), lambda c: c < v)))
-    )
-    joined = (
-        df.join(cuts, pk, "left")
-        .withColumn("_range", range_id)
-        .withColumn("_hot", F.col("_cuts").isNotNull())
-        .drop("_cuts")
-    )
-    order_col = v.asc_nulls_last() if nulls_last else v.asc_nulls_first()
-    w = Window.partitionBy(*pk, "_range").orderBy(order_col, *[F.col(t).asc_nulls_last() for t in tie_breakers])
-    # Shuffle on (key, range) explicitly: a partitioning on the key alone
-    # would also satisfy the window and keep a hot key in one task.
-    local = joined.repartition(*pk, "_range").withColumn("_local", F.row_number().over(w))
-    range_sizes = local.where(F.col("_hot")).groupBy(*pk, "_range").agg(F.max("_local").alias("_cnt"))
-    before = Window.partitionBy(*pk).orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = range_sizes.withColumn("_offset", F.coalesce(F.sum("_cnt").over(before), F.lit(0))).drop("_cnt")
-    result = local.join(offsets, [*pk, "_range"], "left")
-    seq = (F.col("_local") + F.coalesce(F.col("_offset"), F.lit(0))).cast("int")
-    return result.withColumn(out, seq).drop("_range", "_local", "_offset", "_hot", *pk)
+    value, dtype = F.col(order_by), df.schema[order_by].dataType
+    timed = isinstance(dtype, (DateType, TimestampType, TimestampNTZType))
+    groups: dict[str, Column] = {}
+    for i, key in enumerate(keys):
+        groups |= _never_null(f"key{i}", F.col(key), df.schema[key].dataType)
+    ranges = _never_null("range", F.to_date(value) if timed else F.floor(value / width).cast("long"), DateType() if timed else LongType())
+    # The remaining columns never decide, but with them in the order both uses of
+    # the numbered rows need the same columns, and Spark computes them once.
+    rest = [F.col(f"`{f.name}`") for f in df.schema if f.name not in (order_by, *tie_breakers) and not isinstance(f.dataType, MapType)]
+    order = [value.asc_nulls_last() if nulls_last else value.asc_nulls_first(), *[F.col(t).asc_nulls_last() for t in tie_breakers], *rest]
+    local = Window.partitionBy(*groups, *ranges).orderBy(*order)
+    # Shuffled on (key, range) explicitly: a partitioning on the key alone would
+    # satisfy the window too and keep a large key in one task.
+    numbered = df.withColumns(groups | ranges).repartition(*groups, *ranges).withColumn("_local", F.row_number().over(local))
+    first = F.col("_range_null") if nulls_last else ~F.col("_range_null")
+    earlier = Window.partitionBy(*groups).orderBy(first, "_range").rowsBetween(Window.unboundedPreceding, -1)
+    sizes = numbered.groupBy(*groups, *ranges).agg(F.max("_local").alias("_size"))
+    # Most keys lie in one range and need no row here, so Spark may broadcast the rest.
+    before = sizes.select(*groups, *ranges, F.sum("_size").over(earlier).alias("_before")).where("_before > 0")
+    result = numbered.join(before, [*groups, *ranges], "left")
+    return result.withColumn(out, (F.col("_local") + F.coalesce("_before", F.lit(0))).cast("int")).drop("_local", "_before", *groups, *ranges)
 
 
 def first_per_key(df: DataFrame, keys: Sequence[str], order_by: Sequence[str], cols: Sequence[str]) -> DataFrame:

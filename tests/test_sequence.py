@@ -23,7 +23,7 @@ def _rows(seed=7):
 
 def test_matches_plain_window(spark):
     df = spark.createDataFrame(_rows(), "id long, k long, t long")
-    got = sequence_number(df, ["k"], "t", ["id"], out="seq", split_above=100, pieces=8)
+    got = sequence_number(df, ["k"], "t", ["id"], out="seq", width=50)
     w = Window.partitionBy("k").orderBy(F.col("t").asc_nulls_last(), "id")
     expected = df.withColumn("seq", F.row_number().over(w))
     diff = got.select("id", "seq").exceptAll(expected.select("id", "seq"))
@@ -39,6 +39,22 @@ def test_nulls_first_and_unsplit(spark):
     assert got.select("id", "seq").exceptAll(expected.select("id", "seq")).count() == 0
 
 
+def test_days_and_one_scan(spark, scratch):
+    """Times are cut into days, and the input is read once."""
+    df = spark.createDataFrame(_rows(4), "id long, k long, t long").selectExpr("*", "timestamp_ntz '2025-01-01' + make_dt_interval(0, t) as at", "'x' as other")
+    df.write.parquet(f"{scratch}/rows")
+    read = spark.read.parquet(f"{scratch}/rows")
+    got = sequence_number(read.groupBy("id", "k", "at").agg(F.max("other").alias("other")), ["k"], "at", ["id"])
+    expected = df.withColumn("seq", F.row_number().over(Window.partitionBy("k").orderBy(F.col("at").asc_nulls_last(), "id")))
+    assert got.select("id", "seq").exceptAll(expected.select("id", "seq")).count() == 0
+    spark.conf.set("spark.sql.adaptive.enabled", "false")
+    try:
+        plan = got.select("*")._jdf.queryExecution().executedPlan().toString()
+    finally:
+        spark.conf.set("spark.sql.adaptive.enabled", "true")
+    assert plan.count("FileScan") == 1
+
+
 def test_first_per_key(spark):
     df = spark.createDataFrame(_rows(5), "id long, k long, t long")
     got = first_per_key(df, ["k"], ["t", "id"], ["id"])
@@ -53,7 +69,7 @@ def test_hot_key_spreads_over_tasks(spark):
     saved = spark.conf.get("spark.sql.adaptive.coalescePartitions.enabled")
     spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
     try:
-        got = sequence_number(df, ["k"], "t", ["id"], out="seq", split_above=100, pieces=8)
+        got = sequence_number(df, ["k"], "t", ["id"], out="seq", width=50)
         tasks = len({r.p for r in got.where("k = 1").select("seq", F.spark_partition_id().alias("p")).collect()})
         plain = df.withColumn("seq", F.row_number().over(Window.partitionBy("k").orderBy("t", "id")))
         plain_tasks = len({r.p for r in plain.where("k = 1").select("seq", F.spark_partition_id().alias("p")).collect()})
@@ -71,12 +87,11 @@ def test_hot_key_spreads_over_tasks(spark):
         min_size=1,
         max_size=300,
     ),
-    split=st.integers(1, 50),
-    pieces=st.integers(2, 9),
+    width=st.integers(1, 7),
 )
-def test_generated_ties_match_plain_window(spark, rows, split, pieces):
+def test_generated_ties_match_plain_window(spark, rows, width):
     df = spark.createDataFrame([(i, k, t) for i, (k, t) in enumerate(rows)], "id long, k long, t long")
-    got = sequence_number(df, ["k"], "t", ["id"], out="seq", split_above=split, pieces=pieces)
+    got = sequence_number(df, ["k"], "t", ["id"], out="seq", width=width)
     w = Window.partitionBy("k").orderBy(F.col("t").asc_nulls_last(), "id")
     expected = df.withColumn("seq", F.row_number().over(w))
     assert sorted((r.id, r.seq) for r in got.select("id", "seq").collect()) == sorted(
