@@ -5,7 +5,7 @@ from __future__ import annotations
 from collections.abc import Iterable, Mapping
 from datetime import datetime, timedelta
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from orderlens.functions import codes
@@ -179,9 +179,8 @@ FROM l LEFT JOIN d ON d.order_id = l.order_id AND d.variant_id = l.variant_id GR
 """
 
 # ---------------------------------------------------------------------------
-# Stock and store network. These read operational logs passed in the bundle:
-# warehouse_variants (stock per store and variant), store_managers,
-# sync_services and stock_sync_requests.
+# Stock and store network. Sync calls, stock payloads and store managers come
+# from other systems and are passed in the bundle.
 
 
 def warehouse_stock(t: Tables, warehouse_ids: Iterable[int]) -> DataFrame:
@@ -297,8 +296,7 @@ def store_staff(t: Tables) -> DataFrame:
     )
 
 # ---------------------------------------------------------------------------
-# Store assignment and invoices. These read the order_assignments, invoices
-# and invoice_items logs passed in the bundle.
+# Store assignment and invoices
 
 
 def assignment_outcome(t: Tables) -> DataFrame:
@@ -325,15 +323,16 @@ def assignment_outcome(t: Tables) -> DataFrame:
 def shipped_quantities(t: Tables, since_instant: datetime, keyed: bool = False) -> DataFrame:
     """Invoiced and shipped quantity per order and variant for invoices raised
     after ``since_instant``, grouped on both ids (never on joined text).
+
+    An invoice without a time counts by the time its items were recorded.
     ``keyed`` also requires the invoice item itself to be recorded after the
     instant, and adds a display key ``order-variant``."""
-    after_since = F.col("created_at") > ts_lit(since_instant)
-    invoices = t.invoices.where(after_since).select(F.col("id").alias("invoice_id"))
-    items = t.invoice_items.join(invoices, "invoice_id")
+    items = t.invoice_items.where(F.coalesce("invoiced_at", "created_at") > ts_lit(since_instant))
     if keyed:
-        items = items.where(after_since)
+        items = items.where(F.col("created_at") > ts_lit(since_instant))
     out = items.groupBy("order_id", "variant_id").agg(
-        F.sum("quantity").cast("bigint").alias("invoiced_qty"), F.sum("shipped_qty").cast("bigint").alias("shipped_qty")
+        F.coalesce(F.sum("quantity"), F.lit(0)).cast("bigint").alias("invoiced_qty"),
+        F.coalesce(F.sum("shipped_qty"), F.lit(0)).cast("bigint").alias("shipped_qty"),
     )
     if keyed:
         out = out.withColumn("order_item_key", F.concat_ws("-", F.col("order_id").cast("string"), F.col("variant_id").cast("string")))
@@ -341,14 +340,199 @@ def shipped_quantities(t: Tables, since_instant: datetime, keyed: bool = False)
 
 
 def invoice_extract(t: Tables, since_instant: datetime, level: str = "items") -> DataFrame:
-    """Recent invoice items (``level="items"``) or the order-to-invoice keys
-    of recent invoices (``level="keys"``), for finance reconciliation."""
+    """Recent invoice items (``level="items"``) or one row with the order and
+    invoice ids of each recent invoice (``level="keys"``), for finance reconciliation."""
+    recent = t.invoice_items.where(F.col("created_at") > ts_lit(since_instant))
     if level == "items":
-        return t.invoice_items.where(F.col("created_at") > ts_lit(since_instant))
+        return recent
     if level == "keys":
-        return t.invoices.where(F.col("created_at") > ts_lit(since_instant)).select(
-            "order_id",
-            F.col("id").alias("invoice_id"),
-            F.concat_ws("-", F.col("order_id").cast("string"), F.col("id").cast("string")).alias("invoice_key"),
-        )
+        key = F.concat_ws("-", F.col("order_id").cast("string"), F.col("invoice_id").cast("string"))
+        return recent.select("order_id", "invoice_id", key.alias("invoice_key")).distinct()
     raise ValueError(f"unknown level {level!r}")
+
+
+def shipment_reconciliation(t: Tables) -> DataFrame:
+    """Ordered, missing, invoiced and shipped quantity per variant of every
+    invoiced order, with an outcome that names shortages no stock-out explains.
+
+    A variant appears if the order has a line or an invoice item for it. The
+    three ledgers are appended and summed once, on order and variant, so rows
+    missing from any of them are kept and repeated rows add up.
+    """
+    qty = lambda c, name: F.coalesce(F.col(c), F.lit(0)).alias(name)
+    ledgers = (
+        t.line_items.select("order_id", "variant_id", qty("quantity", "ordered"), F.lit("line").alias("ledger"))
+        .unionByName(t.deficit_logs.select("order_id", "variant_id", qty("deficit_quantity", "deficit"), F.lit("deficit").alias("ledger")), allowMissingColumns=True)
+        .unionByName(
+            t.invoice_items.select("order_id", "variant_id", qty("quantity", "invoiced"), qty("shipped_qty", "shipped"), F.lit("invoice").alias("ledger")),
+            allowMissingColumns=True,
+        )
+    )
+    total = lambda c: F.coalesce(F.sum(c), F.lit(0)).cast("bigint").alias(f"{c}_qty")
+    has = lambda ledger: F.max(F.col("ledger") == ledger).alias(f"_{ledger}")
+    # Dealt by order, which serves both the sums and the look at the order's other variants.
+    sums = ledgers.repartition("order_id").groupBy("order_id", "variant_id").agg(
+        *map(total, ("ordered", "deficit", "invoiced", "shipped")), has("line"), has("invoice")
+    )
+    billed = sums.withColumn("_billed", F.max("_invoice").over(Window.partitionBy("order_id")))
+    outcome = (
+        F.when(~F.col("_line"), "not ordered")
+        .when(F.col("shipped_qty") > F.col("ordered_qty"), "over")
+        .when(F.col("shipped_qty") == F.col("ordered_qty"), "complete")
+        .when(F.col("deficit_qty") >= F.col("ordered_qty") - F.col("shipped_qty"), "stock-out")
+        .otherwise("unexplained")
+    )
+    return billed.where(F.col("_billed") & (F.col("_line") | F.col("_invoice"))).select(
+        "order_id", "variant_id", "ordered_qty", "deficit_qty", "invoiced_qty", "shipped_qty", outcome.alias("outcome")
+    )
+
+
+def shipment_reconciliation_job(spark: SparkSession, root: str) -> DataFrame:
+    return shipment_reconciliation(Tables.at(spark, root))
+
+
+SHIPMENT_RECONCILIATION_SQL = """
+WITH o AS (SELECT order_id, variant_id, sum(coalesce(quantity, 0)) AS q FROM line_items GROUP BY ALL),
+d AS (SELECT order_id, variant_id, sum(coalesce(deficit_quantity, 0)) AS q FROM deficit_logs GROUP BY ALL),
+i AS (SELECT order_id, variant_id, sum(coalesce(quantity, 0)) AS q, sum(coalesce(shipped_qty, 0)) AS s FROM invoice_items GROUP BY ALL),
+k AS (SELECT order_id, variant_id FROM o UNION SELECT order_id, variant_id FROM i)
+SELECT k.order_id, k.variant_id, CAST(coalesce(o.q, 0) AS BIGINT) AS ordered_qty, CAST(coalesce(d.q, 0) AS BIGINT) AS deficit_qty,
+  CAST(coalesce(i.q, 0) AS BIGINT) AS invoiced_qty, CAST(coalesce(i.s, 0) AS BIGINT) AS shipped_qty,
+  CASE WHEN o.order_id IS NULL THEN 'not ordered' WHEN coalesce(i.s, 0) > o.q THEN 'over' WHEN coalesce(i.s, 0) = o.q THEN 'complete'
+    WHEN coalesce(d.q, 0) >= o.q - coalesce(i.s, 0) THEN 'stock-out' ELSE 'unexplained' END AS outcome
+FROM k LEFT JOIN o USING (order_id, variant_id) LEFT JOIN d USING (order_id, variant_id) LEFT JOIN i USING (order_id, variant_id)
+WHERE k.order_id IN (SELECT order_id FROM invoice_items)
+"""
+
+
+def store_replenishment(t: Tables, period: Period) -> DataFrame:
+    """What each store sold in ``period``, what it lacked and has, and what to order.
+
+    Demand counts the lines of all orders confirmed in the period, under the
+    store in their header. Stock is the latest count of the store and variant;
+    a missing or negative one counts as none.
+    """
+    orders = (
+        t.order_headers.where(F.col("store_id").isNotNull()).select(F.col("id").alias("order_id"), "store_id")
+        .join(confirmations(t.order_status_logs, period).select("order_id"), "order_id", "left_semi")
+    )
+    lines = t.line_items.select("order_id", "variant_id", F.col("quantity").alias("ordered"), F.lit(True).alias("line"))
+    deficits = t.deficit_logs.select("order_id", "variant_id", F.col("deficit_quantity").alias("deficit"))
+    demand = (
+        lines.unionByName(deficits, allowMissingColumns=True).join(orders, "order_id").groupBy("store_id", "variant_id").agg(
+            F.coalesce(F.sum("ordered"), F.lit(0)).alias("ordered_qty"), F.coalesce(F.sum("deficit"), F.lit(0)).alias("deficit_qty"), F.max("line").alias("line")
+        ).where("line")
+    )
+    latest = F.max(F.struct("last_synced_at", "id", "available_quantity")).alias("stock")
+    stock = t.warehouse_variants.groupBy(F.col("warehouse_id").alias("store_id"), "variant_id").agg(latest)
+    available = F.greatest(F.coalesce("stock.available_quantity", F.lit(0)), F.lit(0))
+    return demand.join(stock, ["store_id", "variant_id"], "left").select(
+        "store_id", "variant_id", "ordered_qty", "deficit_qty", "stock.available_quantity", "stock.last_synced_at",
+        F.greatest(F.col("ordered_qty") - available, F.lit(0)).alias("reorder_qty"),
+    )
+
+
+def store_replenishment_job(spark: SparkSession, root: str) -> DataFrame:
+    """Demand of the last local month."""
+    return store_replenishment(Tables.at(spark, root), Period(D.JUNE_START, D.JUNE_END, "left"))
+
+
+STORE_REPLENISHMENT_SQL = """
+WITH o AS (
+  SELECT id AS order_id, store_id FROM order_headers WHERE store_id IS NOT NULL AND id IN (
+    SELECT order_id FROM order_status_logs WHERE to_state = 3
+      AND state_changed_on >= TIMESTAMP '2025-05-31 18:30:00' AND state_changed_on < TIMESTAMP '2025-06-30 18:30:00')
+), l AS (SELECT store_id, variant_id, sum(coalesce(quantity, 0)) AS q FROM line_items JOIN o USING (order_id) GROUP BY ALL),
+d AS (SELECT store_id, variant_id, sum(coalesce(deficit_quantity, 0)) AS q FROM deficit_logs JOIN o USING (order_id) GROUP BY ALL),
+w AS (SELECT * FROM warehouse_variants QUALIFY row_number() OVER (PARTITION BY warehouse_id, variant_id ORDER BY last_synced_at DESC NULLS LAST, id DESC) = 1)
+SELECT l.store_id, l.variant_id, CAST(l.q AS BIGINT) AS ordered_qty, CAST(coalesce(d.q, 0) AS BIGINT) AS deficit_qty,
+  w.available_quantity, w.last_synced_at, CAST(greatest(l.q - greatest(coalesce(w.available_quantity, 0), 0), 0) AS BIGINT) AS reorder_qty
+FROM l LEFT JOIN d ON d.store_id = l.store_id AND d.variant_id = l.variant_id
+LEFT JOIN w ON w.warehouse_id = l.store_id AND w.variant_id = l.variant_id
+"""
+
+
+def pincode_store_mapping(t: Tables, city: int = D.HOME_CITY) -> DataFrame:
+    """The stores that serve each delivery area of ``city``, with their level and turnaround there.
+
+    One row per mapping, also when its store no longer exists; postal codes
+    shared by several areas appear with each.
+    """
+    stores = t.stores.select(F.col("id").alias("warehouse_id"), "store_name", "eg_code")
+    return t.area_warehouses.where(F.col("city_id") == city).join(stores, "warehouse_id", "left").select(
+        F.col("id").alias("mapping_id"), "pincode", "city_id", "fulfillment_center_level", "area_name", "warehouse_id",
+        "store_name", "eg_code", "delivery_tat",
+    )
+
+
+def pincode_store_mapping_job(spark: SparkSession, root: str) -> DataFrame:
+    return pincode_store_mapping(Tables.at(spark, root))
+
+
+PINCODE_STORE_MAPPING_SQL = """
+SELECT a.id AS mapping_id, a.pincode, a.city_id, a.fulfillment_center_level, a.area_name, a.warehouse_id, s.store_name, s.eg_code, a.delivery_tat
+FROM area_warehouses a LEFT JOIN stores s ON s.id = a.warehouse_id WHERE a.city_id = 13
+"""
+
+
+# ---------------------------------------------------------------------------
+# Scheduled runs on the stock, assignment and invoice extracts
+
+
+def assignment_outcome_job(spark: SparkSession, root: str) -> DataFrame:
+    return assignment_outcome(Tables.at(spark, root))
+
+
+def shipped_quantities_job(spark: SparkSession, root: str) -> DataFrame:
+    return shipped_quantities(Tables.at(spark, root), D.TIERS_AFTER)
+
+
+def invoice_extract_job(spark: SparkSession, root: str) -> DataFrame:
+    return invoice_extract(Tables.at(spark, root), D.JUNE_START)
+
+
+def warehouse_stock_job(spark: SparkSession, root: str) -> DataFrame:
+    """Stock of the home city's stores."""
+    t = Tables.at(spark, root)
+    return warehouse_stock_of(t, _home_stores(t))
+
+
+def _home_stores(t: Tables) -> DataFrame:
+    return t.stores.where(F.col("city_id") == D.HOME_CITY).select(F.col("id").alias("warehouse_id"))
+
+
+def inventory_dump_job(spark: SparkSession, root: str) -> DataFrame:
+    return inventory_dump(Tables.at(spark, root), {})
+
+
+def stock_sync_status_job(spark: SparkSession, root: str) -> DataFrame:
+    return stock_sync_status(Tables.at(spark, root))
+
+
+def stale_stores_job(spark: SparkSession, root: str) -> DataFrame:
+    t = Tables.at(spark, root)
+    return stale_stores(t, _home_stores(t), D.ALERT_CLOCK)
+
+
+ASSIGNMENT_OUTCOME_SQL = """
+WITH a AS (
+  SELECT order_id, max(created_at) FILTER (WHERE action = 'time_out') AS timeout_at,
+    max(created_at) FILTER (WHERE action = 'accept') AS accepted_at, max(created_at) FILTER (WHERE action = 'reject') AS rejected_at
+  FROM order_assignments GROUP BY order_id
+)
+SELECT h.id AS order_id, CASE WHEN timeout_at IS NOT NULL THEN 'timeout' WHEN rejected_at IS NOT NULL THEN 'rejected'
+  WHEN accepted_at IS NOT NULL THEN 'accepted' ELSE 'pending' END AS outcome, timeout_at, accepted_at, rejected_at
+FROM order_headers h LEFT JOIN a ON a.order_id = h.id
+"""
+
+SHIPPED_QUANTITIES_SQL = """
+SELECT order_id, variant_id, CAST(sum(coalesce(quantity, 0)) AS BIGINT) AS invoiced_qty, CAST(sum(coalesce(shipped_qty, 0)) AS BIGINT) AS shipped_qty
+FROM invoice_items WHERE coalesce(invoiced_at, created_at) > TIMESTAMP '2023-12-31 18:31:00' GROUP BY order_id, variant_id
+"""
+
+STALE_STORES_SQL = """
+SELECT id AS warehouse_id, code, store_name, eg_code FROM stores
+WHERE city_id = 13 AND id NOT IN (
+  SELECT warehouse_id FROM warehouse_variants
+  WHERE last_synced_at >= TIMESTAMP '2025-06-29 18:30:00' AND last_synced_at < TIMESTAMP '2025-06-30 18:30:00')
+"""

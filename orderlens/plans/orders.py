@@ -305,7 +305,7 @@ LEFT JOIN users u ON u.id = h.user_id
 """
 
 
-def _adherence_flag(delivered_local, start, end):
+def adherence_flag(delivered_local, start, end):
     return (
         F.when(delivered_local.isNull(), "Undelivered")
         .when(delivered_local < start, "Early")
@@ -329,7 +329,7 @@ def delivery_adherence(t: Tables, period: Period) -> DataFrame:
         start.alias("slot_start"),
         end.alias("slot_end"),
         delivered.alias("delivered_local"),
-    ).withColumn("flag", _adherence_flag(F.col("delivered_local"), F.col("slot_start"), F.col("slot_end")))
+    ).withColumn("flag", adherence_flag(F.col("delivered_local"), F.col("slot_start"), F.col("slot_end")))
 
 
 def delivery_adherence_job(spark: SparkSession, root: str) -> DataFrame:
@@ -442,6 +442,12 @@ WHERE r.rn = 1 AND u.created_at >= TIMESTAMP '2024-07-01 00:00:00'
 """
 
 
+def first_order_flags(t: Tables, period: Period, history_start: datetime, as_of: datetime, months: int = 12) -> DataFrame:
+    """``order_id`` and ``new_flag`` '1st Order' of recent buyers' first orders that lie in ``period``."""
+    firsts = first_confirmations(t, history_start, _recent_buyers(t, as_of, months).select("user_id"))
+    return firsts.where(period.contains("confirmed_at")).select("order_id", F.lit("1st Order").alias("new_flag"))
+
+
 def order_report(
     t: Tables, period: Period, history_start: datetime, as_of: datetime, months: int = 12
 ) -> DataFrame:
@@ -459,11 +465,7 @@ def order_report(
     co = confirmed_with_outcomes(t.order_status_logs, period)
     hdr = t.order_headers.select(F.col("id").alias("order_id"), "user_id", "state", "order_total_paise")
     phones = greatest_phone(t.phones, live_only=True)
-    firsts = (
-        first_confirmations(t, history_start, _recent_buyers(t, as_of, months).select("user_id"))
-        .where(period.contains("confirmed_at"))
-        .select("order_id", F.lit("1st Order").alias("_first"))
-    )
+    firsts = first_order_flags(t, period, history_start, as_of, months)
     # Number the buyer's rows on the narrow order frame, then attach the rest.
     ranked = sequence_number(co.join(hdr, "order_id", "left"), ["user_id"], "confirmed_at", ["order_id"], out="nth_order")
     rows = ranked.join(phones, "user_id", "left").join(firsts, "order_id", "left")
@@ -478,7 +480,7 @@ def order_report(
         to_local_time("cancelled_at").alias("cancelled_date"),
         "number",
         "nth_order",
-        F.coalesce(F.col("_first"), F.lit("Not First Order")).alias("new_flag"),
+        F.coalesce("new_flag", F.lit("Not First Order")).alias("new_flag"),
     ).orderBy(F.col("confirmed_on").desc(), F.col("order_id"))
 
 

@@ -161,6 +161,106 @@ def _contains_any(col: str, patterns: Iterable[str]) -> Column:
 CASHBACK_PATTERNS = ("2nd order cashback", "2nd order Cashback", "2nd Order cashback", "2nd Order Cashback")
 
 
+def promotion_order_history(t: Tables) -> DataFrame:
+    """Every use of a promotion on an order, at any time and in any state, carts included.
+
+    Orders never confirmed, or without a header, stay with empty columns.
+    """
+    orders = t.order_headers.select(F.col("id").alias("order_id"), "state", "order_total_paise")
+    confirmed = confirmations(t.order_status_logs).select("order_id", "confirmed_at", "channel")
+    return t.order_promotions.join(orders, "order_id", "left").join(confirmed, "order_id", "left").select(
+        F.col("id").alias("order_promotion_id"), "order_id", "promotion_id", "coupon_code",
+        to_major_units("promotion_total_paise", truncate=True).alias("amount_discounted"),
+        to_major_units("cash_back_total_paise", truncate=True).alias("cashback"),
+        status_label("state").alias("status"),
+        to_major_units("order_total_paise").alias("order_value"),
+        "channel",
+        to_local_time("confirmed_at").alias("confirmed_on"),
+    )
+
+
+def promotion_order_history_job(spark: SparkSession, root: str) -> DataFrame:
+    return promotion_order_history(Tables.at(spark, root))
+
+
+PROMOTION_ORDER_HISTORY_SQL = """
+WITH conf AS (SELECT order_id, max(state_changed_on) AS confirmed_at, max(channel) AS channel FROM order_status_logs WHERE to_state = 3 GROUP BY order_id)
+SELECT p.id AS order_promotion_id, p.order_id, p.promotion_id, p.coupon_code,
+  CAST(p.promotion_total_paise // 100 AS DECIMAL(18,2)) AS amount_discounted, CAST(p.cash_back_total_paise // 100 AS DECIMAL(18,2)) AS cashback,
+  CASE h.state WHEN 0 THEN 'cart' WHEN 1 THEN 'pre_checkout' WHEN 2 THEN 'Checkout' WHEN 6 THEN 'Delivered'
+    WHEN 7 THEN 'Cancelled' WHEN 14 THEN 'Return_completed' ELSE 'In-Progress' END AS status,
+  CAST(CAST(h.order_total_paise AS DECIMAL(18,0)) * 0.01 AS DECIMAL(18,2)) AS order_value, c.channel,
+  c.confirmed_at + INTERVAL 330 MINUTE AS confirmed_on
+FROM order_promotions p LEFT JOIN order_headers h ON h.id = p.order_id LEFT JOIN conf c ON c.order_id = p.order_id
+"""
+
+
+def coupon_performance(t: Tables) -> DataFrame:
+    """What each promotion brought: orders, outcomes, value, first orders and buyers who came back.
+
+    Orders without a header don't count. A buyer came back if any order of
+    theirs was confirmed after their earliest one under the promotion; the time of
+    their last confirmation tells, so orders are never joined with each other.
+    """
+    uses = t.order_promotions.groupBy("promotion_id", "order_id").agg(
+        F.sum("promotion_total_paise").alias("discount"), F.sum("cash_back_total_paise").alias("cashback")
+    )
+    confirmed = confirmations(t.order_status_logs).select("order_id", "confirmed_at")
+    orders = t.order_headers.select(F.col("id").alias("order_id"), "user_id", "state", "order_total_paise").join(confirmed, "order_id", "left")
+    buyers = orders.where("confirmed_at is not null and user_id is not null").groupBy("user_id").agg(
+        F.min(F.struct("confirmed_at", "order_id"))["order_id"].alias("first_order"), F.max("confirmed_at").alias("last_confirmed")
+    )
+    delivered, cancelled = F.col("state") == codes.DELIVERED, F.col("state") == codes.CANCELLED
+    count = lambda condition, name: F.sum(F.when(condition, 1).otherwise(0)).alias(name)
+    total = lambda c: F.sum(F.coalesce(F.when(delivered, F.col(c)), F.lit(0))).alias(c)
+    # First each buyer under each promotion, then the promotions.
+    of_buyer = uses.join(orders, "order_id").join(buyers, "user_id", "left").groupBy("promotion_id", "user_id").agg(
+        F.count("*").alias("orders"), count(delivered, "delivered_orders"), count(cancelled, "cancelled_orders"),
+        total("order_total_paise"), total("discount"), total("cashback"),
+        count(F.col("order_id") == F.col("first_order"), "first_orders"),
+        F.min("confirmed_at").alias("earliest"), F.max("last_confirmed").alias("last"),
+    )
+    known = F.col("earliest").isNotNull() & F.col("user_id").isNotNull()
+    counts, sums = ("orders", "delivered_orders", "cancelled_orders", "first_orders"), ("order_total_paise", "discount", "cashback")
+    figures = of_buyer.groupBy("promotion_id").agg(
+        *[F.sum(c).alias(c) for c in (*counts, *sums)], count(known, "buyers"), count(known & (F.col("last") > F.col("earliest")), "returning_buyers")
+    )
+    named = t.order_promotions.groupBy("promotion_id").agg(F.max(F.struct("promotion_updated_at", "id", "promotion_name", "coupon_code")).alias("p"))
+    whole = lambda c: F.coalesce(c, F.lit(0)).cast("bigint").alias(c)
+    money = lambda c, name: (F.coalesce(c, F.lit(0)).cast("decimal(24,0)") / 100).cast("decimal(28,2)").alias(name)
+    return named.join(figures, "promotion_id", "left").select(
+        "promotion_id", "p.promotion_name", "p.coupon_code", whole("orders"), whole("delivered_orders"), whole("cancelled_orders"),
+        money("order_total_paise", "delivered_value"), money("discount", "discount"), money("cashback", "cashback"),
+        whole("first_orders"), whole("buyers"), whole("returning_buyers"),
+    )
+
+
+def coupon_performance_job(spark: SparkSession, root: str) -> DataFrame:
+    return coupon_performance(Tables.at(spark, root))
+
+
+COUPON_PERFORMANCE_SQL = """
+WITH conf AS (SELECT order_id, max(state_changed_on) AS moment FROM order_status_logs WHERE to_state = 3 GROUP BY order_id),
+o AS (SELECT h.id, h.user_id, h.state, h.order_total_paise, c.moment FROM order_headers h LEFT JOIN conf c ON c.order_id = h.id),
+ranked AS (SELECT id, row_number() OVER (PARTITION BY user_id ORDER BY moment, id) AS n FROM o WHERE moment IS NOT NULL AND user_id IS NOT NULL),
+u AS (SELECT DISTINCT p.promotion_id, o.* FROM order_promotions p JOIN o ON o.id = p.order_id),
+e AS (SELECT promotion_id, user_id, min(moment) AS first_at FROM u WHERE moment IS NOT NULL AND user_id IS NOT NULL GROUP BY ALL),
+names AS (SELECT promotion_id, promotion_name, coupon_code FROM order_promotions
+  QUALIFY row_number() OVER (PARTITION BY promotion_id ORDER BY promotion_updated_at DESC, id DESC) = 1),
+money AS (SELECT p.promotion_id, sum(p.promotion_total_paise) AS d, sum(p.cash_back_total_paise) AS c
+  FROM order_promotions p JOIN o ON o.id = p.order_id AND o.state = 6 GROUP BY p.promotion_id)
+SELECT n.promotion_id, n.promotion_name, n.coupon_code, count(u.id) AS orders, count(u.id) FILTER (WHERE state = 6) AS delivered_orders,
+  count(u.id) FILTER (WHERE state = 7) AS cancelled_orders,
+  CAST(coalesce(sum(order_total_paise) FILTER (WHERE state = 6), 0) AS DECIMAL(26,0)) * 0.01 AS delivered_value,
+  CAST(coalesce(max(m.d), 0) AS DECIMAL(26,0)) * 0.01 AS discount, CAST(coalesce(max(m.c), 0) AS DECIMAL(26,0)) * 0.01 AS cashback,
+  count(u.id) FILTER (WHERE u.id IN (SELECT id FROM ranked WHERE n = 1)) AS first_orders,
+  (SELECT count(*) FROM e WHERE e.promotion_id = n.promotion_id) AS buyers,
+  (SELECT count(*) FROM e WHERE e.promotion_id = n.promotion_id AND EXISTS (SELECT 1 FROM o x WHERE x.user_id = e.user_id AND x.moment > e.first_at)) AS returning_buyers
+FROM names n LEFT JOIN u ON u.promotion_id = n.promotion_id LEFT JOIN money m ON m.promotion_id = n.promotion_id
+GROUP BY n.promotion_id, n.promotion_name, n.coupon_code
+"""
+
+
 def second_order_cashback(
     t: Tables, promotion_ids: Iterable[int], patterns: Iterable[str] = CASHBACK_PATTERNS, min_orders: int = 2
 ) -> DataFrame:

@@ -82,7 +82,7 @@ def publish_abandoned_carts(spark: SparkSession, root: str, path: str, as_of: da
     partition only, which is emptied if there are none."""
     month = f"{as_of:%Y-%m}"
     carts = orders.abandoned_carts(Tables.at(spark, root), as_of).withColumn("month", F.lit(month))
-    publish_monthly(carts, path, "month", month=month)
+    publish_monthly(carts, path, "month", months=[month])
 
 
 def publish_signup_funnel(spark: SparkSession, root: str, csv_path: str, target: str) -> None:

@@ -64,16 +64,14 @@ def publish_snapshot(df: DataFrame, targets: Sequence[str], fmt: str = "parquet"
             written.write.mode("overwrite").format(fmt).save(target)
 
 
-def publish_monthly(df: DataFrame, path: str, month_col: str = "month", fmt: str = "parquet", month: str | None = None) -> None:
-    """Write month-to-date rows into their month's partition; other months stay.
+def publish_monthly(df: DataFrame, path: str, month_col: str = "month", fmt: str = "parquet", months: Sequence[str] = ()) -> None:
+    """Write rows into their month's partition; other months stay.
 
-    With ``month`` given, exactly that month is replaced, also by no rows at
-    all. Without it the months present in ``df`` are.
+    The months present in ``df`` are replaced whole, and those of ``months``
+    also if there are no rows for them.
     """
-    if month is not None:
-        rows = df.where(F.col(month_col) == month).drop(month_col)
-        rows.write.mode("overwrite").format(fmt).save(f"{path}/{month_col}={month}")
-        return
+    spark = df.sparkSession
+    before = {m: _files_of(spark, f"{path}/{month_col}={m}") for m in months}
     (
         df.write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
@@ -81,6 +79,16 @@ def publish_monthly(df: DataFrame, path: str, month_col: str = "month", fmt: str
         .format(fmt)
         .save(path)
     )
+    for month, files in before.items():
+        partition = f"{path}/{month_col}={month}"
+        # Files that are still the old ones, or none at all: the month got no rows.
+        if _files_of(spark, partition) == files:
+            spark.createDataFrame([], df.drop(month_col).schema).write.mode("overwrite").format(fmt).save(partition)
+
+
+def _files_of(spark: SparkSession, folder: str) -> set[str]:
+    fs, path = hadoop_fs(spark, folder)
+    return {status.getPath().getName() for status in fs.listStatus(path)} if fs.exists(path) else set()
 
 
 def refresh_keep_notes(fresh: DataFrame, previous: DataFrame, key: str | Sequence[str], note_cols: Sequence[str]) -> DataFrame:

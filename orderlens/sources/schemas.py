@@ -92,17 +92,22 @@ SCHEMAS: dict[str, StructType] = {
     ),
 }
 
-# Operational logs that some reports read. They come from other systems than
-# the order extracts and are passed in by the caller.
+# Tables beside the order extracts: delivery areas, stock, store assignment and
+# invoices are extracts too; integration calls, stock payloads and store
+# managers come from other systems and are passed in by the caller.
 AUXILIARY_SCHEMAS: dict[str, StructType] = {
-    "order_assignments": _schema("id bigint, order_id bigint, action string, created_at ts"),
-    "invoices": _schema("id bigint, order_id bigint, amount_paise bigint, invoiced_at ts, created_at ts"),
-    "invoice_items": _schema(
-        "id bigint, invoice_id bigint, order_id bigint, variant_id bigint, quantity bigint, "
-        "shipped_qty bigint, created_at ts"
+    "area_warehouses": _schema(
+        "id bigint, area_id bigint, area_name string, pincode string, city_id int, warehouse_id bigint, "
+        "fulfillment_center_level int, delivery_tat int"
     ),
     "warehouse_variants": _schema(
-        "warehouse_id bigint, variant_id bigint, available_quantity bigint, last_synced_at ts"
+        "id bigint, warehouse_id bigint, variant_id bigint, available_quantity bigint, last_synced_at ts"
+    ),
+    "order_assignments": _schema("id bigint, order_id bigint, action string, created_at ts"),
+    # One row per billed item; amount, wallet amount and invoiced_at are the whole invoice's.
+    "invoice_items": _schema(
+        "id bigint, invoice_id bigint, order_id bigint, amount_paise bigint, wallet_amount bigint, invoiced_at ts, "
+        "variant_id bigint, quantity bigint, shipped_qty bigint, created_at ts"
     ),
     "sync_services": _schema(
         "id bigint, order_id bigint, type string, type_order_id string, type_of_api string, "

@@ -21,6 +21,7 @@ def frame(spark, name: str, rows: list[dict]):
 EMPTY_TABLES = (
     "stores", "variants", "item_properties", "users", "phones", "order_headers", "order_status_logs",
     "line_items", "deficit_logs", "order_promotions", "health_wallets", "wallet_transactions",
+    "area_warehouses", "warehouse_variants", "order_assignments", "invoice_items",
 )
 
 

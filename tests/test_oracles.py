@@ -2,7 +2,7 @@
 
 import pytest
 
-from orderlens.plans import alerts, customers, funnels, inventory, orders, promotions, sales
+from orderlens.plans import alerts, customers, full_report, funnels, inventory, orders, promotions, retention, sales
 from tests.oracle import assert_same, run_sql
 
 CASES = {
@@ -53,6 +53,19 @@ CASES = {
     "new_order_alerts": (alerts.new_order_alerts_job, alerts.NEW_ORDER_ALERTS_SQL),
     "store_daily_scorecard": (orders.store_daily_scorecard_job, orders.STORE_DAILY_SCORECARD_SQL),
     "customer_segment_profile": (customers.customer_segment_profile_job, customers.CUSTOMER_SEGMENT_PROFILE_SQL),
+    "order_report_full": (full_report.order_report_full_job, full_report.ORDER_REPORT_FULL_SQL),
+    "order_report_four_months_full": (full_report.order_report_four_months_full_job, full_report.ORDER_REPORT_FOUR_MONTHS_FULL_SQL),
+    "order_report_month_ends": (full_report.order_report_month_ends_job, full_report.ORDER_REPORT_MONTH_ENDS_SQL),
+    "reorder_cohorts": (retention.reorder_cohorts_job, retention.REORDER_COHORTS_SQL),
+    "refill_due": (retention.refill_due_job, retention.REFILL_DUE_SQL),
+    "coupon_performance": (promotions.coupon_performance_job, promotions.COUPON_PERFORMANCE_SQL),
+    "promotion_order_history": (promotions.promotion_order_history_job, promotions.PROMOTION_ORDER_HISTORY_SQL),
+    "shipment_reconciliation": (inventory.shipment_reconciliation_job, inventory.SHIPMENT_RECONCILIATION_SQL),
+    "store_replenishment": (inventory.store_replenishment_job, inventory.STORE_REPLENISHMENT_SQL),
+    "pincode_store_mapping": (inventory.pincode_store_mapping_job, inventory.PINCODE_STORE_MAPPING_SQL),
+    "assignment_outcome": (inventory.assignment_outcome_job, inventory.ASSIGNMENT_OUTCOME_SQL),
+    "shipped_quantities": (inventory.shipped_quantities_job, inventory.SHIPPED_QUANTITIES_SQL),
+    "stale_stores": (inventory.stale_stores_job, inventory.STALE_STORES_SQL),
 }
 
 # Queries whose oracle may rightly return no rows.

@@ -125,8 +125,8 @@ def test_empty_month_replaces_old_rows(spark, scratch):
     path = f"{scratch}/months"
     rows = spark.createDataFrame([("2025-05", 1), ("2025-06", 2)], "month string, id int")
     for month in ("2025-05", "2025-06"):
-        publish_monthly(rows, path, month=month)
-    publish_monthly(rows.where("id > 5"), path, month="2025-06")
+        publish_monthly(rows.where(f"month = '{month}'"), path, months=[month])
+    publish_monthly(rows.where("id > 5"), path, months=["2025-06"])
     assert [(r.month, r.id) for r in spark.read.parquet(path).collect()] == [("2025-05", 1)]
 
 
