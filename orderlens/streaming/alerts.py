@@ -1,177 +1,118 @@
-"""Streaming new-order alerts.
-
-Each order is a small state machine keyed by ``order_id``: it remembers the
-earliest checkout-to-confirmed time and the cancellation times seen. Once the
-watermark passes the earliest confirmation plus the grace span, no earlier
-confirmation and no cancellation inside the grace span can still arrive
-(rows are at most ``lateness`` late), so the order is decided: alerted unless
-cancelled within the grace span. The decided state is kept as a tombstone
-until the watermark passes it by the lateness bound, so repeated or late
-rows never alert an order twice, and state stays bounded by the lateness.
-
-Every state change is written out as a decision row. Alerts decided by the
-watermark go to the outbox as they are decided; at the end of a bounded run,
-the orders still waiting are decided from their last recorded state, which
-already holds every row the input had.
+"""Streaming new-order alerts: every confirmed order once, unless it is cancelled at once.
+
+Rows are at most ``lateness`` behind the newest row. Orders therefore wait until no
+earlier confirmation and no cancellation inside the grace span can still arrive;
+then they are decided, and alerted unless such a cancellation came. Each
+micro-batch does this for all orders together, with joins and aggregates:
+
+* ``waiting`` has the orders that aren't decided yet, and cancellations whose
+  confirmation may still come. The lateness bounds it.
+* ``decided`` has every decision, in blocks of order ids. An order confirmed again
+  long after its decision is found there before anything is appended, so it is
+  never sent twice.
+* ``outbox`` has the alerts, one folder for each batch.
+
+A batch reads only what batches before it wrote, and replaces its own folders when
+it is run again, so a restart neither loses nor repeats an alert.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from datetime import datetime, timedelta
 
-import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from orderlens.functions import codes
-from orderlens.sources.files import latest_version, write_version
+from orderlens.functions.periods import ts_lit
+from orderlens.sources.files import list_versions
 from orderlens.streaming.sources import run_to_end, status_log_stream
 
-DECISION_SCHEMA = (
-    "order_id long, confirmed_us long, confirmed_at timestamp_ntz, cancelled_in_grace boolean, decided boolean"
-)
-STATE_SCHEMA = "confirmed_us long, confirmed_at timestamp_ntz, cancels string, decided boolean"
-
-
-def _decide(grace_us: int, lateness_us: int):
-    def step(key, frames: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-        (order_id,) = key
-        confirmed_us, confirmed_at, cancels, decided = (None, None, "", False)
-        if state.exists:
-            confirmed_us, confirmed_at, cancels, decided = state.get
-        cancel_list = [int(x) for x in cancels.split(",") if x] if cancels else []
-
-        def in_grace() -> bool:
-            return confirmed_us is not None and any(confirmed_us <= c <= confirmed_us + grace_us for c in cancel_list)
-
-        def row(dec: bool) -> pd.DataFrame:
-            return pd.DataFrame(
-                {
-                    "order_id": [order_id],
-                    "confirmed_us": [confirmed_us],
-                    "confirmed_at": [confirmed_at],
-                    "cancelled_in_grace": [in_grace()],
-                    "decided": [dec],
-                }
-            )
-
-        def wake_at(us: int) -> None:
-            # A timeout may not precede the current watermark.
-            state.setTimeoutTimestamp(max(us // 1000, state.getCurrentWatermarkMs() + 1))
-
-        if state.hasTimedOut:
-            if decided or confirmed_us is None:
-                state.remove()
-                return
-            state.update((confirmed_us, confirmed_at, ",".join(map(str, cancel_list)), True))
-            wake_at(confirmed_us + grace_us + lateness_us)
-            yield row(True)
-            return
-
-        if decided:
-            return
-        for pdf in frames:
-            conf = pdf[pdf["kind"] == "confirm"]
-            if len(conf):
-                i = conf["event_us"].idxmin()
-                us = int(conf.loc[i, "event_us"])
-                if confirmed_us is None or us < confirmed_us:
-                    confirmed_us, confirmed_at = us, conf.loc[i, "ts"]
-            cancel_list.extend(int(v) for v in pdf.loc[pdf["kind"] == "cancel", "event_us"])
-        cancel_list = sorted(set(cancel_list))
-        state.update((confirmed_us, confirmed_at, ",".join(map(str, cancel_list)), False))
-        if confirmed_us is not None:
-            wake_at(confirmed_us + grace_us)
-            yield row(False)
-        else:
-            wake_at(max(cancel_list))
-
-    return step
+GRACE, LATENESS = timedelta(minutes=30), timedelta(days=4)
+#: Order ids in one block of decisions; ids rise with time, so a batch touches few blocks.
+BLOCK = 1_000_000
+WAITING = "order_id long, confirmed_at timestamp_ntz, cancels array<timestamp_ntz>"
+DECIDED = "order_id long, confirmed_at timestamp_ntz, alerted boolean, batch long, block long"
+
+
+def _previous(spark: SparkSession, work_dir: str, batch: int | None) -> tuple[int, DataFrame, datetime | None]:
+    """The last batch before ``batch`` (or of all), the orders waiting after it, and the newest time seen."""
+    done = [v for v in list_versions(spark, f"{work_dir}/waiting") if batch is None or v < batch]
+    if not done:
+        return -1, spark.createDataFrame([], WAITING), None
+    newest = spark.read.parquet(f"{work_dir}/clock/v={done[-1]}").first()[0]
+    return done[-1], spark.read.schema(WAITING).parquet(f"{work_dir}/waiting/v={done[-1]}"), newest
+
+
+def _not_decided(orders: DataFrame, work_dir: str, last: int) -> DataFrame:
+    """Orders without a decision in the batches up to ``last``; reads only the blocks that they touch."""
+    if last < 0:
+        return orders
+    blocks = [row[0] for row in orders.select(F.floor(F.col("order_id") / BLOCK)).distinct().collect()]
+    known = orders.sparkSession.read.schema(DECIDED).parquet(f"{work_dir}/decided")
+    return orders.join(known.where((F.col("batch") <= last) & F.col("block").isin(blocks)), "order_id", "left_anti")
+
+
+def _judged(orders: DataFrame, grace: timedelta) -> DataFrame:
+    """Orders with ``alerted``: no cancellation from the confirmation to the end of the grace span."""
+    inside = F.exists("cancels", lambda c: (c >= F.col("confirmed_at")) & (c <= F.col("confirmed_at") + F.lit(grace)))
+    return orders.select("order_id", "confirmed_at", (~inside).alias("alerted"))
+
+
+def decide_batch(logs: DataFrame, batch: int, work_dir: str, grace: timedelta = GRACE, lateness: timedelta = LATENESS) -> None:
+    """Take in the log rows of one micro-batch and append the alerts that are decided now."""
+    spark = logs.sparkSession
+    last, waiting, newest = _previous(spark, work_dir, batch)
+    confirmed = (F.col("from_state") == codes.CHECKOUT) & (F.col("to_state") == codes.CONFIRMED)
+    cancelled = F.col("to_state") == codes.CANCELLED
+    at = F.col("state_changed_on")
+    rows = logs.where(confirmed | cancelled).groupBy("order_id").agg(
+        F.min(F.when(confirmed, at)).alias("confirmed_at"), F.collect_set(F.when(cancelled, at)).alias("cancels")
+    )
+    merged = waiting.unionByName(rows).groupBy("order_id").agg(
+        F.min("confirmed_at").alias("confirmed_at"), F.array_distinct(F.flatten(F.collect_list("cancels"))).alias("cancels")
+    )
+    newest = max((t for t in (newest, logs.agg(F.max(at)).first()[0]) if t is not None), default=datetime.min)
+    # Later rows are never before this time.
+    settled = newest - lateness if newest > datetime.min + lateness else datetime.min
+    final = F.coalesce(F.col("confirmed_at") + F.lit(grace) < ts_lit(settled), F.lit(False)) if settled > datetime.min else F.lit(False)
+    useful = F.col("confirmed_at").isNotNull() | (F.array_max("cancels") >= ts_lit(settled) if settled > datetime.min else F.lit(True))
+
+    decisions = _judged(_not_decided(merged.where(final), work_dir, last), grace)
+    (
+        decisions.withColumns({"batch": F.lit(batch).cast("long"), "block": F.floor(F.col("order_id") / BLOCK)})
+        .write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("batch", "block").parquet(f"{work_dir}/decided")
+    )
+    made = spark.read.schema(DECIDED).parquet(f"{work_dir}/decided").where(F.col("batch") == batch)
+    made.where("alerted").select("order_id", "confirmed_at").write.mode("overwrite").parquet(f"{work_dir}/outbox/batch_id={batch}")
+    spark.createDataFrame([(newest,)], "newest timestamp_ntz").write.mode("overwrite").parquet(f"{work_dir}/clock/v={batch}")
+    # Written last: with it the batch counts as done.
+    merged.where(~final & useful).write.mode("overwrite").parquet(f"{work_dir}/waiting/v={batch}")
 
 
 def new_order_alert_stream(
-    spark: SparkSession,
-    source_folder: str,
-    work_dir: str,
-    grace_minutes: int = 30,
-    lateness: str = "4 days",
-    lateness_minutes: int = 4 * 24 * 60,
-    max_files: int | None = None,
+    spark: SparkSession, source_folder: str, work_dir: str, grace: timedelta = GRACE, lateness: timedelta = LATENESS, max_files: int | None = None
 ):
-    """Start the alert stream; decisions go to ``<work_dir>/decisions`` and
-    decided alerts to ``<work_dir>/outbox``, one folder per micro-batch,
-    replaced if that batch is replayed after a failure."""
-    logs = status_log_stream(spark, source_folder, max_files=max_files)
-    confirm = (F.col("from_state") == codes.CHECKOUT) & (F.col("to_state") == codes.CONFIRMED)
-    cancel = F.col("to_state") == codes.CANCELLED
-    events = logs.where(confirm | cancel).select(
-        "order_id",
-        F.when(confirm, "confirm").otherwise("cancel").alias("kind"),
-        F.col("state_changed_on").alias("ts"),
-        F.col("state_changed_on").cast("timestamp").alias("_event"),
-    ).withColumn("event_us", F.unix_micros("_event"))
-    decisions = (
-        events.withWatermark("_event", lateness)
-        .groupBy("order_id")
-        .applyInPandasWithState(
-            _decide(grace_minutes * 60_000_000, lateness_minutes * 60_000_000),
-            DECISION_SCHEMA,
-            STATE_SCHEMA,
-            "update",
-            GroupStateTimeout.EventTimeTimeout,
-        )
-    )
-
-    def write(batch: DataFrame, batch_id: int) -> None:
-        batch = batch.withColumn("batch_id", F.lit(batch_id)).persist()
-        batch.write.mode("overwrite").parquet(f"{work_dir}/decisions/batch_id={batch_id}")
-        alerts = batch.where(F.col("decided") & ~F.col("cancelled_in_grace")).select("order_id", "confirmed_at")
-        alerts.write.mode("overwrite").parquet(f"{work_dir}/outbox/batch_id={batch_id}")
-        batch.unpersist()
-
+    """Start the alert stream; decided alerts go to ``<work_dir>/outbox``."""
     return (
-        decisions.writeStream.foreachBatch(write)
+        status_log_stream(spark, source_folder, max_files=max_files)
+        .writeStream.foreachBatch(lambda logs, batch: decide_batch(logs, batch, work_dir, grace, lateness))
         .option("checkpointLocation", f"{work_dir}/_checkpoints/alerts")
-        .outputMode("update")
         .trigger(availableNow=True)
         .start()
     )
 
 
-_STATE_COLS = ("decided", "batch_id", "confirmed_us", "confirmed_at", "cancelled_in_grace")
-
-
-def _latest_decisions(spark: SparkSession, work_dir: str) -> DataFrame:
-    """Each order's latest recorded state: the newest compacted version plus
-    the decision batches written after it (partition-pruned on batch_id)."""
-    decisions = spark.read.parquet(f"{work_dir}/decisions")
-    compacted = latest_version(spark, f"{work_dir}/decisions_compacted")
-    if compacted is not None:
-        base = spark.read.parquet(compacted)
-        upto = base.agg(F.max("batch_id")).first()[0]
-        if upto is not None:
-            decisions = base.unionByName(decisions.where(F.col("batch_id") > F.lit(upto)).select(*base.columns))
-    return decisions.groupBy("order_id").agg(F.max(F.struct(*_STATE_COLS)).alias("s")).select(
-        "order_id", *[F.col(f"s.{c}").alias(c) for c in _STATE_COLS]
-    )
-
-
-def compact_decisions(spark: SparkSession, work_dir: str) -> str:
-    """Write each order's latest decision as a new compacted version, so later
-    reads skip the decision batches it covers. Earlier folders are left in
-    place for a retention job."""
-    return write_version(_latest_decisions(spark, work_dir), f"{work_dir}/decisions_compacted")
-
+def final_alerts(spark: SparkSession, work_dir: str, headers: DataFrame, grace: timedelta = GRACE) -> DataFrame:
+    """Every alert as of the end of the input, with the store from the order header.
 
-def final_alerts(spark: SparkSession, work_dir: str, headers: DataFrame) -> DataFrame:
-    """Every order's alert as of the end of the input: the latest recorded
-    state of each order, alerted unless cancelled within the grace span,
-    with the store from the order header."""
-    latest = _latest_decisions(spark, work_dir)
-    alerted = latest.where(~F.col("cancelled_in_grace")).select("order_id", "confirmed_at")
+    Orders still waiting are judged by the rows so far.
+    """
+    last, waiting, _ = _previous(spark, work_dir, None)
+    sent = spark.read.schema(DECIDED).parquet(f"{work_dir}/decided").where(F.col("batch") <= last).select("order_id", "confirmed_at", "alerted")
+    open_orders = _judged(_not_decided(waiting.where("confirmed_at is not null"), work_dir, last), grace)
     stores = headers.select(F.col("id").alias("order_id"), "store_id")
-    return alerted.join(stores, "order_id", "left").select("order_id", "store_id", "confirmed_at")
+    return sent.unionByName(open_orders).where("alerted").join(stores, "order_id", "left").select("order_id", "store_id", "confirmed_at")
 
 
 def new_order_alerts_streamed(spark: SparkSession, source_folder: str, work_dir: str, headers: DataFrame, max_files: int | None = None) -> DataFrame:

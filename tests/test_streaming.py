@@ -99,27 +99,56 @@ def test_alert_stream_restart(spark, sf001, log_parts, scratch):
     src, work = os.path.join(scratch, "src"), os.path.join(scratch, "work")
     headers = Tables.at(spark, sf001).order_headers
     _feed(log_parts, src, 2)
-    run_to_end(alerts.new_order_alert_stream(spark, src, work, max_files=2))
-    # Compact the decisions written so far; later reads skip those batches.
-    alerts.compact_decisions(spark, work)
+    run_to_end(alerts.new_order_alert_stream(spark, src, work, max_files=1))
     _feed(log_parts, src, 4)
-    run_to_end(alerts.new_order_alert_stream(spark, src, work, max_files=2))
+    run_to_end(alerts.new_order_alert_stream(spark, src, work, max_files=1))
     got = alerts.final_alerts(spark, work, headers)
     expected = run_sql(sf001, alerts.NEW_ORDER_ALERT_STREAM_SQL)
     assert_same(got, expected, "alert stream")
     # The outbox never holds an order twice, and only holds final alerts.
     outbox = spark.read.parquet(f"{work}/outbox")
-    assert outbox.count() == outbox.select("order_id").distinct().count()
+    assert outbox.count() == outbox.select("order_id").distinct().count() > 0
     assert outbox.join(got, "order_id", "left_anti").count() == 0
+    # Orders wait no longer than rows can be late.
+    oldest = spark.read.parquet(f"{work}/waiting/v=3").agg({"confirmed_at": "min"}).first()[0]
+    newest = spark.read.parquet(f"{work}/clock/v=3").first()[0]
+    assert newest - oldest <= alerts.LATENESS + alerts.GRACE
+
+
+def test_an_order_is_alerted_once_however_late_it_is_confirmed_again(spark, scratch):
+    """Invented log: order 1 is confirmed again 20 days on, order 2 was cancelled at once before that,
+    order 3 has its cancellation before its confirmation in the file, order 4 is still open."""
+    row = lambda order, state, at: dict(order_id=order, from_state=2, to_state=state, state_changed_on=ts(at), id=1)
+    batches = [
+        [row(1, 3, "2025-06-01 10:00"), row(2, 3, "2025-06-01 10:00"), row(2, 7, "2025-06-01 10:30"), row(3, 7, "2025-06-01 10:29")],
+        [row(3, 3, "2025-06-01 10:00"), row(9, 0, "2025-06-10 10:00")],
+        [row(1, 3, "2025-06-21 10:00"), row(2, 3, "2025-06-21 10:00"), row(9, 0, "2025-06-28 10:00")],
+        [row(4, 3, "2025-06-28 11:00"), row(1, 3, "2025-06-28 11:00")],
+    ]
+    for number, rows in enumerate(batches):
+        for _ in range(1 + number % 2):  # every other batch runs twice, as after a failure
+            alerts.decide_batch(frame(spark, "order_status_logs", rows), number, scratch)
+    sent = [tuple(r) for r in spark.read.parquet(f"{scratch}/outbox").select("order_id", "confirmed_at").collect()]
+    assert sent == [(1, ts("2025-06-01 10:00"))]
+    final = alerts.final_alerts(spark, scratch, frame(spark, "order_headers", [dict(id=4, store_id=7)]))
+    assert sorted(map(tuple, final.collect())) == [(1, None, ts("2025-06-01 10:00")), (4, 7, ts("2025-06-28 11:00"))]
 
 
 def test_report_refresh_stream(spark, sf001, log_parts, scratch):
+    """The last part, which has all of the report's month, comes in two pieces."""
     src, work = os.path.join(scratch, "src"), os.path.join(scratch, "work")
-    t = Tables.at(spark, sf001)
-    _feed(log_parts, src, 2)
-    run_to_end(
-        refresh.order_report_refresh_stream(spark, t, src, work, D.MONTH_TO_DATE, D.HISTORY_START, D.REPORT_CLOCK, max_files=2)
-    )
-    _feed(log_parts, src, 4)
-    got = refresh.order_report_refreshed(spark, t, src, work, D.MONTH_TO_DATE, D.HISTORY_START, D.REPORT_CLOCK, max_files=2)
-    assert_same(got, run_sql(sf001, ORDER_REPORT_HOURLY_SQL), "report refresh")
+    t, last = Tables.at(spark, sf001), pq.read_table(log_parts[3])
+    _feed(log_parts, src, 3)
+    pq.write_table(last.slice(0, last.num_rows * 9 // 10), f"{src}/order_status_logs_3.parquet")
+    run = lambda: refresh.order_report_refreshed(spark, t, src, work, D.MONTH_TO_DATE, D.HISTORY_START, D.REPORT_CLOCK)
+    assert run().count() > 0
+    refresh.compact_report(spark, work)
+    rest = last.slice(last.num_rows * 9 // 10)
+    pq.write_table(rest, f"{src}/order_status_logs_4.parquet")
+    assert_same(run(), run_sql(sf001, ORDER_REPORT_HOURLY_SQL), "report refresh")
+    # Only buyers with new log rows were written again.
+    orders = set(rest["order_id"].to_pylist())
+    buyers = {r.user_id for r in t.order_headers.collect() if r.id in orders}
+    assert {r.user_id for r in spark.read.parquet(f"{work}/report/v=1").collect()} <= buyers
+    refresh.compact_report(spark, work)
+    assert_same(refresh.published_report(spark, work), run_sql(sf001, ORDER_REPORT_HOURLY_SQL), "merged report")
