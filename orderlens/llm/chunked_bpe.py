@@ -25,13 +25,17 @@ from orderlens.llm.subwords import BYTE_LEVEL_PATTERN, WordMemory, tokenizer_fil
 from orderlens.llm.workspace import table
 
 
+#: Bytes of remembered words; these texts also pass through the worker as bytes and ids.
+MEMORY_BYTES = 40_000_000
+
+
 class RankCodec(WordMemory):
     """Encodes and decodes by a file of byte strings and their ranks, remembering words."""
 
     def __init__(self, path: str):
         import tiktoken
 
-        super().__init__()
+        super().__init__(MEMORY_BYTES)
         with open(path, "rb") as lines:
             ranks = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, lines)}
         self._encoding = tiktoken.Encoding("ranks", pat_str=BYTE_LEVEL_PATTERN, mergeable_ranks=ranks, special_tokens={})
@@ -76,10 +80,10 @@ def _pre_token_starts(overlap: int, size: int):
 
 def _encode(path: str, text: str):
     def run(batches):
-        encode = codec(path).encode
-        for batch in batches:
-            ids = pa.array([encode(x) for x in batch[text].to_pylist()], pa.binary())
-            yield pa.RecordBatch.from_arrays([batch["doc_id"], batch["number"], ids], ["doc_id", "number", "ids"])
+        with codec(path).remembering() as memory:
+            for batch in batches:
+                ids = pa.array([memory.encode(x) for x in batch[text].to_pylist()], pa.binary())
+                yield pa.RecordBatch.from_arrays([batch["doc_id"], batch["number"], ids], ["doc_id", "number", "ids"])
 
     return run
 

@@ -80,19 +80,20 @@ def token_pieces(documents: DataFrame, tokenizer: str, end_id: int, longest: int
     """
     schema = "doc_id long, piece int, start long, length long, ids_crc32 long" + ", ids binary" * keep_ids
 
+    def rows_of(encode, end, batch):
+        for doc, text in zip(batch["doc_id"].to_pylist(), batch["text"]):
+            ids = encode(text.as_py()) + end
+            for k, at in enumerate(range(0, len(ids), 4 * longest)):
+                part = ids[at : at + 4 * longest]
+                yield (doc, k, at // 4, len(part) // 4, zlib.crc32(part), *([part] if keep_ids else []))
+
     def run(batches):
-        encode, end = encoder(tokenizer).encode, np.array([end_id], "<u4").tobytes()
-        for batch in batches:
-            rows = []
-            for doc, text in zip(batch["doc_id"].to_pylist(), batch["text"]):
-                ids = encode(text.as_py()) + end
-                for k, at in enumerate(range(0, len(ids), 4 * longest)):
-                    part = ids[at : at + 4 * longest]
-                    rows.append((doc, k, at // 4, len(part) // 4, zlib.crc32(part), *([part] if keep_ids else [])))
-            columns = list(zip(*rows)) or [[]] * (5 + keep_ids)
-            kinds = [pa.int64(), pa.int32(), pa.int64(), pa.int64(), pa.int64(), pa.binary()]
-            names = ["doc_id", "piece", "start", "length", "ids_crc32", "ids"]
-            yield pa.RecordBatch.from_arrays([pa.array(c, k) for c, k in zip(columns, kinds)], names[: len(columns)])
+        kinds = [pa.int64(), pa.int32(), pa.int64(), pa.int64(), pa.int64(), pa.binary()]
+        names = ["doc_id", "piece", "start", "length", "ids_crc32", "ids"]
+        with encoder(tokenizer).remembering() as memory:
+            for batch in batches:
+                columns = list(zip(*rows_of(memory.encode, np.array([end_id], "<u4").tobytes(), batch))) or [[]] * (5 + keep_ids)
+                yield pa.RecordBatch.from_arrays([pa.array(c, k) for c, k in zip(columns, kinds)], names[: len(columns)])
 
     return documents.select(F.col("doc_id").cast("long").alias("doc_id"), "text").mapInArrow(run, schema)
 

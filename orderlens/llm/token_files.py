@@ -29,10 +29,16 @@ from orderlens.llm.workspace import new_folder, table
 BATCH = 256
 
 
+def arrow_uri(uri: str) -> str:
+    """Spark's name for a file as Arrow knows it: ``s3a`` and ``s3n`` are ``s3``."""
+    scheme, found, rest = uri.partition("://")
+    return f"s3://{rest}" if found and scheme in ("s3a", "s3n") else uri
+
+
 def _file_system(uri: str):
     from pyarrow import fs
 
-    return fs.FileSystem.from_uri(uri)
+    return fs.FileSystem.from_uri(arrow_uri(uri))
 
 
 class SequenceWriter:
@@ -104,7 +110,11 @@ def write_tokens(documents: DataFrame, folder: str, tokenizer: str, end_id: int
     """
 
     def run(batches):
-        encode, end = encoder(tokenizer).encode, np.array([end_id], "<u4").tobytes()
+        with encoder(tokenizer).remembering() as memory:
+            yield from write_shard(batches, memory.encode)
+
+    def write_shard(batches, encode):
+        end = np.array([end_id], "<u4").tobytes()
         shard = TaskContext.get().partitionId()
         file = f"{folder}/tokens-{shard:06d}-{uuid.uuid4().hex}.arrow"
         writer = None
