@@ -30,7 +30,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from orderlens.llm.words import hashed_words
-from orderlens.llm.workspace import table, written
+from orderlens.llm.workspace import removed, table, written
 
 #: The token that ends each text; also what stands before the first word.
 END = np.uint64(0x454E44)
@@ -207,9 +207,8 @@ def _count_classes(shared):
     return run
 
 
-def _near(documents: DataFrame, classes: DataFrame, shared) -> DataFrame:
+def _near(seen: DataFrame, classes: DataFrame) -> DataFrame:
     """Each word with its class and the counts of the classes around it."""
-    seen = written(documents.mapInArrow(_count_classes(shared), "word long, code int, other long, n long"), "neighbours")
     joined = seen.where("other is not null").join(classes.select(F.col("word").alias("other"), "class"), "other")
     counts = seen.where("other is null").select("word", "code", "n").unionByName(joined.select("word", (F.col("code") + F.col("class")).alias("code"), "n"))
     counts = counts.repartition("word").groupBy("word", "code").agg(F.sum("n").alias("n"))
@@ -277,12 +276,16 @@ def train(documents: DataFrame) -> tuple[ClassModel, DataFrame]:
     classes = written(words.mapInArrow(_first_classes(own, of), "word long, n long, class int"), "classes")
     for left in range(ROUNDS, -1, -1):
         shared = documents.sparkSession.sparkContext.broadcast(tuple(frequent(classes, "class")))
-        near = _near(documents, classes, shared)
+        seen = written(documents.mapInArrow(_count_classes(shared), "word long, code int, other long, n long"), "neighbours")
+        near = _near(seen, classes)
         if left:
             near = written(near, "near-classes")
+            removed(seen)
         flow = _flow(near)
         if left:
-            classes = written(near.mapInArrow(_choose(flow), "word long, n long, class int"), "classes")
+            before, classes = classes, written(near.mapInArrow(_choose(flow), "word long, n long, class int"), "classes")
+            removed(near, before)
+    removed(seen, words)
 
     follows = flow + SMOOTHING
     by_class = classes.groupBy("class").agg(F.count("*").alias("v")).toPandas()

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from orderlens.llm.workspace import written
+from orderlens.llm.workspace import removed, written
 
 
 def _hang_on_least(edges: DataFrame, upward: bool) -> DataFrame:
@@ -33,7 +33,8 @@ def components(links: DataFrame) -> DataFrame:
     edges = written(links.select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).where("a != b").distinct(), "links")
     state = None
     while True:
-        edges = written(_hang_on_least(_hang_on_least(edges, upward=True), upward=False), "links")
+        before, edges = edges, written(_hang_on_least(_hang_on_least(edges, upward=True), upward=False), "links")
+        removed(before)
         now = edges.agg(F.count("*"), F.sum(F.xxhash64("a", "b").cast("decimal(38,0)"))).first()
         if now == state:
             return edges.select(F.col("a").alias("node"), F.col("b").alias("component")).unionByName(

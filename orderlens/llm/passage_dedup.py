@@ -37,6 +37,8 @@ ANCHOR_BYTES = 24
 #: Positions hashed at a time, and the text of one suffix array (small enough for a processor's cache).
 SLAB = 1 << 21
 SHARD_BYTES = 1 << 18
+#: 64-bit words of the filter for repeated anchors.
+FILTER_WORDS = 1 << 20
 _A, _B = np.uint64(0x9E3779B97F4A7C15), np.uint64(0xFF51AFD7ED558CCD)
 
 CANDIDATES = "array<struct<start:int,end:int,anchor:long,wide:boolean>>"
@@ -102,6 +104,18 @@ def _list_anchors(length: int, keys_only: bool):
     return run
 
 
+def _possibly(anchors: DataFrame, repeated: DataFrame) -> DataFrame:
+    """Anchors without most of those that don't repeat, by one bit for each anchor that does.
+
+    The bits are ``FILTER_WORDS`` rows at most, whatever the size of the corpus, and so
+    may be sent to every task. In very large corpora they fill up and let more through.
+    """
+    word = F.shiftright("anchor", 6).bitwiseAND(FILTER_WORDS - 1).alias("word")
+    bit = F.expr("shiftleft(1L, cast(anchor & 63 as int))").alias("bit")
+    bits = repeated.select(word, bit).groupBy("word").agg(F.bit_or("bit").alias("bits"))
+    return anchors.select("*", word, bit).join(F.broadcast(bits), "word").where(F.col("bits").bitwiseAND(F.col("bit")) != 0).drop("word", "bit", "bits")
+
+
 def _rows_of(column, *names: str):
     """For each list of records in a column, tuples of the fields named; none for a null."""
     records, at = column.flatten(), 0
@@ -262,7 +276,7 @@ def remove_passages(documents: DataFrame, length: int = 100, widest_anchor: int
     # Read from a table, both sides of the join are shuffled for it, and Spark splits frequent anchors.
     repeated = written(repeated, "repeated-anchors")
     candidates = (
-        known.mapInArrow(_list_anchors(length, False), "anchor long, doc_id long, start int, end int")
+        _possibly(known.mapInArrow(_list_anchors(length, False), "anchor long, doc_id long, start int, end int"), repeated)
         .join(repeated, "anchor")
         .groupBy("doc_id")
         .agg(F.collect_set(F.struct("start", "end", "anchor", (F.col("places") > widest_anchor).alias("wide"))).cast(CANDIDATES).alias("candidates"))

@@ -29,7 +29,7 @@ from pyspark.sql import functions as F
 
 from orderlens.llm.components import components
 from orderlens.llm.words import ODD, hashed_words, mix
-from orderlens.llm.workspace import table, written
+from orderlens.llm.workspace import removed, table, written
 
 #: N-grams that come last in the order: a bound of what every task is sent, 8 bytes each.
 MOST_COMMON = 100_000
@@ -202,13 +202,17 @@ def link_similar(documents: DataFrame, percent: int = 80) -> DataFrame:
     postings = written(texts.mapInArrow(_post(common, percent, boundary), "key long, set_id long"), "postings")
     repeated = postings.groupBy("key").agg(F.count("*").alias("places")).where("places > 1").select("key")
     # Copies of a document have the same postings; they merge while being shuffled.
-    lists = written(postings.join(repeated, "key"), "repeated-postings").distinct()
+    again = written(postings.join(repeated, "key"), "repeated-postings")
+    removed(postings)
+    lists = again.distinct()
     # The centre of a list is the set that shares most with others; near-copies of one text have that text.
     lengths = lists.groupBy("key").agg(F.count("*").alias("length")).where("length > 1")
     weights = lists.join(lengths, "key").groupBy("set_id").agg(F.sum("length").alias("weight"))
-    lists = written(lists.join(lengths.select("key"), "key").join(weights, "set_id"), "lists")
-    centres = lists.groupBy("key").agg(F.max(F.struct("weight", "set_id"))["set_id"].alias("centre"))
-    lists = written(lists.join(centres, "key").select("centre", "set_id").distinct(), "lists-by-centre")
+    weighted = written(lists.join(lengths.select("key"), "key").join(weights, "set_id"), "lists")
+    removed(again)
+    centres = weighted.groupBy("key").agg(F.max(F.struct("weight", "set_id"))["set_id"].alias("centre"))
+    lists = written(weighted.join(centres, "key").select("centre", "set_id").distinct(), "lists-by-centre")
+    removed(weighted)
 
     def verified(pairs: DataFrame) -> DataFrame:
         possible = written(_with_both(pairs, sets, "counts").mapInArrow(_bounded(percent), "a long, b long"), "possible-links")
@@ -216,7 +220,9 @@ def link_similar(documents: DataFrame, percent: int = 80) -> DataFrame:
         # Written, so that Spark knows the size: while few sets are left, the texts stay where they are.
         used = written(sets.join(used, "set_id").select("doc_id", "set_id"), "sets-to-compare")
         contents = written(used.join(texts, "doc_id").mapInArrow(_contents, "set_id long, grams binary"), "set-contents")
-        return written(_with_both(possible, contents, "grams").mapInArrow(_similar(percent), "a long, b long"), "links")
+        found = written(_with_both(possible, contents, "grams").mapInArrow(_similar(percent), "a long, b long"), "links")
+        removed(possible, used, contents)
+        return found
 
     links = verified(lists.where("set_id != centre").select(F.col("set_id").alias("a"), F.col("centre").alias("b")).distinct())
     part = components(links)
@@ -227,8 +233,11 @@ def link_similar(documents: DataFrame, percent: int = 80) -> DataFrame:
     # Each differing bit is at least one n-gram that only one of two sets has.
     unlike = sum((F.bit_count(F.col(f"{b}_a").bitwiseXOR(F.col(f"{b}_b"))) for b in BITS), F.lit(0))
     may_link = (F.col("component_a") > F.col("component_b")) & ((100 + percent) * unlike <= (100 - percent) * (F.col("n_a") + F.col("n_b")))
+    removed(lists)
     across = strays.join(others, (strays["centre"] == others["centre"]) & may_link).select(F.col("set_id_a").alias("a"), F.col("set_id_b").alias("b")).distinct()
-    part = components(links.unionByName(verified(across)))
+    more = verified(across)
+    part = components(links.unionByName(more))
+    removed(placed, links, more)
 
     grouped = members.select("doc_id", "set_id", "n").join(part.withColumnRenamed("node", "set_id"), "set_id", "left")
     grouped = grouped.withColumn("component", F.coalesce("component", "set_id"))
