@@ -7,6 +7,8 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
+#: Spark's setting to remove an execution's shuffle files at its end.
+SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 DOCUMENT_COLUMNS = ["doc_id", "text", "lang", "source", "n_chars"]
 
 
@@ -38,10 +40,16 @@ def new_folder(spark: SparkSession, purpose: str) -> str:
 def written(df: DataFrame, purpose: str) -> DataFrame:
     """Write a table to the shared folder and read it back, which cuts its lineage.
 
-    Later jobs then survive lost executors without running earlier ones again.
+    Later jobs then survive lost executors without running earlier ones again,
+    so the shuffle files behind the table are removed as soon as it is there.
     """
-    path = new_folder(df.sparkSession, purpose)
-    df.write.parquet(path)
+    path, conf = new_folder(df.sparkSession, purpose), df.sparkSession.conf
+    before = conf.get(SHUFFLE_CLEANUP, "false")
+    conf.set(SHUFFLE_CLEANUP, "true")
+    try:
+        df.write.parquet(path)
+    finally:
+        conf.set(SHUFFLE_CLEANUP, before)
     out = df.sparkSession.read.schema(df.schema).parquet(path)
     out.written_to = path
     return out
