@@ -251,7 +251,7 @@ def agg_max_per_key_job(spark: SparkSession, root: str) -> DataFrame:
 def agg_sum_count_avg_job(spark: SparkSession, root: str) -> DataFrame:
     h = _t(spark, root).order_headers
     value = to_major_units("order_total_paise")
-    return h.groupBy("city_id", "state").agg(F.sum(value).alias("value"), F.count("order_total_paise").alias("orders"), F.avg(value).alias("mean"))
+    return h.groupBy("city_id", "state").agg(F.sum(value).alias("value"), F.count("*").alias("orders"), F.avg(value).alias("mean"))
 
 
 def agg_count_distinct_job(spark: SparkSession, root: str) -> DataFrame:

@@ -8,10 +8,11 @@ CSV file for hand-over, or an append-only alert outbox.
 from __future__ import annotations
 
 import math
+import time
 import uuid
 from collections.abc import Sequence
 from contextlib import contextmanager
-from datetime import datetime
+from datetime import datetime, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -26,17 +27,24 @@ class RunInProgress(RuntimeError):
     """A previous run of the same job still holds its lock."""
 
 
+#: A run that takes longer has failed without giving its lock back.
+LONGEST_RUN = timedelta(hours=6)
+
+
 @contextmanager
-def run_lock(spark: SparkSession, folder: str, name: str):
-    """Hold ``<folder>/_locks/<name>`` for the duration of a run.
+def run_lock(spark: SparkSession, folder: str, name: str, longest: timedelta = LONGEST_RUN):
+    """Hold ``<folder>/_locks/<name>.<number>`` for the duration of a run.
 
-    The lock file is created atomically on the shared file system; if it
-    exists, a previous run is still going and ``RunInProgress`` is raised so
-    the caller skips this run. The lock is removed by the run that made it.
+    The lock file is created atomically on the shared file system. While another
+    run holds one, ``RunInProgress`` is raised so the caller skips this run. The
+    lock of a run that was killed stays, but counts for ``longest`` only; after that the
+    next number is free. A run removes only its own lock.
     """
-    fs, _ = hadoop_fs(spark, folder)
-    jvm = spark.sparkContext._jvm
-    lock = jvm.org.apache.hadoop.fs.Path(f"{folder}/_locks/{name}")
+    fs, held = hadoop_fs(spark, f"{folder}/_locks/{name}.*")
+    locks = {int(s.getPath().getName().rpartition(".")[2]): s.getModificationTime() for s in fs.globStatus(held) or ()}
+    if locks and time.time() * 1000 - max(locks.values()) < longest.total_seconds() * 1000:
+        raise RunInProgress(name)
+    _, lock = hadoop_fs(spark, f"{folder}/_locks/{name}.{max(locks, default=0) + 1}")
     if not fs.createNewFile(lock):
         raise RunInProgress(name)
     try:
@@ -77,6 +85,11 @@ def export_bounce_report(spark: SparkSession, root: str, path: str, as_of: datet
     return write_csv(bounces, path, single_file=True)
 
 
+def export_pincode_mapping(spark: SparkSession, root: str, path: str) -> str:
+    """The home city's postal codes and their stores as one UTF-8 CSV file, replaced in full."""
+    return write_csv(inventory.pincode_store_mapping_job(spark, root), path, single_file=True)
+
+
 def publish_abandoned_carts(spark: SparkSession, root: str, path: str, as_of: datetime = orders.CART_CLOCK) -> None:
     """The abandoned carts of the UTC month of ``as_of`` into that month's
     partition only, which is emptied if there are none."""
@@ -127,7 +140,10 @@ def append_new_order_alerts(spark: SparkSession, root: str, outbox: str, as_of=D
         last = _last_alert_run(spark, outbox, as_of)
         if last is not None:
             minutes = max(minutes, math.ceil((as_of - last).total_seconds() / 60))
-        already = spark.read.schema(OUTBOX_SCHEMA).parquet(outbox).select(F.explode("order_ids").alias("order_id"))
+        # An order confirmed in the look-back was alerted after its start, so older runs need no reading.
+        start = f"{as_of - timedelta(minutes=minutes):{RUN_CLOCK}}"
+        sent = spark.read.schema(f"{OUTBOX_SCHEMA}, run string").parquet(outbox).where(F.col("run") >= start)
+        already = sent.select(F.explode("order_ids").alias("order_id"))
         found = alerts.new_orders(t, as_of, minutes, already_sent=already)
         messages = alerts.alert_outbox(
             spark, found, t.stores, alerts.ALERT_ADMINS, alerts.ALERT_CONTACTS, alerts.ALERT_PREFIX, 2, alerts.ALERT_SIGNATURE,

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from urllib.parse import unquote
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DateType, LongType, StructType
@@ -19,7 +21,9 @@ LANDED = StructType([*LOG.fields]).add("batch", LongType()).add("local_date", Da
 def _check_files(batch: DataFrame) -> None:
     """Fail on a new file that lacks a declared column; Spark would read NULLs."""
     for row in batch.select(F.input_file_name().alias("file")).distinct().collect():
-        conform(batch.sparkSession.read.parquet(row.file), LOG, row.file)
+        # The name is an encoded address, in which a blank is %20.
+        path = unquote(row.file)
+        conform(batch.sparkSession.read.parquet(path), LOG, path)
 
 
 def land_batch(batch: DataFrame, number: int, table_path: str) -> None:

@@ -25,7 +25,20 @@ def test_item_sales_skips_while_locked(spark, sf001, scratch):
     with publishing.run_lock(spark, locks, "item_sales_hourly"):
         assert publishing.publish_item_sales_hourly(spark, sf001, f"{scratch}/items", locks) is False
     assert publishing.publish_item_sales_hourly(spark, sf001, f"{scratch}/items", locks) is True
-    assert not os.path.exists(f"{locks}/_locks/item_sales_hourly")
+    assert not [f for f in os.listdir(f"{locks}/_locks") if f.startswith("item_sales")]
+
+
+def test_lock_of_a_killed_run_expires(spark, scratch):
+    os.makedirs(f"{scratch}/_locks")
+    killed = f"{scratch}/_locks/alerts.1"
+    open(killed, "w").close()
+    with pytest.raises(publishing.RunInProgress), publishing.run_lock(spark, scratch, "alerts"):
+        pass
+    os.utime(killed, (0, 0))
+    with publishing.run_lock(spark, scratch, "alerts"):
+        with pytest.raises(publishing.RunInProgress), publishing.run_lock(spark, scratch, "alerts"):
+            pass
+    assert os.path.exists(killed)
 
 
 def test_bounce_export_is_one_csv_file(spark, sf001, scratch):

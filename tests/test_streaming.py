@@ -62,7 +62,7 @@ def test_ingest_stream_restart(spark, sf001, log_parts, scratch):
 
 def test_ingest_keeps_late_rows_and_skips_repeated_files(spark, scratch):
     """Rows made up for the test: one is 11 days late, one file comes twice."""
-    src, table, ckpt = f"{scratch}/src", f"{scratch}/table", f"{scratch}/ckpt"
+    src, table, ckpt = f"{scratch}/new files", f"{scratch}/table", f"{scratch}/ckpt"
     row = lambda i, at: dict(id=i, order_id=1, to_state=3, state_changed_on=ts(at) if at else None)
     files = [[row(1, "2025-06-20 10:00"), row(2, None)], [row(3, "2025-06-09 10:00"), row(3, "2025-06-09 10:00")], [row(1, "2025-06-20 10:00"), row(2, None)]]
     for i, rows in enumerate(files):
