@@ -22,6 +22,8 @@ sets are compared.
 
 from __future__ import annotations
 
+from functools import reduce
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
@@ -34,6 +36,8 @@ from orderlens.llm.workspace import removed, table, written
 #: N-grams that come last in the order: a bound of what every task is sent, 8 bytes each.
 MOST_COMMON = 100_000
 BUCKETS = 64
+#: Sets are compared in parts by the first bits of their n-grams, so only one part of them is shuffled at a time.
+PARTS, PART_SHIFT = 4, 62
 #: Columns of a set's bitmap: bit i tells whether an n-gram hashes to i.
 BITS = [f"bits{i}" for i in range(8)]
 
@@ -134,18 +138,15 @@ def _bounded(percent: int):
     return run
 
 
-def _similar(percent: int):
-    def run(batches):
-        for batch in batches:
-            keep = []
-            for a, b in zip(batch["grams_a"], batch["grams_b"]):
-                a, b = np.frombuffer(a.as_buffer(), np.uint64), np.frombuffer(b.as_buffer(), np.uint64)
-                both = len(np.intersect1d(a, b, assume_unique=True))
-                keep.append(100 * both >= percent * (len(a) + len(b) - both))
-            keep = pa.array(keep, pa.bool_())
-            yield pa.RecordBatch.from_arrays([batch["a"].filter(keep), batch["b"].filter(keep)], ["a", "b"])
-
-    return run
+def _shared(batches):
+    """How many n-grams of one part each pair has, and shares."""
+    for batch in batches:
+        counts = []
+        for a, b in zip(batch["grams_a"], batch["grams_b"]):
+            a, b = np.frombuffer(a.as_buffer(), np.uint64), np.frombuffer(b.as_buffer(), np.uint64)
+            counts.append((len(a) + len(b), len(np.intersect1d(a, b, assume_unique=True))))
+        sums, both = np.array(counts, np.int64).reshape(-1, 2).T
+        yield pa.RecordBatch.from_arrays([batch["a"], batch["b"], pa.array(sums), pa.array(both)], ["a", "b", "sizes", "both"])
 
 
 def _contents(batches):
@@ -153,8 +154,9 @@ def _contents(batches):
     for batch in batches:
         found = [shingles(text.as_buffer()) for text in batch["text"]]
         keep = pa.array([_set_id(x) == s if len(x) else False for x, s in zip(found, batch["set_id"].to_pylist())], pa.bool_())
-        grams = pa.array([x.tobytes() for x in found], pa.binary())
-        yield pa.RecordBatch.from_arrays([batch["set_id"].filter(keep), grams.filter(keep)], ["set_id", "grams"])
+        for part in range(PARTS):
+            grams = pa.array([x[x >> np.uint64(PART_SHIFT) == part].tobytes() for x in found], pa.binary())
+            yield pa.RecordBatch.from_arrays([batch["set_id"].filter(keep), pa.array([part] * len(found), pa.int32()).filter(keep), grams.filter(keep)], ["set_id", "part", "grams"])
 
 
 def _with_both(pairs: DataFrame, sets: DataFrame, column: str) -> DataFrame:
@@ -219,9 +221,14 @@ def link_similar(documents: DataFrame, percent: int = 80) -> DataFrame:
         used = possible.select(F.explode(F.array("a", "b")).alias("set_id")).distinct()
         # Written, so that Spark knows the size: while few sets are left, the texts stay where they are.
         used = written(sets.join(used, "set_id").select("doc_id", "set_id"), "sets-to-compare")
-        contents = written(used.join(texts, "doc_id").mapInArrow(_contents, "set_id long, grams binary"), "set-contents")
-        found = written(_with_both(possible, contents, "grams").mapInArrow(_similar(percent), "a long, b long"), "links")
-        removed(possible, used, contents)
+        contents = written(used.join(texts, "doc_id").mapInArrow(_contents, "set_id long, part int, grams binary"), "set-contents")
+        shared = [
+            written(_with_both(possible, contents.where(F.col("part") == part), "grams").mapInArrow(_shared, "a long, b long, sizes long, both long"), "shared-grams")
+            for part in range(PARTS)
+        ]
+        counts = reduce(DataFrame.unionByName, shared).groupBy("a", "b").agg(F.sum("sizes").alias("sizes"), F.sum("both").alias("both"))
+        found = written(counts.where(100 * F.col("both") >= percent * (F.col("sizes") - F.col("both"))).select("a", "b"), "links")
+        removed(possible, used, contents, *shared)
         return found
 
     links = verified(lists.where("set_id != centre").select(F.col("set_id").alias("a"), F.col("centre").alias("b")).distinct())
