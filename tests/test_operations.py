@@ -88,13 +88,11 @@ def test_store_staff_keeps_managers_of_unknown_users(spark):
 def test_shipped_quantities_group_on_both_ids(spark):
     t = tables(
         spark,
-        invoices=[{"id": 10, "order_id": 1, "created_at": ts("2025-01-05 00:00")}, {"id": 11, "order_id": 12, "created_at": ts("2025-01-05 00:00")},
-                  {"id": 12, "order_id": 1, "created_at": ts("2023-01-05 00:00")}],
         invoice_items=[
-            {"id": 1, "invoice_id": 10, "order_id": 1, "variant_id": 23, "quantity": 2, "shipped_qty": 1, "created_at": ts("2025-01-05 00:00")},
-            {"id": 2, "invoice_id": 10, "order_id": 1, "variant_id": 23, "quantity": 1, "shipped_qty": 1, "created_at": ts("2023-01-05 00:00")},
-            {"id": 3, "invoice_id": 11, "order_id": 12, "variant_id": 3, "quantity": 5, "shipped_qty": 5, "created_at": ts("2025-01-05 00:00")},
-            {"id": 4, "invoice_id": 12, "order_id": 1, "variant_id": 23, "quantity": 9, "shipped_qty": 9, "created_at": ts("2023-01-05 00:00")},
+            {"id": 1, "invoice_id": 10, "invoiced_at": ts("2025-01-05 00:00"), "order_id": 1, "variant_id": 23, "quantity": 2, "shipped_qty": 1, "created_at": ts("2025-01-05 00:00")},
+            {"id": 2, "invoice_id": 10, "invoiced_at": ts("2025-01-05 00:00"), "order_id": 1, "variant_id": 23, "quantity": 1, "shipped_qty": 1, "created_at": ts("2023-01-05 00:00")},
+            {"id": 3, "invoice_id": 11, "invoiced_at": ts("2025-01-05 00:00"), "order_id": 12, "variant_id": 3, "quantity": 5, "shipped_qty": 5, "created_at": ts("2025-01-05 00:00")},
+            {"id": 4, "invoice_id": 12, "invoiced_at": ts("2023-01-05 00:00"), "order_id": 1, "variant_id": 23, "quantity": 9, "shipped_qty": 9, "created_at": ts("2023-01-05 00:00")},
         ],
     )
     since = datetime(2024, 1, 1)
