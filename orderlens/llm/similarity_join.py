@@ -35,6 +35,8 @@ from orderlens.llm.workspace import removed, table, written
 
 #: N-grams that come last in the order: a bound of what every task is sent, 8 bytes each.
 MOST_COMMON = 100_000
+#: N-grams that a task counts at once, 16 bytes each. Beyond it the rarest are forgotten, which only affects the order.
+COUNTED = 2_000_000
 BUCKETS = 64
 #: Sets are compared in parts by the first bits of their n-grams, so only one part of them is shuffled at a time.
 PARTS, PART_SHIFT = 4, 62
@@ -98,13 +100,31 @@ def _post(common: np.ndarray, percent: int, boundary: int):
     return run
 
 
-def _describe(percent: int):
-    """A row for each document, and one for each n-gram that a task sees again and again."""
+def _recount(keys: np.ndarray, places: np.ndarray, more: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
+    """Add the n-grams of more sets to the counts of those found again and again."""
+    new, times = np.unique(np.concatenate([np.empty(0, np.uint64), *more]), return_counts=True)
+    known = np.isin(new, keys, assume_unique=True)
+    kept = known | (times > 1)
+    keys, at = np.unique(np.concatenate([keys, new[kept]]), return_inverse=True)
+    places = np.bincount(at, np.concatenate([places, times[kept]]), len(keys)).astype(np.int64)
+    if len(keys) > MOST_COMMON:
+        most = np.argpartition(places, -MOST_COMMON)[-MOST_COMMON:]
+        keys, places = keys[most], places[most]
+    return keys, places
+
+
+def _describe():
+    """A row for each document, and one for each n-gram that a task sees again and again in different sets.
+
+    All n-grams of a set are counted: were it only the first ones, those that take
+    the place of common n-grams could be just as common.
+    """
     names = ["doc_id", "set_id", "n", "counts", *BITS, "key", "places"]
     kinds = [pa.int64(), pa.int64(), pa.int64(), pa.binary(), *[pa.int64()] * len(BITS), pa.int64(), pa.int64()]
 
     def run(batches):
-        seen = [np.empty(0, np.uint64)]
+        met, seen, waiting = set(), [], 0
+        keys, places = np.empty(0, np.uint64), np.empty(0, np.int64)
         for batch in batches:
             rows = []
             for doc, text in zip(batch["doc_id"].to_pylist(), batch["text"]):
@@ -112,14 +132,19 @@ def _describe(percent: int):
                 counts = np.minimum(np.bincount((found >> np.uint64(58)).astype(np.int64), minlength=BUCKETS), 65_535).astype(np.uint16)
                 bits = np.zeros(64 * len(BITS), np.uint8)
                 bits[(found >> np.uint64(40)).astype(np.int64) % len(bits)] = 1
-                rows.append((doc, _set_id(found) if len(found) and doc is not None else None, len(found), counts.tobytes(), *np.packbits(bits).view(np.int64).tolist(), None, None))
-                seen.append(found[: first_count(len(found), percent, 1)])
+                name = _set_id(found) if len(found) and doc is not None else None
+                rows.append((doc, name, len(found), counts.tobytes(), *np.packbits(bits).view(np.int64).tolist(), None, None))
+                if name is not None and name not in met:
+                    met.add(name)
+                    seen.append(found)
+                    waiting += len(found)
+                if waiting > COUNTED:
+                    (keys, places), seen, waiting = _recount(keys, places, seen), [], 0
             columns = zip(*rows) if rows else [[]] * len(names)
             yield pa.RecordBatch.from_arrays([pa.array(c, k) for c, k in zip(columns, kinds)], names)
-        keys, places = np.unique(np.concatenate(seen), return_counts=True)
-        keys, places = keys[places > 1].view(np.int64), places[places > 1]
+        keys, places = _recount(keys, places, seen)
         nothing = [pa.nulls(len(keys), k) for k in kinds[:-2]]
-        yield pa.RecordBatch.from_arrays([*nothing, pa.array(keys), pa.array(places.astype(np.int64))], names)
+        yield pa.RecordBatch.from_arrays([*nothing, pa.array(keys.view(np.int64)), pa.array(places)], names)
 
     return run
 
@@ -169,10 +194,11 @@ def light_boundary(repeated: DataFrame, members: DataFrame, percent: int) -> int
     """The largest set for which pairs of first n-grams cost less than scanning lists.
 
     A set with p first n-grams makes p(p+1)/2 pairs, or p keys whose lists have to be
-    scanned. The mean length of a list, seen from a posting, is measured.
+    scanned. The mean length of a list, seen from a posting, is measured over the n-grams
+    that tasks found again.
     """
     in_lists = repeated.where("places <= 8").agg(F.sum(F.col("places") * F.col("places"))).first()[0] or 0
-    keys = members.agg(F.sum(F.col("n") * (100 - percent) / 100 + 1)).first()[0] or 1
+    keys = members.agg(F.sum("n")).first()[0] or 1
     length, size = 1 + in_lists / keys, 1
     while first_count(size + 1, percent, 1) <= 2 * length + 1:
         size += 1
@@ -191,7 +217,7 @@ def link_similar(documents: DataFrame, percent: int = 80) -> DataFrame:
     texts = docs.where("text is not null and doc_id is not null")
 
     schema = f"doc_id long, set_id long, n long, counts binary, {', '.join(f'{b} long' for b in BITS)}, key long, places long"
-    described = written(docs.mapInArrow(_describe(percent), schema), "sets")
+    described = written(docs.mapInArrow(_describe(), schema), "sets")
     here = described.where("key is not null").groupBy("key").agg(F.sum("places").alias("places"))
     common = [r.key for r in here.where("places > 8").orderBy(F.desc("places"), "key").limit(MOST_COMMON).collect()]
     common = np.sort(np.array(common, np.int64).view(np.uint64))

@@ -2,11 +2,15 @@
 
 import random
 import re
+from collections import Counter
 
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute
 import pytest
 
 from orderlens.llm.components import components
-from orderlens.llm.similarity_join import link_similar
+from orderlens.llm.similarity_join import _describe, _keys, link_similar, shingles
 
 
 def plain(rows):
@@ -61,6 +65,18 @@ def test_odd_rows(spark, documents):
     assert link_similar(made.limit(0)).count() == 0
 
 
+def test_pages_of_stock_sentences_seldom_meet():
+    """Unlike pages made of the same sentences are told apart by what is rare in them."""
+    rng = random.Random(3)
+    stock = [" ".join("".join(rng.choice("abcdefgh") for _ in range(5)) for _ in range(12)) for _ in range(100)]
+    pages = [" ".join(rng.sample(stock, 12)) for _ in range(600)]
+    batch = pa.RecordBatch.from_pydict({"doc_id": range(len(pages)), "text": pages})
+    *_, counted = _describe()(iter([batch]))
+    common = np.sort(counted["key"].filter(pa.compute.greater(counted["places"], 8)).to_numpy().view(np.uint64))
+    lists = Counter(key for page in pages for key in _keys(shingles(page.encode()), common, 80, 14).tolist())
+    assert sum(n * (n - 1) // 2 for n in lists.values()) < 10 * len(pages)
+
+
 def test_components(spark):
     chain = [(i, i + 1) for i in range(40)] + [(50, 60), (60, 70), (55, 70), (80, 80)]
     got = {r.node: r.component for r in components(spark.createDataFrame(chain, "a long, b long")).collect()}
