@@ -16,11 +16,11 @@ import inspect
 
 from pyspark.sql import SparkSession
 
-from orderlens.plans import alerts, blocks, customers, full_report, funnels, ingest, inventory, orders, promotions, retention, sales
+from orderlens.plans import alerts, blocks, customers, full_report, funnels, ingest, inventory, ledgers, orders, performance, promotions, retention, sales
 from orderlens.session import apply_conf, input_size, recommended_conf
 from orderlens.sources.files import publish_snapshot, write_csv
 
-_MODULES = (orders, full_report, sales, customers, retention, funnels, promotions, inventory, alerts, ingest, blocks)
+_MODULES = (orders, full_report, sales, customers, retention, funnels, promotions, ledgers, inventory, performance, alerts, ingest, blocks)
 
 
 def reports() -> dict:

@@ -2,7 +2,7 @@
 
 import pytest
 
-from orderlens.plans import alerts, customers, full_report, funnels, inventory, orders, promotions, retention, sales
+from orderlens.plans import alerts, customers, full_report, funnels, inventory, ledgers, orders, performance, promotions, retention, sales
 from tests.oracle import assert_same, run_sql
 
 CASES = {
@@ -66,6 +66,11 @@ CASES = {
     "assignment_outcome": (inventory.assignment_outcome_job, inventory.ASSIGNMENT_OUTCOME_SQL),
     "shipped_quantities": (inventory.shipped_quantities_job, inventory.SHIPPED_QUANTITIES_SQL),
     "stale_stores": (inventory.stale_stores_job, inventory.STALE_STORES_SQL),
+    "cashback_reconciliation": (ledgers.cashback_reconciliation_job, ledgers.CASHBACK_RECONCILIATION_SQL),
+    "wallet_points_ageing": (ledgers.wallet_points_ageing_job, ledgers.WALLET_POINTS_AGEING_SQL),
+    "fulfilment_cycle_times": (performance.fulfilment_cycle_times_job, performance.FULFILMENT_CYCLE_TIMES_SQL),
+    "store_backlog_daily": (performance.store_backlog_daily_job, performance.STORE_BACKLOG_DAILY_SQL),
+    "sales_cube": (performance.sales_cube_job, performance.SALES_CUBE_SQL),
 }
 
 # Queries whose oracle may rightly return no rows.
