@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from orderlens.llm.expressions import BLANKS
-from orderlens.llm.workspace import table, written
+from orderlens.llm.workspace import free_name, table, written
 
 #: log2 of the sketch's registers, and the relative error allowed for: five times its standard error.
 SKETCH_BITS = 10
@@ -45,21 +45,24 @@ def remove_common_lines(documents: DataFrame, min_sites: int = 10) -> DataFrame:
 
     A site is a ``source``; null is none. All rows and columns stay, also rows
     that lose all their text; null texts stay null. Rows that repeat a ``doc_id``
-    lose the lines at the same places. Rows without an id keep their text.
+    lose the lines at the same places. Rows without an id keep their text. A
+    column ``_lines_removed`` of the input is replaced.
     """
+    own = [c for c in documents.columns if c.lower() != "_lines_removed"]
+    places = free_name("_places", documents.columns)
     gone = (
         document_lines(documents).where("doc_id is not null")
         .join(written(common_lines(documents, min_sites), "common-lines"), "key")
         .where("first is not null and doc_id != first")
         .groupBy("doc_id")
-        .agg(F.collect_set("place").alias("_places"))
+        .agg(F.collect_set("place").alias(places))
     )
-    rest = F.filter(F.split("text", "\n"), lambda line, i: ~F.array_contains("_places", i))
-    removed = F.coalesce(F.size("_places"), F.lit(0)).cast("long")
+    rest = F.filter(F.split("text", "\n"), lambda line, i: ~F.array_contains(places, i))
+    removed = F.coalesce(F.size(places), F.lit(0)).cast("long")
     return (
         documents.join(gone, "doc_id", "left")
-        .withColumn("text", F.when(F.col("_places").isNull(), F.col("text")).otherwise(F.array_join(rest, "\n")))
-        .select(*(F.col(f"`{c}`") for c in documents.columns), F.when(F.col("_places").isNull(), F.lit(0).cast("long")).otherwise(removed).alias("_lines_removed"))
+        .withColumn("text", F.when(F.col(places).isNull(), F.col("text")).otherwise(F.array_join(rest, "\n")))
+        .select(*(F.col(f"`{c}`") for c in own), F.when(F.col(places).isNull(), F.lit(0).cast("long")).otherwise(removed).alias("_lines_removed"))
     )
 
 

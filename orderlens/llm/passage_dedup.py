@@ -31,7 +31,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from orderlens.llm.suffixes import common_prefixes, suffix_array
-from orderlens.llm.workspace import table, written
+from orderlens.llm.workspace import free_name, table, written
 
 ANCHOR_BYTES = 24
 #: Positions hashed at a time, and the text of one suffix array (small enough for a processor's cache).
@@ -235,7 +235,7 @@ def _removed(candidates, firsts, n: int, length: int) -> np.ndarray:
     return np.cumsum(np.bincount(edges[::2], minlength=n + 1) - np.bincount(edges[1::2], minlength=n + 1))[:n] > 0
 
 
-def _apply(length: int, digests: bool, carry: list[str]):
+def _apply(length: int, digests: bool, carry: list[str], names: list[str]):
     def run(batches):
         for batch in batches:
             rest, counts = [], []
@@ -250,8 +250,7 @@ def _apply(length: int, digests: bool, carry: list[str]):
             else:
                 # A cut inside a character leaves bytes that are no text; they go too.
                 last = pa.array([None if t is None else x.decode("utf-8", "ignore") for x, t in zip(rest, batch["text"].to_pylist())], pa.string())
-            names = ["doc_id", "n_bytes", "n_removed", "n_spans", "rest"]
-            yield pa.RecordBatch.from_arrays([batch["doc_id"], *sizes, last, *(batch[f"_{c}"] for c in carry)], names + carry)
+            yield pa.RecordBatch.from_arrays([batch["doc_id"], *sizes, last, *(batch[f"_{c}"] for c in carry)], names)
 
     return run
 
@@ -260,7 +259,7 @@ def remove_passages(documents: DataFrame, length: int = 100, widest_anchor: int
     """Texts without the bytes of repeated passages.
 
     ``documents`` needs ``doc_id`` and ``text``; of other columns those named in
-    ``carry`` come out too. Returns doc_id, n_bytes, n_removed, n_spans and
+    ``carry`` come out too, with an underscore before names that the result has itself. Returns doc_id, n_bytes, n_removed, n_spans and
     ``rest``: the remaining text, or with ``digests`` the SHA-256 of its bytes. A
     null text has no bytes.
     ``doc_id`` names a document: rows that repeat one with its text are the same
@@ -301,8 +300,8 @@ def remove_passages(documents: DataFrame, length: int = 100, widest_anchor: int
     )
     schema = StructType.fromDDL("doc_id long, n_bytes long, n_removed long, n_spans long, rest string")
     for column in carry:
-        schema = schema.add(column, documents.schema[column].dataType)
-    return marked.join(firsts, "doc_id", "left").mapInArrow(_apply(length, digests, list(carry)), schema)
+        schema = schema.add(free_name(column, schema.names), documents.schema[column].dataType)
+    return marked.join(firsts, "doc_id", "left").mapInArrow(_apply(length, digests, list(carry), schema.names), schema)
 
 
 def passage_report(spark: SparkSession, root: str) -> DataFrame:

@@ -20,7 +20,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from orderlens.llm.expressions import BLANKS, count_of, let, words
-from orderlens.llm.workspace import table
+from orderlens.llm.workspace import free_name, table
 
 SYMBOLS = "#*$%&|<>"
 WINDOW = 8
@@ -175,21 +175,22 @@ def learn_rules(documents: DataFrame, labels: DataFrame, most_labelled: int = 10
     return learn([r.asDict() for r in sorted(rows, key=lambda r: (r.doc_id * 0x9E3779B1) % 2**32)])
 
 
-def judge(documents: DataFrame, rules: list[Rule]) -> DataFrame:
-    """Documents with their statistics in ``_stats`` and the verdict in ``_kept``.
+def judge(documents: DataFrame, rules: list[Rule], stats: str = "_stats", kept: str = "_kept") -> DataFrame:
+    """Documents with their statistics and the verdict in the columns ``stats`` and ``kept``.
 
     Null and empty texts have no words and fail. No row is added or lost.
     """
-    stats = documents.withColumn("_stats", statistics(F.col("text")))
-    verdict = F.when(base_failed(F.col("_stats")), F.lit(False))
+    judged = documents.withColumn(stats, statistics(F.col("text")))
+    verdict = F.when(base_failed(F.col(stats)), F.lit(False))
     for rule in rules:
-        verdict = verdict.when(rule.column(F.col("_stats")), F.lit(False))
-    return stats.withColumn("_kept", verdict.otherwise(True))
+        verdict = verdict.when(rule.column(F.col(stats)), F.lit(False))
+    return judged.withColumn(kept, verdict.otherwise(True))
 
 
 def keep_good(documents: DataFrame, labels: DataFrame) -> DataFrame:
     """The documents that no rule rejects, with their own columns."""
-    return judge(documents, learn_rules(documents, labels)).where("_kept").select(*(F.col(f"`{c}`") for c in documents.columns))
+    stats, kept = (free_name(name, documents.columns) for name in ("_stats", "_kept"))
+    return judge(documents, learn_rules(documents, labels), stats, kept).where(F.col(kept)).select(*(F.col(f"`{c}`") for c in documents.columns))
 
 
 def quality_report(spark: SparkSession, root: str) -> DataFrame:

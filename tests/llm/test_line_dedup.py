@@ -42,3 +42,10 @@ def test_odd_rows(spark, documents):
     assert sorted(r.text for r in out.collect()) == sorted(r[1] for r in rows)
     assert out.columns == [*made.columns, "_lines_removed"]
     assert remove_common_lines(made.limit(0)).count() == 0
+
+
+def test_columns_with_names_used_inside(spark, documents):
+    made = documents([(i, f"menu\nown {i}", "en", f"site{i}", 7) for i in range(9)]).withColumnRenamed("lang", "_places").withColumnRenamed("n_chars", "_lines_removed")
+    out = remove_common_lines(made, 5)
+    assert out.columns == ["doc_id", "text", "_places", "source", "_lines_removed"]
+    assert sorted(tuple(r) for r in out.collect())[7:] == [(i, f"own {i}", "en", f"site{i}", 1) for i in (7, 8)]

@@ -48,6 +48,9 @@ def test_odd_rows(spark, documents):
     got = sorted((r.doc_id or 0, r.n_removed, r.rest) for r in remove_passages(made).collect() if r.rest is not None)
     assert got == [(0, 0, copy), (1, 0, copy), (1, 0, copy)]
     assert remove_passages(made.limit(0)).count() == 0
+    carried = remove_passages(made.withColumnRenamed("source", "rest"), carry=("rest", "start"))
+    assert carried.columns == ["doc_id", "n_bytes", "n_removed", "n_spans", "rest", "_rest", "start"]
+    assert {(r["_rest"], r.start) for r in carried.collect()} == {("site0", "en"), ("site1", "en"), ("site2", "en")}
 
 
 def test_texts_that_share_an_id(spark, documents):

@@ -48,11 +48,13 @@ def test_rejects_bad_and_keeps_clean(spark, documents):
     clean = lambda: " ".join(word() for _ in range(60))
     bad = lambda: " ".join(word() + "%%%" for _ in range(60))
     made = [(i, bad() if i % 4 == 0 else clean()) for i in range(600)] + [(None, clean()), (600, None), (601, "too short")]
-    docs = documents(made).withColumn("kept", F.lit("own"))
+    docs = documents(made).withColumn("_kept", F.lit("own")).withColumn("_stats", F.lit("own"))
     labels = spark.createDataFrame([(i, int(i % 4 > 0), 0) for i in range(300)] + [(None, 1, 0), (5, None, 0)], "doc_id long, quality int, toxic int")
     kept = keep_good(docs, labels)
     assert kept.columns == docs.columns
-    ids = [r.doc_id for r in kept.collect()]
+    rows = kept.collect()
+    ids = [r.doc_id for r in rows]
+    assert {(r["_kept"], r["_stats"]) for r in rows} == {("own", "own")}
     assert sorted(i for i in ids if i is not None) == [i for i in range(600) if i % 4] and None in ids
     assert keep_good(docs.limit(0), labels.limit(0)).count() == 0
-    assert judge(docs, [Rule((("n_words", True, 0.0),))]).where("_kept").count() == 0
+    assert judge(docs.drop("_kept", "_stats"), [Rule((("n_words", True, 0.0),))]).where("_kept").count() == 0
