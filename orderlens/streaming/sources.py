@@ -11,12 +11,16 @@ from orderlens.sources.schemas import SCHEMAS
 def status_log_stream(
     spark: SparkSession, folder: str, pattern: str = "order_status_logs*.parquet", max_files: int | None = None
 ) -> DataFrame:
-    """Read status-log extract files arriving in ``folder`` as a stream,
-    with the declared schema enforced on every file."""
-    reader = spark.readStream.schema(SCHEMAS["order_status_logs"]).option("pathGlobFilter", pattern)
+    """Read status-log extracts arriving in ``folder`` as a stream,
+    with the declared schema enforced on every file.
+
+    An extract is one file, or a folder of part files as Spark writes it. So the
+    pattern is part of the path; a filter would apply to the names of part files.
+    """
+    reader = spark.readStream.schema(SCHEMAS["order_status_logs"])
     if max_files is not None:
         reader = reader.option("maxFilesPerTrigger", max_files)
-    return reader.parquet(folder)
+    return reader.parquet(f"{folder.rstrip('/')}/{pattern}")
 
 
 def with_event_time(df: DataFrame, col: str = "state_changed_on") -> DataFrame:

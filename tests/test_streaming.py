@@ -9,7 +9,7 @@ import pytest
 from orderlens.plans import defaults as D
 from orderlens.plans.orders import ORDER_REPORT_HOURLY_SQL
 from orderlens.sources.tables import SchemaMismatch, Tables
-from orderlens.streaming import alerts, hourly, ingest, refresh
+from orderlens.streaming import alerts, hourly, ingest, jobs, refresh
 from orderlens.streaming.sources import run_to_end
 from tests.builders import frame, ts
 from tests.oracle import assert_same, run_sql
@@ -47,6 +47,29 @@ def _feed(paths, folder, upto):
             os.link(p, target)
 
 
+@pytest.fixture(scope="module")
+def parted(sf001, log_parts, tmp_path_factory):
+    """The extracts of sf0.01, with the log as a folder of part files."""
+    root = tmp_path_factory.mktemp("parted")
+    for name in os.listdir(sf001):
+        if name != "order_status_logs.parquet":
+            os.symlink(os.path.join(sf001, name), root / name)
+    (root / "order_status_logs.parquet").mkdir()
+    for i, path in enumerate(log_parts):
+        os.link(path, root / "order_status_logs.parquet" / f"part-{i}.parquet")
+    return str(root)
+
+
+FOLDER_JOBS = [
+    (jobs.hourly_confirmations_stream_job, hourly.HOURLY_CONFIRMATIONS_STREAM_SQL),
+]
+
+
+@pytest.mark.parametrize("job, sql", FOLDER_JOBS)
+def test_log_may_be_a_folder_of_part_files(spark, sf001, parted, job, sql):
+    assert_same(job(spark, parted), run_sql(sf001, sql), job.__name__)
+
+
 def test_ingest_stream_restart(spark, sf001, log_parts, scratch):
     src, work = os.path.join(scratch, "src"), os.path.join(scratch, "work")
     _feed(log_parts, src, 2)
