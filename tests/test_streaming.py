@@ -64,6 +64,7 @@ FOLDER_JOBS = [
     (jobs.hourly_confirmations_stream_job, hourly.HOURLY_CONFIRMATIONS_STREAM_SQL),
     (jobs.new_order_alert_stream_job, alerts.NEW_ORDER_ALERT_STREAM_SQL),
     (jobs.order_report_stream_refresh_job, ORDER_REPORT_HOURLY_SQL),
+    (jobs.status_log_stream_ingest_job, ingest.STATUS_LOG_STREAM_INGEST_SQL),
 ]
 
 
