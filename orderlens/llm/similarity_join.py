@@ -15,9 +15,10 @@ they seldom become keys.
 
 The sets below a key are first compared with one of them, its centre. Those found
 similar are one component; then only sets of different components with the same
-centre are paired, which misses no link that matters, and only if their bitmaps
-allow enough in common. A histogram of each set gives a closer bound before full
-sets are compared.
+centre are paired, which misses no link that matters. Before full sets are
+compared, their sketches show how much they differ at least. What two sets share
+cancels out in the sketches, so edited copies of one text, which have much in
+common but are not similar, are told apart without a look at their n-grams.
 """
 
 from __future__ import annotations
@@ -26,7 +27,7 @@ from functools import reduce
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from orderlens.llm.components import components
@@ -37,11 +38,12 @@ from orderlens.llm.workspace import removed, table, written
 MOST_COMMON = 100_000
 #: N-grams that a task counts at once, 16 bytes each. Beyond it the rarest are forgotten, which only affects the order.
 COUNTED = 2_000_000
-BUCKETS = 64
 #: Sets are compared in parts by the first bits of their n-grams, so only one part of them is shuffled at a time.
 PARTS, PART_SHIFT = 4, 62
-#: Columns of a set's bitmap: bit i tells whether an n-gram hashes to i.
-BITS = [f"bits{i}" for i in range(8)]
+#: Columns of a set's sketch: bit i tells whether an odd number of n-grams hash to i.
+BITS = [f"bits{i}" for i in range(16)]
+#: Sets with more n-grams fill that sketch, so they have a second one of this many 64-bit words.
+LARGE, FINE = 1_000, 128
 
 
 def shingles(text: bytes, n: int = 5) -> np.ndarray:
@@ -113,14 +115,20 @@ def _recount(keys: np.ndarray, places: np.ndarray, more: list[np.ndarray]) -> tu
     return keys, places
 
 
+def _sketch(found: np.ndarray, words: int) -> list[int]:
+    bits = 64 * words
+    odd = np.bincount((found >> np.uint64(40)).astype(np.int64) % bits, minlength=bits) % 2
+    return np.packbits(odd.astype(np.uint8)).view(np.int64).tolist()
+
+
 def _describe():
     """A row for each document, and one for each n-gram that a task sees again and again in different sets.
 
     All n-grams of a set are counted: were it only the first ones, those that take
     the place of common n-grams could be just as common.
     """
-    names = ["doc_id", "set_id", "n", "counts", *BITS, "key", "places"]
-    kinds = [pa.int64(), pa.int64(), pa.int64(), pa.binary(), *[pa.int64()] * len(BITS), pa.int64(), pa.int64()]
+    names = ["doc_id", "set_id", "n", *BITS, "fine", "key", "places"]
+    kinds = [pa.list_(pa.int64()) if name == "fine" else pa.int64() for name in names]
 
     def run(batches):
         met, seen, waiting = set(), [], 0
@@ -129,11 +137,8 @@ def _describe():
             rows = []
             for doc, text in zip(batch["doc_id"].to_pylist(), batch["text"]):
                 found = shingles(text.as_buffer()) if text.is_valid else np.empty(0, np.uint64)
-                counts = np.minimum(np.bincount((found >> np.uint64(58)).astype(np.int64), minlength=BUCKETS), 65_535).astype(np.uint16)
-                bits = np.zeros(64 * len(BITS), np.uint8)
-                bits[(found >> np.uint64(40)).astype(np.int64) % len(bits)] = 1
                 name = _set_id(found) if len(found) and doc is not None else None
-                rows.append((doc, name, len(found), counts.tobytes(), *np.packbits(bits).view(np.int64).tolist(), None, None))
+                rows.append((doc, name, len(found), *_sketch(found, len(BITS)), _sketch(found, FINE) if len(found) > LARGE else None, None, None))
                 if name is not None and name not in met:
                     met.add(name)
                     seen.append(found)
@@ -149,18 +154,19 @@ def _describe():
     return run
 
 
-def _bounded(percent: int):
-    """Drop pairs whose histograms show that they share too little."""
+def _may_be_similar(percent: int) -> Column:
+    """Whether the sizes and sketches of sets a and b allow them to share enough."""
+    # Each differing bit is at least one n-gram that only one of the sets has.
+    unlike = sum((F.bit_count(F.col(f"{b}_a").bitwiseXOR(F.col(f"{b}_b"))) for b in BITS), F.lit(0))
+    least = F.greatest(unlike, F.abs(F.col("n_a") - F.col("n_b")))
+    return (100 + percent) * least <= (100 - percent) * (F.col("n_a") + F.col("n_b"))
 
-    def run(batches):
-        for batch in batches:
-            a, b = (np.frombuffer(b"".join(batch[c].to_pylist()), np.uint16).reshape(-1, BUCKETS).astype(np.int64) for c in ("counts_a", "counts_b"))
-            most = np.minimum(a, b).sum(axis=1)
-            # Counts stop at 65,535; such sets always go on to the full comparison.
-            keep = (100 * most >= percent * (a.sum(axis=1) + b.sum(axis=1) - most)) | (np.maximum(a, b).max(axis=1, initial=0) == 65_535)
-            yield pa.RecordBatch.from_arrays([batch["a"].filter(pa.array(keep)), batch["b"].filter(pa.array(keep))], ["a", "b"])
 
-    return run
+def _large_may_be_similar(percent: int) -> Column:
+    """The same by the second sketches, if both sets have one."""
+    differing = F.zip_with("fine_a", "fine_b", lambda a, b: F.bit_count(a.bitwiseXOR(b)))
+    unlike = F.aggregate(differing, F.lit(0), lambda total, bits: total + bits)
+    return F.coalesce((100 + percent) * unlike <= (100 - percent) * (F.col("n_a") + F.col("n_b")), F.lit(True))
 
 
 def _shared(batches):
@@ -184,10 +190,10 @@ def _contents(batches):
             yield pa.RecordBatch.from_arrays([batch["set_id"].filter(keep), pa.array([part] * len(found), pa.int32()).filter(keep), grams.filter(keep)], ["set_id", "part", "grams"])
 
 
-def _with_both(pairs: DataFrame, sets: DataFrame, column: str) -> DataFrame:
+def _with_both(pairs: DataFrame, sets: DataFrame, *columns: str) -> DataFrame:
     for side in ("a", "b"):
-        pairs = pairs.join(sets.select(F.col("set_id").alias(side), F.col(column).alias(f"{column}_{side}")), side)
-    return pairs.select("a", "b", f"{column}_a", f"{column}_b")
+        pairs = pairs.join(sets.select(F.col("set_id").alias(side), *(F.col(c).alias(f"{c}_{side}") for c in columns)), side)
+    return pairs.select("a", "b", *(f"{c}_{side}" for side in ("a", "b") for c in columns))
 
 
 def light_boundary(repeated: DataFrame, members: DataFrame, percent: int) -> int:
@@ -216,14 +222,14 @@ def link_similar(documents: DataFrame, percent: int = 80) -> DataFrame:
     docs = documents.select(F.col("doc_id").cast("long").alias("doc_id"), "text")
     texts = docs.where("text is not null and doc_id is not null")
 
-    schema = f"doc_id long, set_id long, n long, counts binary, {', '.join(f'{b} long' for b in BITS)}, key long, places long"
+    schema = f"doc_id long, set_id long, n long, {', '.join(f'{b} long' for b in BITS)}, fine array<long>, key long, places long"
     described = written(docs.mapInArrow(_describe(), schema), "sets")
     here = described.where("key is not null").groupBy("key").agg(F.sum("places").alias("places"))
     common = [r.key for r in here.where("places > 8").orderBy(F.desc("places"), "key").limit(MOST_COMMON).collect()]
     common = np.sort(np.array(common, np.int64).view(np.uint64))
     described = described.where("key is null")
     members = described.where("set_id is not null")
-    sets = members.groupBy("set_id").agg(F.min("doc_id").alias("doc_id"), *(F.first(c).alias(c) for c in ("n", "counts", *BITS)))
+    sets = members.groupBy("set_id").agg(F.min("doc_id").alias("doc_id"), *(F.first(c).alias(c) for c in ("n", *BITS, "fine")))
     boundary = light_boundary(here, members, percent)
 
     # Written once, as keys are counted first and then looked up; each time they would cost a pass over all texts.
@@ -236,14 +242,14 @@ def link_similar(documents: DataFrame, percent: int = 80) -> DataFrame:
     # The centre of a list is the set that shares most with others; near-copies of one text have that text.
     lengths = lists.groupBy("key").agg(F.count("*").alias("length")).where("length > 1")
     weights = lists.join(lengths, "key").groupBy("set_id").agg(F.sum("length").alias("weight"))
-    weighted = written(lists.join(lengths.select("key"), "key").join(weights, "set_id"), "lists")
+    weighted = written(lists.join(lengths, "key").join(weights, "set_id"), "lists")
     removed(again)
     centres = weighted.groupBy("key").agg(F.max(F.struct("weight", "set_id"))["set_id"].alias("centre"))
-    lists = written(weighted.join(centres, "key").select("centre", "set_id").distinct(), "lists-by-centre")
+    lists = written(weighted.join(centres, "key").groupBy("centre", "set_id").agg(F.max("length").alias("longest")), "lists-by-centre")
     removed(weighted)
 
     def verified(pairs: DataFrame) -> DataFrame:
-        possible = written(_with_both(pairs, sets, "counts").mapInArrow(_bounded(percent), "a long, b long"), "possible-links")
+        possible = written(pairs, "possible-links")
         used = possible.select(F.explode(F.array("a", "b")).alias("set_id")).distinct()
         # Written, so that Spark knows the size: while few sets are left, the texts stay where they are.
         used = written(sets.join(used, "set_id").select("doc_id", "set_id"), "sets-to-compare")
@@ -257,15 +263,15 @@ def link_similar(documents: DataFrame, percent: int = 80) -> DataFrame:
         removed(possible, used, contents, *shared)
         return found
 
-    links = verified(lists.where("set_id != centre").select(F.col("set_id").alias("a"), F.col("centre").alias("b")).distinct())
+    to_centres = lists.where("set_id != centre").select(F.col("set_id").alias("a"), F.col("centre").alias("b"))
+    links = verified(_with_both(to_centres, sets, "n", *BITS).where(_may_be_similar(percent)).select("a", "b"))
     part = components(links)
-    placed = lists.join(part.withColumnRenamed("node", "set_id"), "set_id", "left").withColumn("component", F.coalesce("component", "set_id"))
+    # A list of two has no pair but the one with its centre.
+    placed = lists.where("longest > 2").join(part.withColumnRenamed("node", "set_id"), "set_id", "left").withColumn("component", F.coalesce("component", "set_id"))
     mixed = placed.groupBy("centre").agg(F.min("component").alias("least"), F.max("component").alias("most")).where("least != most").select("centre")
-    placed = written(placed.join(mixed, "centre").join(sets.select("set_id", "n", *BITS), "set_id"), "placed")
-    strays, others = (placed.select("centre", *(F.col(c).alias(f"{c}_{side}") for c in ("set_id", "component", "n", *BITS))) for side in "ab")
-    # Each differing bit is at least one n-gram that only one of two sets has.
-    unlike = sum((F.bit_count(F.col(f"{b}_a").bitwiseXOR(F.col(f"{b}_b"))) for b in BITS), F.lit(0))
-    may_link = (F.col("component_a") > F.col("component_b")) & ((100 + percent) * unlike <= (100 - percent) * (F.col("n_a") + F.col("n_b")))
+    placed = written(placed.join(mixed, "centre").join(sets.select("set_id", "n", *BITS, "fine"), "set_id"), "placed")
+    strays, others = (placed.select("centre", *(F.col(c).alias(f"{c}_{side}") for c in ("set_id", "component", "n", *BITS, "fine"))) for side in "ab")
+    may_link = (F.col("component_a") > F.col("component_b")) & _may_be_similar(percent) & _large_may_be_similar(percent)
     removed(lists)
     across = strays.join(others, (strays["centre"] == others["centre"]) & may_link).select(F.col("set_id_a").alias("a"), F.col("set_id_b").alias("b")).distinct()
     more = verified(across)

@@ -10,6 +10,7 @@ import pyarrow.compute
 import pytest
 
 from orderlens.llm.components import components
+from orderlens.llm import similarity_join
 from orderlens.llm.similarity_join import _describe, _keys, link_similar, shingles
 
 
@@ -77,6 +78,27 @@ def test_pages_of_stock_sentences_seldom_meet():
     assert sum(n * (n - 1) // 2 for n in lists.values()) < 10 * len(pages)
 
 
+@pytest.mark.parametrize("length", [400, 4000])
+def test_unlike_copies_of_one_text_are_seldom_compared(spark, documents, monkeypatch, length):
+    """Copies with many edits share keys, but few of their pairs get to the full comparison."""
+    rng, compared = random.Random(5), []
+    word = lambda: "".join(rng.choice("abcdefgh") for _ in range(6))
+    base = [word() for _ in range(length)]
+    rows = [(i, " ".join(word() if rng.random() < 0.07 * (i > 0) else w for w in base)) for i in range(60)]
+    written = similarity_join.written
+
+    def counted(df, purpose):
+        out = written(df, purpose)
+        if purpose == "possible-links":
+            compared.append(out.count())
+        return out
+
+    monkeypatch.setattr(similarity_join, "written", counted)
+    got = {r.doc_id: (r.n_shingles, r.component_id) for r in link_similar(documents(rows)).collect()}
+    assert got == plain(rows)
+    assert sum(compared) < 2 * len(rows)
+
+
 def test_components(spark):
     chain = [(i, i + 1) for i in range(40)] + [(50, 60), (60, 70), (55, 70), (80, 80)]
     got = {r.node: r.component for r in components(spark.createDataFrame(chain, "a long, b long")).collect()}
