@@ -44,7 +44,8 @@ def land_batch(batch: DataFrame, number: int, table_path: str) -> None:
             touched = touched | F.col("local_date").isNull()
         landed = spark.read.schema(LANDED).parquet(table_path).where((F.col("batch") != number) & touched)
         rows = rows.join(landed.select("id"), "id", "left_anti").select(rows.columns)
-    rows.write.mode("overwrite").partitionBy("local_date").parquet(f"{table_path}/batch={number}")
+    # Else each task would write a file for each date that it meets.
+    rows.hint("rebalance", F.col("local_date")).write.mode("overwrite").partitionBy("local_date").parquet(f"{table_path}/batch={number}")
 
 
 def status_log_ingest_stream(

@@ -103,6 +103,22 @@ def test_ingest_keeps_late_rows_and_skips_repeated_files(spark, scratch):
     assert sorted((r.id, str(r.local_date)) for r in ingest.read_landed_log(spark, table).collect()) == [(1, "2025-06-20"), (2, "None"), (3, "2025-06-09")]
 
 
+def test_ingest_writes_few_files_for_each_date(spark, scratch):
+    rows = [dict(id=i, order_id=i, to_state=3, state_changed_on=ts(f"2025-06-{1 + i % 20:02} 10:00")) for i in range(400)]
+    frame(spark, "order_status_logs", rows).coalesce(1).write.parquet(f"{scratch}/src/order_status_logs_0.parquet")
+    settings = {"spark.sql.shuffle.partitions": "8", "spark.sql.adaptive.coalescePartitions.enabled": "false"}
+    before = {k: spark.conf.get(k) for k in settings}
+    try:
+        for k, v in settings.items():
+            spark.conf.set(k, v)
+        ingest.land_batch(spark.read.schema(ingest.LOG).parquet(f"{scratch}/src/order_status_logs_0.parquet"), 0, f"{scratch}/table")
+    finally:
+        for k, v in before.items():
+            spark.conf.set(k, v)
+    assert len(ingest.read_landed_log(spark, f"{scratch}/table").inputFiles()) == 20
+    assert ingest.read_landed_log(spark, f"{scratch}/table").count() == 400
+
+
 def test_ingest_rejects_file_without_a_column(spark, scratch):
     frame(spark, "order_status_logs", [dict(id=1)]).drop("channel").coalesce(1).write.parquet(f"{scratch}/src/order_status_logs_0.parquet")
     files = spark.read.schema(ingest.LOG).parquet(f"{scratch}/src/order_status_logs_0.parquet")
