@@ -71,7 +71,7 @@ def _count_words(batches):
 
     for word, ending in _learned_from(batches):
         words.append(word)
-        endings.append(ending)
+        endings.append(ending.astype(np.int16))
         size += len(word)
         if size > 4_000_000:
             yield flush()
@@ -180,23 +180,24 @@ def _count_classes(shared):
     """
 
     def count(held):
-        place, words, *sides = (np.concatenate(c) for c in zip(*held))
-        for first, of, neighbours in ((0, *sides[:2]), (CLASSES, *sides[2:])):
-            both = (place >= 0) & (of >= 0)
-            pairs, n = np.unique(place[both] * CLASSES + of[both], return_counts=True)
-            single, of, neighbours = words[~both], of[~both], neighbours[~both]
+        # All texts end alike, so as one text they have the same neighbours, however often each.
+        words = np.concatenate(held)
+        place, of = _look_up(*shared.value, words)
+        for first, side in ((0, 0), (CLASSES, 1)):
+            beside = _around(of)[side]
+            both = (place >= 0) & (beside >= 0)
+            pairs, n = np.unique(place[both] * CLASSES + beside[both], return_counts=True)
+            single, beside, neighbours = words[~both], beside[~both], _around(words)[side][~both]
             word = np.concatenate([shared.value[0][pairs // CLASSES], single]).view(np.int64)
-            code = first + np.concatenate([pairs % CLASSES, np.maximum(of, 0)])
-            other = pa.array(np.concatenate([pairs, neighbours.view(np.int64)]), mask=np.concatenate([pairs >= 0, of >= 0]))
+            code = first + np.concatenate([pairs % CLASSES, np.maximum(beside, 0)])
+            other = pa.array(np.concatenate([pairs, neighbours.view(np.int64)]), mask=np.concatenate([pairs >= 0, beside >= 0]))
             n = np.concatenate([n, np.ones(len(single), np.int64)])
             yield pa.RecordBatch.from_arrays([pa.array(word), pa.array(code, pa.int32()), other, pa.array(n)], ["word", "code", "other", "n"])
 
     def run(batches):
         held, size = [], 0
         for words, _ in _learned_from(batches):
-            place, of = _look_up(*shared.value, words)
-            (left, right), (before, after) = _around(of), _around(words)
-            held.append((place, words, left, before, right, after))
+            held.append(words)
             size += len(words)
             if size > 2_000_000:
                 yield from count(held)

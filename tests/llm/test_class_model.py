@@ -3,10 +3,13 @@
 import math
 import random
 import re
+import tracemalloc
 import zlib
 from collections import Counter
+from types import SimpleNamespace
 
 import numpy as np
+import pyarrow as pa
 
 from orderlens.llm import class_model
 from orderlens.llm.class_model import exchange, score_documents
@@ -60,6 +63,23 @@ def test_rare_words_are_classed_by_their_neighbours(spark, documents, monkeypatc
         assert sum(r.score - r.base_score for r in unseen) > 0.2 * sum(r.n_tokens for r in unseen)
 
 
+def test_counting_classes_takes_little_memory():
+    """A task holds a million tokens before it counts them."""
+    text = " ".join(f"w{i % 997}" for i in range(20_000))
+    frequent = np.unique(class_model._tokens(pa.scalar(text))[0])
+    shared = SimpleNamespace(value=(frequent, np.arange(len(frequent)) % class_model.CLASSES))
+    batch = pa.RecordBatch.from_pydict({"doc_id": [2] * 50, "text": [text] * 50})
+    assert not class_model.held_out(2)
+    tracemalloc.start()
+    try:
+        counts = sum(sum(b["n"].to_pylist()) for b in class_model._count_classes(shared)(iter([batch])))
+        peak = tracemalloc.get_traced_memory()[1]
+    finally:
+        tracemalloc.stop()
+    assert counts == 2 * 50 * 20_001
+    assert peak < 80 * 1_000_000, peak
+
+
 def test_odd_rows(spark, documents):
     made = documents([(1, "a b"), (1, "a b"), (None, "a")])
     got = score_documents(made).collect()
