@@ -26,6 +26,7 @@ from __future__ import annotations
 from functools import reduce
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -38,12 +39,14 @@ from orderlens.llm.workspace import removed, table, written
 MOST_COMMON = 100_000
 #: N-grams that a task counts at once, 16 bytes each. Beyond it the rarest are forgotten, which only affects the order.
 COUNTED = 2_000_000
-#: Sets are compared in parts by the first bits of their n-grams, so only one part of them is shuffled at a time.
+#: Keys are looked up, and sets compared, in parts by their hashes, so only one part of them is shuffled at a time.
 PARTS, PART_SHIFT = 4, 62
 #: Columns of a set's sketch: bit i tells whether an odd number of n-grams hash to i.
 BITS = [f"bits{i}" for i in range(16)]
 #: Sets with more n-grams fill that sketch, so they have a second one of this many 64-bit words.
 LARGE, FINE = 1_000, 128
+#: Documents to look up are marked in so many 64-bit words, by hash: a bound of what every task is sent.
+MARKS = 1 << 20
 
 
 def shingles(text: bytes, n: int = 5) -> np.ndarray:
@@ -190,6 +193,23 @@ def _contents(batches):
             yield pa.RecordBatch.from_arrays([batch["set_id"].filter(keep), pa.array([part] * len(found), pa.int32()).filter(keep), grams.filter(keep)], ["set_id", "part", "grams"])
 
 
+def _marked(texts: DataFrame, used: DataFrame) -> DataFrame:
+    """The texts of the documents in ``used`` and of few others, so that a join needn't shuffle all texts."""
+    place = F.pmod(F.xxhash64("doc_id"), F.lit(64 * MARKS))
+    bits = F.bit_or(F.expr("shiftleft(1L, cast(place & 63 as int))")).alias("bits")
+    found = used.select(place.alias("place")).groupBy(F.shiftright("place", 6).alias("word")).agg(bits).toArrow()
+    marks = np.zeros(MARKS, np.int64)
+    marks[found["word"].to_numpy()] = found["bits"].to_numpy()
+    shared = texts.sparkSession.sparkContext.broadcast(marks)
+
+    @F.pandas_udf("boolean")
+    def is_marked(places: pd.Series) -> pd.Series:
+        at = places.to_numpy()
+        return pd.Series(shared.value[at >> 6] >> (at & 63) & 1 == 1)
+
+    return texts.where(is_marked(place))
+
+
 def _with_both(pairs: DataFrame, sets: DataFrame, *columns: str) -> DataFrame:
     for side in ("a", "b"):
         pairs = pairs.join(sets.select(F.col("set_id").alias(side), *(F.col(c).alias(f"{c}_{side}") for c in columns)), side)
@@ -234,16 +254,19 @@ def link_similar(documents: DataFrame, percent: int = 80) -> DataFrame:
 
     # Written once, as keys are counted first and then looked up; each time they would cost a pass over all texts.
     postings = written(texts.mapInArrow(_post(common, percent, boundary), "key long, set_id long"), "postings")
-    repeated = postings.groupBy("key").agg(F.count("*").alias("places")).where("places > 1").select("key")
-    # Copies of a document have the same postings; they merge while being shuffled.
-    again = written(postings.join(repeated, "key"), "repeated-postings")
+    again = []
+    for part in range(PARTS):
+        some = postings.where(F.pmod("key", F.lit(PARTS)) == part)
+        repeated = some.groupBy("key").agg(F.count("*").alias("places")).where("places > 1").select("key")
+        again.append(written(some.join(repeated, "key"), "repeated-postings"))
     removed(postings)
-    lists = again.distinct()
+    # Copies of a document have the same postings; they merge while being shuffled.
+    lists = reduce(DataFrame.unionByName, again).distinct()
     # The centre of a list is the set that shares most with others; near-copies of one text have that text.
     lengths = lists.groupBy("key").agg(F.count("*").alias("length")).where("length > 1")
     weights = lists.join(lengths, "key").groupBy("set_id").agg(F.sum("length").alias("weight"))
     weighted = written(lists.join(lengths, "key").join(weights, "set_id"), "lists")
-    removed(again)
+    removed(*again)
     centres = weighted.groupBy("key").agg(F.max(F.struct("weight", "set_id"))["set_id"].alias("centre"))
     lists = written(weighted.join(centres, "key").groupBy("centre", "set_id").agg(F.max("length").alias("longest")), "lists-by-centre")
     removed(weighted)
@@ -253,7 +276,7 @@ def link_similar(documents: DataFrame, percent: int = 80) -> DataFrame:
         used = possible.select(F.explode(F.array("a", "b")).alias("set_id")).distinct()
         # Written, so that Spark knows the size: while few sets are left, the texts stay where they are.
         used = written(sets.join(used, "set_id").select("doc_id", "set_id"), "sets-to-compare")
-        contents = written(used.join(texts, "doc_id").mapInArrow(_contents, "set_id long, part int, grams binary"), "set-contents")
+        contents = written(used.join(_marked(texts, used), "doc_id").mapInArrow(_contents, "set_id long, part int, grams binary"), "set-contents")
         shared = [
             written(_with_both(possible, contents.where(F.col("part") == part), "grams").mapInArrow(_shared, "a long, b long, sizes long, both long"), "shared-grams")
             for part in range(PARTS)

@@ -11,7 +11,7 @@ import pytest
 
 from orderlens.llm.components import components
 from orderlens.llm import similarity_join
-from orderlens.llm.similarity_join import _describe, _keys, link_similar, shingles
+from orderlens.llm.similarity_join import _describe, _keys, _marked, link_similar, shingles
 
 
 def plain(rows):
@@ -99,6 +99,36 @@ def test_unlike_copies_of_one_text_are_seldom_compared(spark, documents, monkeyp
     assert sum(compared) < 2 * len(rows)
 
 
+def test_only_texts_to_compare_are_shuffled(spark, documents):
+    texts = documents([(i * 7 - 900, f"text {i}") for i in range(3000)])
+    used = texts.where("doc_id % 50 = 0").select("doc_id")
+    found = {r.doc_id for r in _marked(texts, used).collect()}
+    wanted = {r.doc_id for r in used.collect()}
+    assert wanted <= found and len(found) < len(wanted) + 10
+
+
+def test_keys_are_looked_up_in_even_parts(spark, documents, monkeypatch):
+    """Copies with one edit share most keys, which are small hashes; no part may get nearly all of them."""
+    rng, parts = random.Random(6), []
+    word = lambda: "".join(rng.choice("abcdefgh") for _ in range(6))
+    rows = []
+    for i in range(100):
+        text = " ".join(word() for _ in range(200))
+        rows += [(2 * i, text), (2 * i + 1, f"{text} {word()}")]
+    written = similarity_join.written
+
+    def counted(df, purpose):
+        out = written(df, purpose)
+        if purpose == "repeated-postings":
+            parts.append(out.count())
+        return out
+
+    monkeypatch.setattr(similarity_join, "written", counted)
+    got = {r.doc_id: r.component_id for r in link_similar(documents(rows)).collect()}
+    assert got == {i: i - i % 2 for i in range(200)}
+    assert len(parts) == similarity_join.PARTS and max(parts) < 0.4 * sum(parts)
+
+
 def test_components(spark):
     chain = [(i, i + 1) for i in range(40)] + [(50, 60), (60, 70), (55, 70), (80, 80)]
     got = {r.node: r.component for r in components(spark.createDataFrame(chain, "a long, b long")).collect()}
