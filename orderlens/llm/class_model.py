@@ -20,7 +20,9 @@ others are joined with the full table of words.
 from __future__ import annotations
 
 import zlib
+from collections.abc import Iterable
 from dataclasses import dataclass
+from itertools import islice
 
 import numpy as np
 import pyarrow as pa
@@ -29,7 +31,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from orderlens.llm.words import hashed_words
+from orderlens.llm.words import hashed_texts
 from orderlens.llm.workspace import removed, table, written
 
 #: The token that ends each text; also what stands before the first word.
@@ -41,6 +43,8 @@ ROUNDS = 2
 #: At most so many words' counts and classes are held by every task, 24 bytes each.
 LOOKED_UP = 1_000_000
 SMOOTHING = 0.1
+#: Words are dealt to 512 parts by the first bits of their hashes.
+PART_BITS = 9
 
 
 def held_out(doc_id: int | None) -> bool:
@@ -48,32 +52,59 @@ def held_out(doc_id: int | None) -> bool:
     return zlib.crc32(str(doc_id).encode()) % 10 == 0
 
 
-def _tokens(text) -> tuple[np.ndarray, np.ndarray]:
-    words, endings = hashed_words(text.as_buffer()) if text.is_valid else hashed_words(b"")
-    return np.append(words, END), np.append(endings % ENDINGS, 0)
+def _tokens(*texts) -> tuple[np.ndarray, np.ndarray]:
+    """Words of the texts and their endings, with an end after each text."""
+    words, endings, sizes = hashed_texts([t.as_buffer() if t.is_valid else b"" for t in texts])
+    ends = np.cumsum(sizes)
+    return np.insert(words, ends, END), np.insert(endings % ENDINGS, ends, 0)
+
+
+def _blocks(texts: Iterable[pa.Scalar], size: int = 60_000):
+    """Neighbouring texts of about so many bytes together."""
+    held, n = [], 0
+    for text in texts:
+        more = text.as_buffer().size if text.is_valid else 0
+        if held and n + more > size:
+            yield held
+            held, n = [], 0
+        held.append(text)
+        n += more + 1
+    if held:
+        yield held
 
 
 def _learned_from(batches):
     for batch in batches:
-        for doc, text in zip(batch["doc_id"].to_pylist(), batch["text"]):
-            if not held_out(doc):
-                yield _tokens(text)
+        learned = [text for doc, text in zip(batch["doc_id"].to_pylist(), batch["text"]) if not held_out(doc)]
+        for block in _blocks(learned):
+            yield _tokens(*block)
+
+
+def _distinct(words: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The distinct words, ascending, and the place of each word among them."""
+    coded = pa.array(words).dictionary_encode()
+    found = coded.dictionary.to_numpy()
+    order = np.argsort(found)
+    rank = np.empty(len(found), np.int32)
+    rank[order] = np.arange(len(found))
+    return found[order], rank[coded.indices.to_numpy()]
 
 
 def _count_words(batches):
-    """Counts of the words of one task, some millions of tokens at a time."""
+    """Counts of the words of one task, over a million tokens at a time."""
     words, endings, size = [], [], 0
 
     def flush():
-        found, first, counts = np.unique(np.concatenate(words), return_index=True, return_counts=True)
-        ending = np.concatenate(endings)[first]
-        return pa.RecordBatch.from_arrays([pa.array(found.view(np.int64)), pa.array(ending.astype(np.int32)), pa.array(counts)], ["word", "ending", "n"])
+        found, place = _distinct(np.concatenate(words))
+        ending = np.empty(len(found), np.int32)
+        ending[place] = np.concatenate(endings)
+        return pa.RecordBatch.from_arrays([pa.array(found.view(np.int64)), pa.array(ending), pa.array(np.bincount(place))], ["word", "ending", "n"])
 
     for word, ending in _learned_from(batches):
         words.append(word)
         endings.append(ending.astype(np.int16))
         size += len(word)
-        if size > 4_000_000:
+        if size > 1_500_000:
             yield flush()
             words, endings, size = [], [], 0
     if words:
@@ -172,34 +203,61 @@ def _look_up(frequent: np.ndarray, classes: np.ndarray, words: np.ndarray) -> tu
     return np.where(there, at, -1), of
 
 
-def _count_classes(shared):
-    """How often each class comes before a word (codes from 0) and after it (from CLASSES).
+#: Counts of the classes beside words, many in a row. ``codes`` has a byte for each count: the class
+#: before the word, or the class after it and CLASSES more; 128 more where the next of ``words`` begins.
+#: Or a word whose class is not at hand, with the words around it. ``n`` is the number of neighbours counted.
+BESIDE = "part int, words binary, codes binary, counts binary, word long, before long, after long, n long"
+
 
-    A neighbour whose class is not at hand is named in ``other``; its class is still
-    to be added to the code.
+def _beside(**columns: pa.Array) -> pa.RecordBatch:
+    kinds = {"part": pa.int32(), "words": pa.binary(), "codes": pa.binary(), "counts": pa.binary()}
+    names = [c.split()[0] for c in BESIDE.split(", ")]
+    return pa.RecordBatch.from_arrays([columns[c] if c in columns else pa.nulls(len(columns["n"]), kinds.get(c, pa.int64())) for c in names], names)
+
+
+def _packed(found: np.ndarray, beside: list[tuple[np.ndarray, np.ndarray]]) -> pa.RecordBatch:
+    """Counts of the codes beside each word, in one row for each part.
+
+    The words found ascend; ``beside`` has places among them, and codes.
     """
+    kind = np.int32 if len(found) < 2**31 // (2 * CLASSES) else np.int64
+    keys, n = np.unique(np.concatenate([place * kind(2 * CLASSES) + codes for place, codes in beside]), return_counts=True)
+    at = keys // (2 * CLASSES)
+    codes = (keys - at * (2 * CLASSES)).astype(np.uint8)
+    firsts = np.flatnonzero(np.diff(at, prepend=-1))
+    codes[firsts] += 128
+    words = found[at[firsts]]
+    parts, start = np.unique(words >> np.uint64(64 - PART_BITS), return_index=True)
+
+    def cut(values: np.ndarray, starts: np.ndarray) -> pa.Array:
+        offsets = (np.append(starts, len(values)) * values.itemsize).astype(np.int32)
+        return pa.Array.from_buffers(pa.binary(), len(starts), [None, pa.py_buffer(offsets), pa.py_buffer(values)])
+
+    pairs = firsts[start]
+    total = np.add.reduceat(n, pairs) if len(n) else n
+    return _beside(part=pa.array(parts.astype(np.int32)), words=cut(words, start), codes=cut(codes, pairs), counts=cut(n.astype(np.uint32), pairs), n=pa.array(total))
+
+
+def _count_classes(shared, sides: int = 2):
+    """How often each class comes before a word and, unless ``sides`` is 1, after it."""
 
     def count(held):
         # All texts end alike, so as one text they have the same neighbours, however often each.
-        words = np.concatenate(held)
-        place, of = _look_up(*shared.value, words)
-        for first, side in ((0, 0), (CLASSES, 1)):
-            beside = _around(of)[side]
-            both = (place >= 0) & (beside >= 0)
-            pairs, n = np.unique(place[both] * CLASSES + beside[both], return_counts=True)
-            single, beside, neighbours = words[~both], beside[~both], _around(words)[side][~both]
-            word = np.concatenate([shared.value[0][pairs // CLASSES], single]).view(np.int64)
-            code = first + np.concatenate([pairs % CLASSES, np.maximum(beside, 0)])
-            other = pa.array(np.concatenate([pairs, neighbours.view(np.int64)]), mask=np.concatenate([pairs >= 0, beside >= 0]))
-            n = np.concatenate([n, np.ones(len(single), np.int64)])
-            yield pa.RecordBatch.from_arrays([pa.array(word), pa.array(code, pa.int32()), other, pa.array(n)], ["word", "code", "other", "n"])
+        found, place = _distinct(np.concatenate(held))
+        held.clear()
+        of = _look_up(*shared.value, found)[1].astype(np.int8)[place]
+        yield _packed(found, [(place[c >= 0], c[c >= 0] + np.int8(side * CLASSES)) for side, c in enumerate(_around(of)[:sides])])
+        others = np.flatnonzero(of < 0)
+        around = (found[place[(others + step) % len(place)]].view(np.int64) for step in (0, -1, 1))
+        columns = dict(zip(("word", "before", "after"), map(pa.array, around)))
+        yield _beside(**columns, n=pa.array(np.full(len(others), sides)))
 
     def run(batches):
         held, size = [], 0
         for words, _ in _learned_from(batches):
             held.append(words)
             size += len(words)
-            if size > 2_000_000:
+            if size > 1_000_000:
                 yield from count(held)
                 held, size = [], 0
         if held:
@@ -208,19 +266,67 @@ def _count_classes(shared):
     return run
 
 
-def _near(seen: DataFrame, classes: DataFrame) -> DataFrame:
-    """Each word with its class and the counts of the classes around it."""
-    joined = seen.where("other is not null").join(classes.select(F.col("word").alias("other"), "class"), "other")
-    counts = seen.where("other is null").select("word", "code", "n").unionByName(joined.select("word", (F.col("code") + F.col("class")).alias("code"), "n"))
-    counts = counts.repartition("word").groupBy("word", "code").agg(F.sum("n").alias("n"))
-    return counts.groupBy("word").agg(F.collect_list(F.struct("code", "n")).alias("near")).join(classes.select("word", "class"), "word")
+def _count_learned(sides: int):
+    """The same counts from words whose class has been looked up, for the words around them."""
 
+    def count(held):
+        before, after, of = (np.concatenate(c) for c in zip(*held))
+        found, place = _distinct(np.concatenate([after, before][:sides]).view(np.uint64))
+        return _packed(found, list(zip(np.split(place, sides), [of, of + np.int32(CLASSES)])))
 
-def _flow(near: DataFrame) -> np.ndarray:
+    def run(batches):
+        held, size = [], 0
+        for batch in batches:
+            held.append([batch[c].to_numpy() for c in ("before", "after", "class")])
+            size += batch.num_rows
+            if size > 500_000:
+                yield count(held)
+                held, size = [], 0
+        if size:
+            yield count(held)
+
+    return run
+
+
+def _learned(seen: DataFrame, classes: DataFrame, sides: int) -> DataFrame:
+    """Counts that words without a class at hand add to the words around them."""
+    found = seen.where("word is not null").select("word", "before", "after").join(classes.select("word", "class"), "word")
+    return found.select("before", "after", "class").mapInArrow(_count_learned(sides), BESIDE)
+
+
+def _by_part(counts: DataFrame, classes: DataFrame):
+    """The counts and the words with their classes, side by side for each part."""
+    part = F.shiftrightunsigned("word", 64 - PART_BITS).cast("int").alias("part")
+    counts = counts.where("part is not null").select("part", "words", "codes", "counts")
+    return counts.groupBy("part").cogroup(classes.select(part, "word", "n", "class").groupBy("part"))
+
+
+def _summed(counts: pa.Table, classes: pa.Table) -> np.ndarray:
+    """One part's counts: a row for each word of ``classes``, a column for each code."""
+    words = classes["word"].to_numpy().view(np.uint64)
+    order = np.argsort(words)
+    ascending, sums = words[order], np.zeros(len(words) * 2 * CLASSES)
+    for some in counts.to_batches(max_chunksize=200):
+        found, codes, n = (np.frombuffer(b"".join(some[c].to_pylist()), kind) for c, kind in (("words", np.uint64), ("codes", np.uint8), ("counts", np.uint32)))
+        row = order[np.searchsorted(ascending, found)]
+        np.add.at(sums, row[np.cumsum(codes >> 7) - 1] * (2 * CLASSES) + (codes & 127), n.astype(float))
+    return sums.reshape(-1, 2 * CLASSES)
+
+
+def _moves(counts: pa.Table, classes: pa.Table) -> pa.Table:
+    """How often each class follows another, among the words of one part."""
+    moves = _summed(counts, classes)[:, :CLASSES].T @ np.eye(CLASSES)[classes["class"].to_numpy()]
+    before, of = np.nonzero(moves)
+    return pa.table({"before": pa.array(before, pa.int32()), "class": pa.array(of, pa.int32()), "n": pa.array(moves[before, of].astype(np.int64))})
+
+
+def _flow(near) -> np.ndarray:
     """How often each class (column) follows another."""
-    moves = near.select("class", F.inline("near")).where(F.col("code") < CLASSES).groupBy("code", "class").agg(F.sum("n").alias("n")).toArrow()
+    summed = written(near.applyInArrow(_moves, "before int, class int, n long").groupBy("before", "class").agg(F.sum("n").alias("n")), "moves")
+    moves = summed.toArrow()
+    removed(summed)
     flow = np.zeros((CLASSES, CLASSES))
-    flow[moves["code"].to_numpy(), moves["class"].to_numpy()] = moves["n"].to_numpy()
+    flow[moves["before"].to_numpy(), moves["class"].to_numpy()] = moves["n"].to_numpy()
     return flow
 
 
@@ -228,13 +334,9 @@ def _choose(flow: np.ndarray):
     """The class of each word that makes the classes around it likeliest."""
     weights = np.log(np.concatenate([flow, flow.T]) + SMOOTHING) - np.log(flow.sum(0) + SMOOTHING * CLASSES)
 
-    def run(batches):
-        for batch in batches:
-            near, sizes = batch["near"].flatten(), pc.list_value_length(batch["near"]).to_numpy()
-            counts = np.zeros((batch.num_rows, 2 * CLASSES))
-            counts[np.repeat(np.arange(batch.num_rows), sizes), near.field("code").to_numpy()] = near.field("n").to_numpy()
-            n, of = counts[:, :CLASSES].sum(1), (counts @ weights).argmax(1)
-            yield pa.RecordBatch.from_arrays([batch["word"], pa.array(n.astype(np.int64)), pa.array(of, pa.int32())], ["word", "n", "class"])
+    def run(counts: pa.Table, classes: pa.Table) -> pa.Table:
+        of = (_summed(counts, classes) @ weights).argmax(1)
+        return pa.table({"word": classes["word"], "n": classes["n"], "class": pa.array(of, pa.int32())})
 
     return run
 
@@ -275,18 +377,19 @@ def train(documents: DataFrame) -> tuple[ClassModel, DataFrame]:
     of = exchange(counts.reshape(size, size), CLASSES)
 
     classes = written(words.mapInArrow(_first_classes(own, of), "word long, n long, class int"), "classes")
+    removed(words)
     for left in range(ROUNDS, -1, -1):
+        # The last time, only what follows what is counted.
+        sides = 2 if left else 1
         shared = documents.sparkSession.sparkContext.broadcast(tuple(frequent(classes, "class")))
-        seen = written(documents.mapInArrow(_count_classes(shared), "word long, code int, other long, n long"), "neighbours")
-        near = _near(seen, classes)
-        if left:
-            near = written(near, "near-classes")
-            removed(seen)
+        seen = written(documents.mapInArrow(_count_classes(shared, sides), BESIDE), "neighbours")
+        learned = written(_learned(seen, classes, sides), "learned-neighbours")
+        near = _by_part(seen.unionByName(learned), classes)
         flow = _flow(near)
         if left:
-            before, classes = classes, written(near.mapInArrow(_choose(flow), "word long, n long, class int"), "classes")
-            removed(near, before)
-    removed(seen, words)
+            before, classes = classes, written(near.applyInArrow(_choose(flow), "word long, n long, class int"), "classes")
+            removed(before)
+        removed(seen, learned)
 
     follows = flow + SMOOTHING
     by_class = classes.groupBy("class").agg(F.count("*").alias("v")).toPandas()
@@ -305,29 +408,42 @@ RARE = "array<struct<place: int, before: int, after: int, word: long, class: int
 def _score(shared):
     """Scores without what rare words add, and the rare words with the classes around them."""
 
+    def score(model: ClassModel, known: np.ndarray, docs: list, texts: list, number: int) -> pa.RecordBatch:
+        words, endings = (np.concatenate(p) for p in zip(*(_tokens(*block) for block in _blocks(texts))))
+        ends = np.flatnonzero(words == END)
+        starts = np.append(0, ends[:-1] + 1)
+        found, at = _distinct(words)
+        place, of = (x[at] for x in _look_up(model.frequent, model.classes, found))
+        before, after = _around(of)
+        before[starts], after[ends] = of[ends], of[starts]
+        there = of >= 0
+        both = there & (before >= 0)
+        counted = np.where(there, known[place], 0)
+        moves = np.where(both, model.transition[before, of], 0) - np.where(there, model.within[of], 0)
+        sizes, n_known, counted, moves = (np.add.reduceat(x, starts) for x in (np.ones(len(words), np.int64), there.astype(np.int64), counted, moves))
+        others = np.flatnonzero(~there)
+        rare = [
+            pa.array(others - np.repeat(starts, sizes)[others], pa.int32()), pa.array(before[others], pa.int32()), pa.array(after[others], pa.int32()),
+            pa.array(words[others].view(np.int64)), pa.array(model.endings[endings[others]], pa.int32()),
+        ]
+        offsets = pa.array(np.append(0, np.cumsum(sizes - n_known)), pa.int32())
+        columns = {
+            "row": pa.array(np.arange(number, number + len(docs))), "doc_id": pa.array(docs, pa.int64()), "held_out": pa.array([held_out(d) for d in docs], pa.bool_()),
+            "n_tokens": pa.array(sizes), "n_known": pa.array(n_known), "base_score": pa.array(counted - model.base * sizes), "score": pa.array(counted + moves),
+            "rare": pa.ListArray.from_arrays(offsets, pa.StructArray.from_arrays(rare, ["place", "before", "after", "word", "class"])),
+        }
+        return pa.RecordBatch.from_pydict(columns)
+
     def run(batches):
         model: ClassModel = shared.value
-        known = np.log10(model.counts + SMOOTHING)
+        # The last one stands for words that are not at hand.
+        known = np.append(np.log10(model.counts + SMOOTHING), 0)
         number = TaskContext.get().partitionId() << 33
         for batch in batches:
-            rows, rare = [], [np.empty((5, 0), np.int64)]
-            for doc, text in zip(batch["doc_id"].to_pylist(), batch["text"]):
-                words, endings = _tokens(text)
-                place, of = _look_up(model.frequent, model.classes, words)
-                before, after = _around(of)
-                there, both = of >= 0, (of >= 0) & (before >= 0)
-                counted = float(known[place[there]].sum())
-                score = counted + float(model.transition[before[both], of[both]].sum() - model.within[of[there]].sum())
-                rows.append((number, doc, held_out(doc), len(words), int(there.sum()), counted - model.base * len(words), score))
-                others = np.flatnonzero(~there)
-                rare.append(np.array([others, before[others], after[others], words[others].view(np.int64), model.endings[endings[others]]]))
-                number += 1
-            kinds = [pa.int64(), pa.int64(), pa.bool_(), pa.int64(), pa.int64(), pa.float64(), pa.float64()]
-            names = ["row", "doc_id", "held_out", "n_tokens", "n_known", "base_score", "score", "rare"]
-            parts = [pa.array(c, k) for c, k in zip(np.concatenate(rare, axis=1), [pa.int32()] * 3 + [pa.int64(), pa.int32()])]
-            offsets = pa.array(np.cumsum([r.shape[1] for r in rare]), pa.int32())
-            lists = pa.ListArray.from_arrays(offsets, pa.StructArray.from_arrays(parts, ["place", "before", "after", "word", "class"]))
-            yield pa.RecordBatch.from_arrays([*(pa.array(c, k) for c, k in zip(list(zip(*rows)) or [[]] * 7, kinds)), lists], names)
+            docs = iter(batch["doc_id"].to_pylist())
+            for texts in _blocks(batch["text"], 1_000_000):
+                yield score(model, known, list(islice(docs, len(texts))), texts, number)
+                number += len(texts)
 
     return run
 

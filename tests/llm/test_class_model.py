@@ -13,6 +13,7 @@ import pyarrow as pa
 
 from orderlens.llm import class_model
 from orderlens.llm.class_model import exchange, score_documents
+from orderlens.llm.words import hashed_texts
 
 
 def rows():
@@ -80,6 +81,27 @@ def test_counting_classes_takes_little_memory():
     assert peak < 80 * 1_000_000, peak
 
 
+def test_counted_classes_are_few_rows():
+    """Counts of many words travel together, so that shuffling them costs little."""
+    rng = random.Random(2)
+    text = " ".join(f"w{rng.randrange(5000)}" for _ in range(100_000))
+    frequent = np.unique(class_model._tokens(pa.scalar(text))[0])
+    shared = SimpleNamespace(value=(frequent, np.arange(len(frequent)) % class_model.CLASSES))
+    batch = pa.RecordBatch.from_pydict({"doc_id": [2], "text": [text]})
+    made = list(class_model._count_classes(shared)(iter([batch])))
+    assert sum(sum(b["n"].to_pylist()) for b in made) == 2 * 100_001
+    assert sum(b.num_rows for b in made) < 1000
+
+
+def test_texts_hashed_together_keep_their_words():
+    texts = [b"", b"One two", b"\t ", b"two", b" one\x0btwo ", b"Two one " * 20_000]
+    words, endings, sizes = hashed_texts(texts)
+    assert sizes.tolist() == [0, 2, 0, 1, 2, 40_000]
+    one, two = words[:2]
+    assert one != two and words.tolist() == [one, two, two, one, two] + [two, one] * 20_000
+    assert set(endings[words == one]) == {ord("e") * 256 + ord("n")} and set(endings[words == two]) == {ord("o") * 256 + ord("w")}
+
+
 def test_odd_rows(spark, documents):
     made = documents([(1, "a b"), (1, "a b"), (None, "a")])
     got = score_documents(made).collect()
